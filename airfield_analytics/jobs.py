@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airfield_analytics import functions as fn
-from airfield_analytics import sinks
+from airfield_analytics import sinks, streaming
 from airfield_analytics.operators import aggregates, edits, joins, lookup, topk, validate
 from airfield_analytics.plans.country_query import country_query as _country_query
 from airfield_analytics.plans.report import report as _report
@@ -31,6 +31,89 @@ DEFAULT_CODE = "us"
 DEFAULT_NAME = "union of meridian states"
 DEFAULT_K = 10
 
+# -- reference SQL for the flat views below (DuckDB dialect, raw tables) ------------
+
+_VALID_COUNTRIES = f"({validate.sql_valid_rows(COUNTRIES)})"
+_VALID_AIRPORTS = f"({validate.sql_valid_rows(AIRPORTS)})"
+_VALID_RUNWAYS = f"({validate.sql_valid_rows(RUNWAYS)})"
+# Every text that matches the default code "us" by the character-wise rule
+# (the long s "ſ" upper-cases to "S").
+_US_VARIANTS = "('US', 'Us', 'Uſ', 'uS', 'us', 'uſ')"
+
+COUNTRY_BY_CODE_SQL = f"""
+SELECT * FROM {_VALID_COUNTRIES} c WHERE code IN {_US_VARIANTS} ORDER BY code, id LIMIT 1
+"""
+
+AIRPORTS_IN_COUNTRY_SQL = f"""
+SELECT a.* FROM {_VALID_AIRPORTS} a
+WHERE a.isoCountry IN {_US_VARIANTS}
+  AND EXISTS (SELECT 1 FROM {_VALID_COUNTRIES} c WHERE c.code IN {_US_VARIANTS})
+"""
+
+COUNTRY_AIRPORT_COUNTS_SQL = f"""
+SELECT c.id, c.code, c.name, c.continent, coalesce(n.count, 0) AS count
+FROM {_VALID_COUNTRIES} c
+LEFT JOIN (SELECT isoCountry, count(*) AS count FROM {_VALID_AIRPORTS} a GROUP BY isoCountry) n
+  ON c.code = n.isoCountry
+"""
+
+
+def _ranked_countries_sql(order: str) -> str:
+    return f"""
+SELECT CAST(rank AS INTEGER) AS rank, id, code, name, continent, count FROM (
+  SELECT row_number() OVER (ORDER BY {order}) AS rank, * FROM ({COUNTRY_AIRPORT_COUNTS_SQL}) t
+) r WHERE rank <= {DEFAULT_K}
+"""
+
+
+MOST_AIRPORTS_SQL = _ranked_countries_sql("count DESC, code, id")
+FEWEST_AIRPORTS_SQL = _ranked_countries_sql("count, code, id")
+
+SURFACES_PER_COUNTRY_SQL = f"""
+WITH per_code AS (
+  SELECT a.isoCountry,
+         coalesce(list(DISTINCT r.surface) FILTER (WHERE r.surface IS NOT NULL),
+                  CAST([] AS VARCHAR[])) AS s
+  FROM {_VALID_AIRPORTS} a JOIN {_VALID_RUNWAYS} r ON a.identifier = r.airportIdentifier
+  GROUP BY a.isoCountry
+)
+SELECT c.id, c.code, c.name, c.continent, list_sort(p.s) AS runwayTypes
+FROM (SELECT DISTINCT * FROM {_VALID_COUNTRIES} c0) c JOIN per_code p ON c.code = p.isoCountry
+"""
+
+AIRPORT_RUNWAYS_SQL = f"""
+SELECT a.id AS airportId, a.isoCountry, r.*
+FROM {_VALID_AIRPORTS} a JOIN {_VALID_RUNWAYS} r ON a.identifier = r.airportIdentifier
+"""
+
+COUNTRY_RUNWAYS_SQL = f"""
+SELECT c.id AS countryId, c.code AS countryCode, a.id AS airportId, r.*
+FROM {_VALID_AIRPORTS} a
+JOIN {_VALID_RUNWAYS} r ON a.identifier = r.airportIdentifier
+JOIN {_VALID_COUNTRIES} c ON a.isoCountry = c.code
+"""
+
+BLANKS_TO_NULL_SQL = "SELECT id, " + ", ".join(
+    f"NULLIF({f.header}, '') AS {f.header}" for f in AIRPORTS.fields if f.kind == "opt_text"
+) + " FROM airports"
+
+CAST_NUMBERS_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN {validate.sql_parses(f)} THEN TRY_CAST({f.header} AS "
+    f"{'BIGINT' if f.kind == 'long' else 'DOUBLE'}) END AS {f.header}"
+    for f in RUNWAYS.fields
+    if f.kind in ("long", "double")
+) + " FROM runways"
+
+DECODE_FLAGS_SQL = """
+SELECT id, coalesce(lighted = '1', false) AS lighted, coalesce(closed = '1', false) AS closed
+FROM runways
+"""
+
+SPLIT_KEYWORDS_SQL = """
+SELECT id, list_filter(string_split(coalesce(keywords, ''), ','), lambda k: k <> '') AS keywords
+FROM countries
+"""
+
 
 
 def _country_flat() -> list:
@@ -299,3 +382,34 @@ def materialize_country_results(
     sinks.materialize_country_results(spark, countries, airports, runways, root)
     schema = sinks.country_results_table(spark, countries, airports, runways).schema
     return sinks.read_country_results(spark, countries, root, schema, ref)
+
+
+# -- streams -------------------------------------------------------------------------
+#
+# Each job streams a table's file from the data folder as it stands, runs the
+# stream until every file present has been processed, and returns the
+# stream's output table. Output and checkpoint go to a fresh run folder.
+
+
+def stream_runway_ident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runway counts per low-end identifier, kept by a streaming aggregation."""
+    run = new_run_dir(spark, "stream_runway_ident_counts")
+    return streaming.run_runway_ident_counts(
+        spark, data_dir, f"{run}/out", f"{run}/checkpoint", glob="runways.parquet"
+    )
+
+
+def stream_edit_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airport edit feed streamed with re-delivered copies dropped."""
+    run = new_run_dir(spark, "stream_edit_dedup")
+    return streaming.run_edit_dedup(
+        spark, data_dir, f"{run}/out", f"{run}/checkpoint", glob="airport_edits.parquet"
+    )
+
+
+def stream_edit_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits per hour made, each hour final after a two-hour lateness allowance."""
+    run = new_run_dir(spark, "stream_edit_counts_watermarked")
+    return streaming.run_hourly_edit_counts(
+        spark, data_dir, f"{run}/out", f"{run}/checkpoint", glob="airport_edits.parquet"
+    )

@@ -14,11 +14,37 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airfield_analytics.schemas import COUNTRIES, RUNWAYS
+from airfield_analytics.operators.validate import sql_valid_rows
+from airfield_analytics.schemas import AIRPORTS, COUNTRIES, RUNWAYS
 
 # Trim white space at both ends, Unicode white space included.
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
 
+# Reference SQL (DuckDB dialect, over the raw tables).
+AIRPORT_COUNTS_SQL = f"""
+SELECT isoCountry, count(*) AS count
+FROM ({sql_valid_rows(AIRPORTS)}) a
+GROUP BY isoCountry
+"""
+
+RUNWAY_IDENT_COUNTS_SQL = f"""
+SELECT leIdent AS runwayId, count(*) AS count
+FROM ({sql_valid_rows(RUNWAYS)}) r
+WHERE leIdent IS NOT NULL
+GROUP BY leIdent
+"""
+
+SURFACE_SPELLING_VARIANTS_SQL = f"""
+SELECT norm, list_sort(list(DISTINCT surface)) AS variants, count(*) AS runways
+FROM (
+  SELECT upper(regexp_replace(surface, '^\\s+|\\s+$', '', 'g')) AS norm, surface
+  FROM ({sql_valid_rows(RUNWAYS)}) r
+  WHERE surface IS NOT NULL
+) s
+GROUP BY norm
+HAVING count(DISTINCT surface) >= 2
+"""
+
 
 def airport_counts(airports: DataFrame) -> DataFrame:
     """Airport rows per ``isoCountry`` (exact text): ``isoCountry, count``."""

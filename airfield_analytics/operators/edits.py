@@ -12,6 +12,21 @@ from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 
+# Reference SQL (DuckDB dialect): the running maximum as one ordered window.
+LATE_EDITS_SQL = """
+WITH e AS (
+  SELECT DISTINCT ON (edit_id) edit_id, id, edited_at FROM airport_edits ORDER BY edit_id
+), m AS (
+  SELECT edit_id, id, edited_at,
+         max(edited_at) OVER (ORDER BY edit_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM e
+)
+SELECT edit_id, id, edited_at, epoch_us(prev) - epoch_us(edited_at) AS lateness_us
+FROM m
+WHERE edited_at < prev
+"""
+
 
 def _bucket_of(col: Column, bounds: list[int]) -> Column:
     """Index of the range ``col`` falls in, given sorted distinct bounds.

@@ -11,6 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airfield_analytics.operators.aggregates import RUNWAY_IDENT_COUNTS_SQL
+
+# Reference SQL (DuckDB dialect) for the ten most common identifiers.
+COMMON_RUNWAY_IDENTS_SQL = f"""
+SELECT CAST(rank AS INTEGER) AS rank, runwayId, count
+FROM (
+  SELECT row_number() OVER (ORDER BY count DESC, runwayId) AS rank, runwayId, count
+  FROM ({RUNWAY_IDENT_COUNTS_SQL}) c
+) t
+WHERE rank <= 10
+"""
+
 
 def ranked_top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows of ``df`` in ``order``, with ``rank`` 1..k first."""

@@ -158,3 +158,67 @@ def typed_violations(typed: DataFrame, spec: TableSpec) -> DataFrame:
         .where(F.size(VIOLATIONS) > 0)
         .select(F.lit(spec.name).alias("table"), "id", F.explode(VIOLATIONS).alias("violation"))
     )
+
+
+# -- the same rules in SQL ---------------------------------------------------------
+#
+# Used for reference queries that restate a job's result in plain SQL
+# (DuckDB dialect) over the raw tables, as an independent check.
+
+_SQL_SPARK_ONLY_SPECIALS = r"(?i)^\s*[+-]?(inf|infinity|nan)\s*$"
+_SQL_JAVA_SPECIALS = r"^\s*[+-]?(Infinity|NaN)\s*$"
+
+
+def _sql_text(header: str) -> str:
+    return f'CAST("{header}" AS VARCHAR)'
+
+
+def _sql_blank(header: str) -> str:
+    return f"({_sql_text(header)} IS NULL OR {_sql_text(header)} = '')"
+
+
+def sql_parses(f) -> str:
+    t = _sql_text(f.header)
+    if f.kind == "long":
+        return f"(regexp_matches({t}, '^[+-]?[0-9]+$') AND TRY_CAST({t} AS BIGINT) IS NOT NULL)"
+    return (
+        f"(TRY_CAST({t} AS DOUBLE) IS NOT NULL AND (NOT regexp_matches({t}, "
+        f"'{_SQL_SPARK_ONLY_SPECIALS}') OR regexp_matches({t}, '{_SQL_JAVA_SPECIALS}')))"
+    )
+
+
+def sql_valid(spec: TableSpec) -> str:
+    """SQL condition that holds exactly for the raw rows that break no rule."""
+    conds = []
+    for f in spec.fields:
+        if f.kind == "text":
+            conds.append(f"NOT {_sql_blank(f.header)}")
+        elif f.kind in ("long", "double"):
+            if f.required:
+                conds.append(f"(NOT {_sql_blank(f.header)} AND {sql_parses(f)})")
+            else:
+                conds.append(f"({_sql_blank(f.header)} OR {sql_parses(f)})")
+    return " AND ".join(conds) or "TRUE"
+
+
+def sql_typed(spec: TableSpec) -> str:
+    """SQL select list giving the typed columns of a raw row."""
+    out = []
+    for f in spec.fields:
+        t = _sql_text(f.header)
+        expr = {
+            "long": f"TRY_CAST({t} AS BIGINT)",
+            "double": f"CASE WHEN {sql_parses(f)} THEN TRY_CAST({t} AS DOUBLE) END",
+            "text": t,
+            "opt_text": f"NULLIF({t}, '')",
+            "yes_flag": f"coalesce(lower({t}) = 'yes', false)",
+            "one_flag": f"coalesce({t} = '1', false)",
+            "keywords": f"list_filter(string_split(coalesce({t}, ''), ','), lambda k: k <> '')",
+        }[f.kind]
+        out.append(f'{expr} AS "{f.name}"')
+    return ", ".join(out)
+
+
+def sql_valid_rows(spec: TableSpec) -> str:
+    """SQL query for the typed valid rows of the raw table named ``spec.name``."""
+    return f"SELECT {sql_typed(spec)} FROM {spec.name} WHERE {sql_valid(spec)}"

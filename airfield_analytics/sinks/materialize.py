@@ -126,18 +126,27 @@ def read_country_results(
     country gives no rows; the read touches only that country's partition.
     ``schema`` is the schema of ``country_results_table``.
     """
-    country = find_country(spark, countries, ref, is_code)
-    key_row = country.select(F.col("code")).first()
-    if key_row is None:
-        return spark.createDataFrame([], _query_schema(schema, countries))
-    key = fold_text(spark, key_row[0])
-    stored = read_latest(spark, root, schema).where(F.col(COUNTRY_KEY) == F.lit(key))
-    one = country.select(
-        F.struct(*countries.columns).alias("country"), F.lit(key).alias(COUNTRY_KEY)
+    # The lookup yields at most one row; it is needed on the driver anyway to
+    # pick the partition to read.
+    found = find_country(spark, countries, ref, is_code).first()
+    if found is None:
+        empty = T.StructType(
+            [T.StructField("country", countries.schema), schema["airport"], schema["runways"]]
+        )
+        return spark.createDataFrame([], empty)
+    key = fold_text(spark, found["code"])
+    country = F.struct(
+        *[_literal(found[f.name], f.dataType).alias(f.name) for f in countries.schema.fields]
+    )
+    return (
+        read_latest(spark, root, schema)
+        .where(F.col(COUNTRY_KEY) == F.lit(key))
+        .select(country.alias("country"), "airport", "runways")
     )
-    return stored.join(F.broadcast(one), COUNTRY_KEY).select("country", "airport", "runways")
 
 
-def _query_schema(schema: T.StructType, countries: DataFrame) -> T.StructType:
-    country = T.StructField("country", countries.schema, True)
-    return T.StructType([country, schema["airport"], schema["runways"]])
+def _literal(value, data_type: T.DataType):
+    """A typed literal column for one country field value."""
+    if isinstance(data_type, T.ArrayType):
+        return F.array(*[F.lit(v) for v in (value or [])]).cast(data_type)
+    return F.lit(value).cast(data_type)

@@ -28,6 +28,7 @@ from airfield_analytics.functions.normalize import as_text
 from airfield_analytics.operators.validate import (
     VIOLATIONS,
     checked,
+    sql_valid_rows,
     typed_columns,
     valid_rows,
     violation_messages,
@@ -35,6 +36,11 @@ from airfield_analytics.operators.validate import (
 from airfield_analytics.schemas import AIRPORTS, COUNTRIES, RUNWAYS, TableSpec, require_headers
 from airfield_analytics.sources.raw import read_table
 
+# Reference SQL for the typed tables (DuckDB dialect, over the raw tables).
+LOAD_COUNTRIES_SQL = sql_valid_rows(COUNTRIES)
+LOAD_AIRPORTS_SQL = sql_valid_rows(AIRPORTS)
+LOAD_RUNWAYS_SQL = sql_valid_rows(RUNWAYS)
+
 REJECTED = "rejected"
 RAW = "raw"
 
