@@ -70,7 +70,9 @@ def late_edits(edits: DataFrame, ranges: int | None = None) -> DataFrame:
     cut into ``ranges`` ranges of ``edit_id``; a window gives the running
     maximum inside each range, and the maxima of all earlier ranges (one
     row per range, a bounded broadcast) complete it. One shuffle, by range,
-    serves both the removal of re-delivered copies and the window.
+    serves both the removal of re-delivered copies and the window; the
+    range maxima come from a partial aggregate and move one row per task
+    and range. A first pass over ``edit_id`` alone finds the range bounds.
     """
     spark = edits.sparkSession
     if ranges is None:
@@ -79,17 +81,16 @@ def late_edits(edits: DataFrame, ranges: int | None = None) -> DataFrame:
     ranges = max(1, min(ranges, 1024))
     narrow = edits.select("edit_id", "id", "edited_at")
     bounds = receipt_ranges(narrow, ranges)
-    keyed = (
-        narrow.withColumn(BUCKET, _bucket_of(F.col("edit_id"), bounds))
-        .repartition(BUCKET)
-        .dropDuplicates([BUCKET, "edit_id"])
-    )
+    ranged = narrow.withColumn(BUCKET, _bucket_of(F.col("edit_id"), bounds))
+    keyed = ranged.repartition(BUCKET).dropDuplicates([BUCKET, "edit_id"])
     before = Window.partitionBy(BUCKET).orderBy("edit_id").rowsBetween(
         Window.unboundedPreceding, -1
     )
     scanned = keyed.withColumn("_prev", F.max("edited_at").over(before))
+    # Copies do not change a maximum, so the range maxima are aggregated
+    # straight from the scan, partially in every task: a tiny shuffle.
     earlier_ranges = (
-        keyed.groupBy(BUCKET)
+        ranged.groupBy(BUCKET)
         .agg(F.max("edited_at").alias("_range_max"))
         .withColumn(
             "_prior",

@@ -6,13 +6,16 @@ result has one row per airport: ``country``, ``airport`` and ``runways``
 (ordered by runway id; ``[]`` when the airport has none). An unknown
 country gives no rows.
 
-The plan narrows before it groups: the one-row country is broadcast to
-select the airports, runways are semi-joined to those airports' idents and
-only then collected per airport. The airports exchange feeds both the
-semi-join and the final join, so the two big inputs are each shuffled
-once. One row per airport keeps every row small even for the country with
-a quarter of all airfields: the result is never gathered into a single
-document row, which would put a whole country through one task.
+The country is resolved first, as one small job whose answer (at most one
+row) comes back to the driver. Knowing the code lets the airport filter be
+stated as an ``IN`` list of every case variant of the code, which Parquet
+uses to skip row groups, with the exact case-insensitive check kept on top;
+the country itself is attached as a literal, so no join is needed for it.
+Runways are semi-joined to the chosen airports' idents and only then
+collected per airport. One row per airport keeps every row small even for
+the country with a quarter of all airfields: the result is never gathered
+into a single document row, which would put a whole country through one
+task.
 """
 
 from __future__ import annotations
@@ -20,8 +23,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airfield_analytics.functions.casefold import case_fold, case_variants, fold_text
+from airfield_analytics.functions.literals import row_literal
 from airfield_analytics.operators.aggregates import runways_per_airport
-from airfield_analytics.operators.lookup import airports_in_country, find_country
+from airfield_analytics.operators.lookup import find_country
 from airfield_analytics.schemas import AIRPORTS
 
 
@@ -34,16 +39,23 @@ def country_query(
     is_code: bool = True,
 ) -> DataFrame:
     """Rows ``country, airport, runways`` for the country ``ref`` names."""
-    country = find_country(spark, countries, ref, is_code)
-    chosen = airports_in_country(spark, airports, country)
+    found = find_country(spark, countries, ref, is_code).first()
+    if found is None:
+        chosen = airports.where(F.lit(False))
+    else:
+        code = found["code"]
+        match = case_fold(spark, "isoCountry") == F.lit(fold_text(spark, code))
+        variants = case_variants(spark, code)
+        if variants is not None:
+            match = F.col("isoCountry").isin(variants) & match
+        chosen = airports.where(match)
     idents = chosen.select(F.col("identifier").alias("airportIdentifier"))
     lists = runways_per_airport(runways.join(idents, "airportIdentifier", "left_semi"))
     empty = F.array().cast(lists.schema["runways"].dataType)
     return chosen.join(
         lists, F.col("identifier") == F.col("airportIdentifier"), "left"
     ).select(
-        "country",
+        row_literal(found, countries.schema).alias("country"),
         F.struct(*AIRPORTS.names).alias("airport"),
         F.coalesce(F.col("runways"), empty).alias("runways"),
     )
-

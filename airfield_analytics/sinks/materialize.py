@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airfield_analytics.functions.casefold import case_fold, fold_text
+from airfield_analytics.functions.literals import row_literal
 from airfield_analytics.operators.joins import airports_with_runways
 from airfield_analytics.operators.lookup import find_country
 
@@ -135,18 +136,8 @@ def read_country_results(
         )
         return spark.createDataFrame([], empty)
     key = fold_text(spark, found["code"])
-    country = F.struct(
-        *[_literal(found[f.name], f.dataType).alias(f.name) for f in countries.schema.fields]
-    )
     return (
         read_latest(spark, root, schema)
         .where(F.col(COUNTRY_KEY) == F.lit(key))
-        .select(country.alias("country"), "airport", "runways")
+        .select(row_literal(found, countries.schema).alias("country"), "airport", "runways")
     )
-
-
-def _literal(value, data_type: T.DataType):
-    """A typed literal column for one country field value."""
-    if isinstance(data_type, T.ArrayType):
-        return F.array(*[F.lit(v) for v in (value or [])]).cast(data_type)
-    return F.lit(value).cast(data_type)

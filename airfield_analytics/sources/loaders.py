@@ -92,14 +92,20 @@ def read_loaded(spark: SparkSession, out_dir: str, spec: TableSpec) -> DataFrame
     """The typed table a ``load_table`` run wrote to ``out_dir``."""
     return (
         spark.read.parquet(out_dir)
-        .where(~F.col(REJECTED))
+        .where(_is_rejected(False))
         .select(*spec.names)
     )
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rejected rows a ``load_table`` run wrote: raw text fields and violations."""
-    return spark.read.parquet(out_dir).where(F.col(REJECTED)).select(f"{RAW}.*", VIOLATIONS)
+    return spark.read.parquet(out_dir).where(_is_rejected(True)).select(f"{RAW}.*", VIOLATIONS)
+
+
+def _is_rejected(flag: bool):
+    # Partition values are read back as text or boolean depending on the
+    # reader's type inference; comparing as text works for both.
+    return F.col(REJECTED).cast("string") == F.lit(str(flag).lower())
 
 
 def load_countries(raw: DataFrame, **kw) -> DataFrame:

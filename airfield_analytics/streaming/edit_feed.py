@@ -9,9 +9,9 @@ each micro-batch's output appear exactly once, across restarts.
 
 ``hourly_edit_count_stream`` counts distinct edits per hour in which they
 were made. Each hour is final once the stream has seen edits made
-``lateness`` after its end; only then is its count written, and edits
-for that hour arriving later are dropped. Re-delivered copies that arrive
-within the allowance are counted once.
+``lateness`` after its end: the following micro-batch writes its count,
+and edits for that hour arriving in any later batch are dropped.
+Re-delivered copies that arrive within the allowance are counted once.
 """
 
 from __future__ import annotations
