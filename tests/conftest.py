@@ -57,6 +57,8 @@ def tmp_dir():
 
 
 # -- raw tables built by hand ------------------------------------------------------
+#
+# Countries, airfields, runways and edits below are made up for the tests.
 
 
 def _raw(spark, headers, rows, long_headers=()):
