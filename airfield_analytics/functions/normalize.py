@@ -66,7 +66,11 @@ def parse_double(col: str | Column, source_type: T.DataType | None = None) -> Co
     if isinstance(source_type, T.NumericType):
         return _c(col).cast(T.DoubleType())
     text = as_text(col)
-    spark_only = text.rlike(_SPARK_ONLY_SPECIALS) & ~text.rlike(_JAVA_SPECIALS)
+    # Every spelling Java rejects but Spark accepts contains an "n" (inf, nan,
+    # infinity), which no ordinary number does; the cheap test guards the
+    # patterns so the text is parsed once and matched only in those rare cases.
+    maybe_special = text.contains("n") | text.contains("N")
+    spark_only = maybe_special & text.rlike(_SPARK_ONLY_SPECIALS) & ~text.rlike(_JAVA_SPECIALS)
     return F.when(~spark_only, text.try_cast(T.DoubleType()))
 
 

@@ -61,6 +61,30 @@ def violation_messages(raw: DataFrame, spec: TableSpec) -> Column:
     return F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")
 
 
+def is_valid(raw: DataFrame, spec: TableSpec) -> Column:
+    """True exactly when a raw row breaks no rule (a plain boolean predicate).
+
+    Cheaper than building the messages: no arrays are made for valid rows.
+    """
+    types = {f.name: f.dataType for f in raw.schema.fields}
+    conds: list[Column] = []
+    for f in spec.fields:
+        c = F.col(f.header)
+        src = types.get(f.header)
+        if f.kind == "text":
+            conds.append(~is_blank(c))
+        elif f.kind in ("long", "double"):
+            parsed = parse_long(c, src) if f.kind == "long" else parse_double(c, src)
+            if f.required:
+                conds.append(parsed.isNotNull())
+            else:
+                conds.append(is_blank(c) | parsed.isNotNull())
+    out = F.lit(True)
+    for cond in conds:
+        out = out & cond
+    return out
+
+
 def typed_columns(raw: DataFrame, spec: TableSpec) -> list[Column]:
     """The typed projection of a raw table: one column per field, renamed."""
     types = {f.name: f.dataType for f in raw.schema.fields}
@@ -89,11 +113,8 @@ def checked(raw: DataFrame, spec: TableSpec) -> DataFrame:
 
 def valid_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """The typed rows that break no rule; repeated rows stay repeated."""
-    return (
-        checked(raw, spec)
-        .where(F.size(F.col(VIOLATIONS)) == 0)
-        .select(*spec.names)
-    )
+    require_headers(raw, spec.headers, spec.name)
+    return raw.where(is_valid(raw, spec)).select(*typed_columns(raw, spec))
 
 
 def violations(raw: DataFrame, spec: TableSpec) -> DataFrame:
@@ -107,12 +128,12 @@ def violations(raw: DataFrame, spec: TableSpec) -> DataFrame:
     id_col = parse_long("id", types.get("id"))
     record = F.to_json(F.struct(*[as_text(h).alias(h) for h in spec.headers]))
     return (
-        raw.select(
+        raw.where(~is_valid(raw, spec))
+        .select(
             id_col.alias("id"),
             violation_messages(raw, spec).alias(VIOLATIONS),
             record.alias("record"),
         )
-        .where(F.size(VIOLATIONS) > 0)
         .select(
             F.lit(spec.name).alias("table"),
             "id",

@@ -61,10 +61,11 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFra
     """Rows of the latest run; ``schema`` lists the data and partition columns."""
     run = latest_run(spark, root)
     full = T.StructType(list(schema.fields) + [T.StructField(RUN, T.StringType())])
+    # Reading the run's own folder lists only that run's files.
     return (
         spark.read.schema(full)
-        .parquet(root)
-        .where(F.col(RUN) == F.lit(run))
+        .option("basePath", root)
+        .parquet(f"{root.rstrip('/')}/{RUN}={run}")
         .drop(RUN)
     )
 

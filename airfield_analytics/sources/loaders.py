@@ -28,6 +28,7 @@ from airfield_analytics.functions.normalize import as_text
 from airfield_analytics.operators.validate import (
     VIOLATIONS,
     checked,
+    is_valid,
     sql_valid_rows,
     typed_columns,
     valid_rows,
@@ -68,16 +69,23 @@ def load_table(
     require_headers(raw, spec.headers, spec.name)
     if out_dir is None:
         if strict:
-            c = checked(raw, spec)
-            _raise_if_rejected(c.where(F.size(VIOLATIONS) > 0), spec.name, None)
+            bad = raw.where(~is_valid(raw, spec)).select(
+                violation_messages(raw, spec).alias(VIOLATIONS)
+            )
+            _raise_if_rejected(bad, spec.name, None)
         return valid_rows(raw, spec)
 
-    msgs = violation_messages(raw, spec)
-    raw_record = F.struct(*[as_text(h).alias(h) for h in spec.headers])
+    # Messages and the raw record are only built for rejected rows.
+    rejected = ~is_valid(raw, spec)
+    msgs = F.when(rejected, violation_messages(raw, spec))
+    raw_record = F.when(rejected, F.struct(*[as_text(h).alias(h) for h in spec.headers]))
     (
-        raw.select(*typed_columns(raw, spec), msgs.alias(VIOLATIONS), raw_record.alias(RAW))
-        .withColumn(REJECTED, F.size(VIOLATIONS) > 0)
-        .withColumn(RAW, F.when(F.col(REJECTED), F.col(RAW)))
+        raw.select(
+            *typed_columns(raw, spec),
+            msgs.alias(VIOLATIONS),
+            raw_record.alias(RAW),
+            rejected.alias(REJECTED),
+        )
         .write.mode("errorifexists")
         .partitionBy(REJECTED)
         .parquet(out_dir)
