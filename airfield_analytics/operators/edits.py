@@ -7,7 +7,8 @@ identical copies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
@@ -28,20 +29,23 @@ WHERE edited_at < prev
 """
 
 
-def _bucket_of(col: Column, bounds: list[int]) -> Column:
-    """Index of the range ``col`` falls in, given sorted distinct bounds.
+def _with_range(df: DataFrame, bounds: list[int]) -> DataFrame:
+    """Add ``BUCKET``: the index of the ``edit_id`` range each row falls in.
 
-    Range ``i`` is ``[bounds[i-1], bounds[i])``. Built as a balanced tree of
-    comparisons: about log2(len(bounds)) of them per row, all built-in.
+    Range ``i`` is ``[bounds[i-1], bounds[i])``. The lookup is Spark's
+    ``Bucketizer``, a binary search over the bounds in the JVM, so its cost
+    per row is logarithmic and its code size does not grow with the number
+    of ranges. Ids are compared as doubles; that map never decreases, so a
+    larger id never lands in an earlier range, which is all the scan needs.
     """
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(col < F.lit(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    return search(0, len(bounds))
+    if not bounds:
+        return df.withColumn(BUCKET, F.lit(0))
+    splits = [float("-inf")] + [float(b) for b in bounds] + [float("inf")]
+    distinct = sorted(set(splits))
+    bucketizer = Bucketizer(
+        splits=distinct, inputCol="edit_id", outputCol=BUCKET, handleInvalid="keep"
+    )
+    return bucketizer.transform(df).withColumn(BUCKET, F.col(BUCKET).cast("int"))
 
 
 def receipt_ranges(edits: DataFrame, ranges: int) -> list[int]:
@@ -77,11 +81,10 @@ def late_edits(edits: DataFrame, ranges: int | None = None) -> DataFrame:
     spark = edits.sparkSession
     if ranges is None:
         ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Past ~1,000 ranges the comparison tree stops paying for itself.
-    ranges = max(1, min(ranges, 1024))
+    ranges = max(1, ranges)
     narrow = edits.select("edit_id", "id", "edited_at")
     bounds = receipt_ranges(narrow, ranges)
-    ranged = narrow.withColumn(BUCKET, _bucket_of(F.col("edit_id"), bounds))
+    ranged = _with_range(narrow, bounds)
     keyed = ranged.repartition(BUCKET).dropDuplicates([BUCKET, "edit_id"])
     before = Window.partitionBy(BUCKET).orderBy("edit_id").rowsBetween(
         Window.unboundedPreceding, -1
