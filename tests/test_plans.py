@@ -39,9 +39,13 @@ def test_top_k_is_a_bounded_take(spark, sf0001, job):
 
 
 def test_lookup_pushes_an_in_list_to_parquet(spark, sf0001):
-    df = jobs.country_by_code(spark, sf0001, "us")
-    plan = _plan(df)
-    assert "PushedFilters: [IsNotNull(code), In(code, [US,Us,Uſ,uS,us,uſ])]" in plan
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        plan = _plan(jobs.country_by_code(spark, sf0001, "us"))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = plan[plan.index("PushedFilters"):].split("ReadSchema")[0]
+    assert "In(code, [US,Us,Uſ,uS,us,uſ])" in pushed
 
 
 def test_report_reads_only_needed_runway_columns(spark, sf0001):
