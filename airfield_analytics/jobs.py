@@ -346,6 +346,13 @@ def late_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return edits.late_edits(loaders.airport_edits(spark, data_dir))
 
 
+def airports_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw airports table with the whole edit feed applied."""
+    return edits.apply_edits(
+        read_table(spark, data_dir, "airports"), loaders.airport_edits(spark, data_dir)
+    )
+
+
 # -- sinks ---------------------------------------------------------------------------
 
 

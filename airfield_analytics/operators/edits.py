@@ -11,8 +11,28 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airfield_analytics.schemas import AIRPORTS
+
 BUCKET = "_bucket"
 
+# Reference SQL (DuckDB dialect): the airports after applying the feed.
+_AIRPORT_COLUMNS = ", ".join(AIRPORTS.headers)
+AIRPORTS_AFTER_EDITS_SQL = f"""
+WITH latest AS (
+  SELECT DISTINCT ON (id) * FROM airport_edits
+  WHERE lower(change) IN ('upsert', 'delete')
+  ORDER BY id, edited_at DESC, edit_id DESC
+), current AS (
+  SELECT DISTINCT ON (id) * FROM airports ORDER BY id
+)
+SELECT {_AIRPORT_COLUMNS}, CAST(NULL AS BIGINT) AS edit_id,
+       CAST(NULL AS TIMESTAMPTZ) AS edited_at
+FROM current WHERE id NOT IN (SELECT id FROM latest)
+UNION ALL
+SELECT {_AIRPORT_COLUMNS}, edit_id, edited_at
+FROM latest WHERE lower(change) = 'upsert'
+"""
+
 # Reference SQL (DuckDB dialect): the running maximum as one ordered window.
 LATE_EDITS_SQL = """
 WITH e AS (
@@ -114,3 +134,52 @@ def late_edits(edits: DataFrame, ranges: int | None = None) -> DataFrame:
             (F.unix_micros(prev) - F.unix_micros(F.col("edited_at"))).alias("lateness_us"),
         )
     )
+
+
+def apply_edits(airports: DataFrame, edits: DataFrame) -> DataFrame:
+    """The airports table as it stands after every edit of the feed.
+
+    For each airport id the latest edit wins: the greatest ``edited_at``,
+    and among edits made at the same instant the one received last
+    (greatest ``edit_id``). An ``upsert`` (in any letter case) replaces the
+    record or adds a new airport; a ``delete`` removes it. Edits whose
+    ``change`` is missing or unknown are not applied. Airports without edits
+    stay as they are; repeated airport rows (copies) appear once.
+
+    Output: the raw airport columns plus ``edit_id`` and ``edited_at`` of the
+    edit that produced the row (null for untouched airports).
+
+    The latest edit per id is a partial aggregate (``max_by``), so an
+    airport edited many times costs one row per task before the shuffle.
+    Both sides end up hash-partitioned by ``id`` and meet in one join.
+    """
+    cols = AIRPORTS.headers
+    change = F.lower(F.col("change"))
+    latest = (
+        edits.where(change.isin("upsert", "delete"))
+        .groupBy("id")
+        .agg(
+            F.max_by(
+                F.struct(
+                    change.alias("change"),
+                    "edit_id",
+                    "edited_at",
+                    *[F.col(c).alias(c) for c in cols if c != "id"],
+                ),
+                F.struct("edited_at", "edit_id"),
+            ).alias("e")
+        )
+    )
+    current = airports.select(*cols).dropDuplicates(["id"])
+    joined = current.alias("a").join(latest.alias("l"), "id", "full_outer")
+    edited = F.col("l.e").isNotNull()
+    return joined.where(~edited | (F.col("l.e.change") == F.lit("upsert"))).select(
+        "id",
+        *[
+            F.when(edited, F.col(f"l.e.{c}")).otherwise(F.col(f"a.{c}")).alias(c)
+            for c in cols
+            if c != "id"
+        ],
+        F.col("l.e.edit_id").alias("edit_id"),
+        F.col("l.e.edited_at").alias("edited_at"),
+    )

@@ -100,3 +100,54 @@ def test_approx_top_idents_rejects_too_small_sketch(spark):
     df = spark.createDataFrame([("a",)], "leIdent string")
     with pytest.raises(ValueError):
         aggregates.approx_top_runway_idents(df, tracked=100)
+
+
+def _apply_brute_force(airport_rows, edit_rows):
+    current = {}
+    for r in airport_rows:
+        current.setdefault(r["id"], dict(r, edit_id=None, edited_at=None))
+    by_id = {}
+    for e in {e["edit_id"]: e for e in edit_rows}.values():
+        if (e.get("change") or "").lower() not in ("upsert", "delete"):
+            continue
+        best = by_id.get(e["id"])
+        if best is None or (e["edited_at"], e["edit_id"]) > (best["edited_at"], best["edit_id"]):
+            by_id[e["id"]] = e
+    for aid, e in by_id.items():
+        if e["change"].lower() == "delete":
+            current.pop(aid, None)
+        else:
+            current[aid] = {k: v for k, v in e.items() if k != "change"}
+    return current
+
+
+def test_apply_edits_equals_a_sequential_replay(spark):
+    from conftest import airport, raw_airports
+
+    airport_rows = [airport(1, "A1", "AA"), airport(1, "A1", "AA"), airport(2, "A2", "BB"),
+                    airport(3, "A3", "CC"), airport(4, "A4", "DD"), airport(5, "A5", "EE")]
+    t = T0
+    edit_rows = [
+        # Same instant: the edit received later wins.
+        {"edit_id": 10, "edited_at": t, "change": "upsert", "id": 1, "ident": "A1", "name": "x"},
+        {"edit_id": 11, "edited_at": t, "change": "UPSERT", "id": 1, "ident": "A1", "name": "y"},
+        # Deleted, then re-added later (received first).
+        {"edit_id": 13, "edited_at": t + dt.timedelta(hours=2), "change": "upsert", "id": 2,
+         "ident": "A2", "name": "back"},
+        {"edit_id": 14, "edited_at": t + dt.timedelta(hours=1), "change": "Delete", "id": 2,
+         "ident": "A2"},
+        # Deleted for good; its re-delivered copy changes nothing.
+        {"edit_id": 15, "edited_at": t, "change": "delete", "id": 3, "ident": "A3"},
+        {"edit_id": 15, "edited_at": t, "change": "delete", "id": 3, "ident": "A3"},
+        # Unknown change: ignored.
+        {"edit_id": 16, "edited_at": t, "change": None, "id": 4, "ident": "A4", "name": "?"},
+        # A new airport.
+        {"edit_id": 17, "edited_at": t, "change": "upsert", "id": 9, "ident": "N9", "name": "new"},
+    ]
+    got = {r["id"]: r.asDict() for r in
+           edits.apply_edits(raw_airports(spark, airport_rows), raw_edits(spark, edit_rows)).collect()}
+    want = _apply_brute_force(airport_rows, edit_rows)
+    assert sorted(got) == sorted(want) == [1, 2, 4, 5, 9]
+    for aid in want:
+        for k in ("ident", "name", "edit_id"):
+            assert got[aid][k] == want[aid].get(k), (aid, k)

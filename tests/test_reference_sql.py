@@ -12,6 +12,7 @@ from conftest import assert_same_rows
 
 CASES = [
     ("late_edits", jobs.late_edits, edits.LATE_EDITS_SQL),
+    ("airports_after_edits", jobs.airports_after_edits, edits.AIRPORTS_AFTER_EDITS_SQL),
     ("load_countries", jobs.load_countries, loaders.LOAD_COUNTRIES_SQL),
     ("load_airports", jobs.load_airports, loaders.LOAD_AIRPORTS_SQL),
     ("load_runways", jobs.load_runways, loaders.LOAD_RUNWAYS_SQL),
