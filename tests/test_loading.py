@@ -159,8 +159,12 @@ def test_csv_keeps_quotes_commas_newlines_and_spaces(spark, tmp_dir):
         f.write('"Field ""North"", East",AA,1,EU,https://x,"a, b",z\n')
         f.write('"Two\nLines",BB,2,EU,https://y,,z\n')
         f.write('back\\slash ,CC,3,EU,https://z, ,z\n')
+        f.write('Namibia,NA,4,AF,https://n,,z\n')
+        f.write('"North Atlantis",na,5,NA,https://m,"",z\n')
     raw = scan_csv(spark, src)
     typed = {r.id: r for r in load_table(raw, COUNTRIES).collect()}
+    # "NA" is a code and a continent, never a missing value.
+    assert (typed[4].code, typed[5].code, typed[5].continent) == ("NA", "na", "NA")
     assert typed[1].name == 'Field "North", East' and typed[1].keywords == ["a", " b"]
     assert typed[2].name == "Two\nLines" and typed[2].keywords == []
     assert typed[3].name == "back\\slash " and typed[3].keywords == [" "]
