@@ -200,10 +200,9 @@ def country_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airports_in_country(spark: SparkSession, data_dir: str, ref: str = DEFAULT_CODE) -> DataFrame:
     """Typed airports of the country with code ``ref`` (codes compared ignoring case)."""
-    country = lookup.country_by_code(spark, loaders.countries(spark, data_dir), ref)
-    return lookup.airports_in_country(spark, loaders.airports(spark, data_dir), country).select(
-        *AIRPORTS.names
-    )
+    return lookup.airports_of_country(
+        spark, loaders.countries(spark, data_dir), loaders.airports(spark, data_dir), ref
+    ).select(*AIRPORTS.names)
 
 
 # -- aggregations and joins ----------------------------------------------------

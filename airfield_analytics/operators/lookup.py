@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airfield_analytics.functions.casefold import case_fold, case_variants, fold_text
+from airfield_analytics.functions.literals import row_literal
 from airfield_analytics.schemas import COUNTRIES
 
 COUNTRY = "country"
@@ -64,6 +65,35 @@ def airports_in_country(
     )
 
 
+def airports_of_country(
+    spark: SparkSession,
+    countries: DataFrame,
+    airports: DataFrame,
+    ref: str,
+    is_code: bool = True,
+) -> DataFrame:
+    """Airports of the country ``ref`` names, each with the ``country`` struct.
+
+    Resolves the country first with one small job (at most one row comes
+    back). Knowing its code, the airport filter becomes an ``IN`` list of
+    every case variant of the code, which the Parquet reader uses to skip
+    data, with the exact case-insensitive check kept on top; the country is
+    attached as a literal, so no join is needed. An unknown country gives an
+    empty result with the same columns.
+    """
+    found = find_country(spark, countries, ref, is_code).first()
+    if found is None:
+        chosen = airports.where(F.lit(False))
+    else:
+        code = found["code"]
+        match = case_fold(spark, "isoCountry") == F.lit(fold_text(spark, code))
+        variants = case_variants(spark, code)
+        if variants is not None:
+            match = F.col("isoCountry").isin(variants) & match
+        chosen = airports.where(match)
+    return chosen.withColumn(COUNTRY, row_literal(found, countries.schema))
+
+
 def country_name_collisions(spark: SparkSession, countries: DataFrame) -> DataFrame:
     """Pairs of distinct countries whose names (or codes) match ignoring case.
 

@@ -23,10 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airfield_analytics.functions.casefold import case_fold, case_variants, fold_text
-from airfield_analytics.functions.literals import row_literal
 from airfield_analytics.operators.aggregates import runways_per_airport
-from airfield_analytics.operators.lookup import find_country
+from airfield_analytics.operators.lookup import airports_of_country
 from airfield_analytics.schemas import AIRPORTS
 
 
@@ -39,23 +37,14 @@ def country_query(
     is_code: bool = True,
 ) -> DataFrame:
     """Rows ``country, airport, runways`` for the country ``ref`` names."""
-    found = find_country(spark, countries, ref, is_code).first()
-    if found is None:
-        chosen = airports.where(F.lit(False))
-    else:
-        code = found["code"]
-        match = case_fold(spark, "isoCountry") == F.lit(fold_text(spark, code))
-        variants = case_variants(spark, code)
-        if variants is not None:
-            match = F.col("isoCountry").isin(variants) & match
-        chosen = airports.where(match)
+    chosen = airports_of_country(spark, countries, airports, ref, is_code)
     idents = chosen.select(F.col("identifier").alias("airportIdentifier"))
     lists = runways_per_airport(runways.join(idents, "airportIdentifier", "left_semi"))
     empty = F.array().cast(lists.schema["runways"].dataType)
     return chosen.join(
         lists, F.col("identifier") == F.col("airportIdentifier"), "left"
     ).select(
-        row_literal(found, countries.schema).alias("country"),
+        "country",
         F.struct(*AIRPORTS.names).alias("airport"),
         F.coalesce(F.col("runways"), empty).alias("runways"),
     )

@@ -58,3 +58,26 @@ def test_report_reads_only_needed_runway_columns(spark, sf0001):
 def test_country_query_shuffles_each_big_input_once(spark, sf0001):
     plan = _plan(jobs.country_query(spark, sf0001, "us"))
     assert plan.count("runways.parquet") == 1
+
+
+def test_country_query_pushes_the_code_to_the_airport_scan(spark, sf0001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        plan = _plan(jobs.country_query(spark, sf0001, "us"))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    airport_scan = [line for line in plan.splitlines()
+                    if "airports.parquet" in line and "PushedFilters" in line]
+    assert airport_scan and "In(iso_country, [US,Us,Uſ,uS,us,uſ])" in airport_scan[0]
+
+
+def test_stored_country_results_read_one_partition(spark, sf0001, tmp_dir):
+    from airfield_analytics import sinks
+    from airfield_analytics.sources import airports, countries, runways
+
+    c, a, r = countries(spark, sf0001), airports(spark, sf0001), runways(spark, sf0001)
+    root = f"{tmp_dir}/by_country"
+    sinks.materialize_country_results(spark, c, a, r, root)
+    schema = sinks.country_results_table(spark, c, a, r).schema
+    plan = _plan(sinks.read_country_results(spark, c, root, schema, "US"))
+    assert "PartitionFilters: [isnotnull(countryKey" in plan and "(countryKey" in plan
