@@ -158,3 +158,15 @@ def test_report_json_is_one_object(spark, sf0001, tmp_dir):
 
 def test_raw_table_reads_whole_file(spark, sf0001):
     assert read_table(spark, sf0001, "runways").count() == 803
+
+
+def test_uncommitted_batch_attempts_are_not_read(spark, tmp_dir):
+    src, out, ck = (os.path.join(tmp_dir, p) for p in ("src", "out", "ck"))
+    _write_file(src, "part-1.parquet", _runway_table([_rw(1, "09"), _rw(2, "H1")]))
+    streaming.run_runway_ident_counts(spark, src, out, ck)
+    # An attempt that wrote its rows but never recorded itself, as a batch
+    # that failed half way would leave behind.
+    spark.createDataFrame([("09", 999), ("ZZ", 5)], "runwayId string, count bigint") \
+        .write.parquet(os.path.join(out, "batch=7", "attempt=unrecorded"))
+    got = {r.runwayId: r["count"] for r in streaming.read_current_counts(spark, out).collect()}
+    assert got == {"09": 1, "H1": 1}
