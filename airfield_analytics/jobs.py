@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from airfield_analytics import functions as fn
 from airfield_analytics import sinks, streaming
-from airfield_analytics.operators import aggregates, edits, joins, lookup, topk, validate
+from airfield_analytics.operators import aggregates, edits, joins, lookup, quality, topk, validate
 from airfield_analytics.plans.country_query import country_query as _country_query
 from airfield_analytics.plans.report import report as _report
 from airfield_analytics.schemas import AIRPORTS, COUNTRIES, RUNWAYS
@@ -352,6 +352,35 @@ def airports_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# -- data quality across tables ---------------------------------------------------
+
+
+def orphan_runways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runways whose airport ident names no airport."""
+    return quality.orphan_runways(loaders.airports(spark, data_dir), loaders.runways(spark, data_dir))
+
+
+def stale_airport_refs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runways whose numeric airport reference is not the airport their ident names."""
+    return quality.stale_airport_refs(
+        loaders.airports(spark, data_dir), loaders.runways(spark, data_dir)
+    )
+
+
+def unknown_country_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports whose country code matches no country exactly."""
+    return quality.unknown_country_airports(
+        spark, loaders.countries(spark, data_dir), loaders.airports(spark, data_dir)
+    )
+
+
+def continent_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports filed under another continent than their country's."""
+    return quality.continent_mismatches(
+        loaders.countries(spark, data_dir), loaders.airports(spark, data_dir)
+    )
+
+
 # -- sinks ---------------------------------------------------------------------------
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from airfield_analytics import jobs
-from airfield_analytics.operators import aggregates, edits, topk
+from airfield_analytics.operators import aggregates, edits, quality, topk
 from airfield_analytics.sources import loaders
 from airfield_analytics.streaming import edit_feed, runway_counts
 from conftest import assert_same_rows
@@ -33,6 +33,9 @@ CASES = [
     ("cast_numbers", jobs.cast_numbers, jobs.CAST_NUMBERS_SQL),
     ("decode_flags", jobs.decode_flags, jobs.DECODE_FLAGS_SQL),
     ("split_keywords", jobs.split_keywords, jobs.SPLIT_KEYWORDS_SQL),
+    ("orphan_runways", jobs.orphan_runways, quality.ORPHAN_RUNWAYS_SQL),
+    ("stale_airport_refs", jobs.stale_airport_refs, quality.STALE_AIRPORT_REFS_SQL),
+    ("continent_mismatches", jobs.continent_mismatches, quality.CONTINENT_MISMATCHES_SQL),
     ("stream_edit_dedup", jobs.stream_edit_dedup, edit_feed.STREAM_EDIT_DEDUP_SQL),
     ("stream_runway_ident_counts", jobs.stream_runway_ident_counts,
      runway_counts.STREAM_RUNWAY_IDENT_COUNTS_SQL),
@@ -47,7 +50,8 @@ def test_job_matches_reference_sql_on_odd_tables(spark, odd, name, job, sql):
 @pytest.mark.parametrize(
     "name,job,sql",
     [c for c in CASES if c[0] in ("load_runways", "late_edits", "surfaces_per_country",
-                                  "common_runway_idents", "most_airports")],
+                                  "common_runway_idents", "most_airports", "stale_airport_refs",
+                                  "airports_after_edits")],
     ids=lambda c: c if isinstance(c, str) else "",
 )
 def test_job_matches_reference_sql_at_sf001(spark, sf001, name, job, sql):

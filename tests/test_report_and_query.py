@@ -153,3 +153,39 @@ def test_country_query_airport_without_runways_and_unknown_country(spark, tables
     assert [(r.airport.id, r.runways) for r in rows] == [(30, [])]
     assert country_query(spark, *tables, "NOPE").count() == 0
     assert country_query(spark, *tables, "ZZ").count() == 0
+
+
+def test_unknown_country_airports(spark, tables):
+    from airfield_analytics.operators import quality
+
+    countries, airports, _ = tables
+    got = sorted(tuple(r) for r in quality.unknown_country_airports(spark, countries, airports)
+                 .collect())
+    # "ve" is found by the case-insensitive query; "QQ" by nothing.
+    assert got == [(12, "V3", "ve", True), (60, "Q1", "QQ", False)]
+
+
+def test_unknown_country_airports_brute_force(spark, odd):
+    from airfield_analytics.functions import fold_text
+    from airfield_analytics.operators import quality
+    from airfield_analytics.sources import airports, countries
+
+    c, a = countries(spark, odd), airports(spark, odd)
+    codes = {r.code for r in c.collect()}
+    folded = {fold_text(spark, x) for x in codes}
+    want = sorted((r.id, r.identifier, r.isoCountry, fold_text(spark, r.isoCountry) in folded)
+                  for r in a.collect() if r.isoCountry not in codes)
+    got = sorted(tuple(r) for r in quality.unknown_country_airports(spark, c, a).collect())
+    assert got == want and any(x[3] for x in want) and not all(x[3] for x in want)
+
+
+def test_orphan_and_stale_runways(spark, tables):
+    from airfield_analytics.operators import quality
+
+    _, airports, runways = tables
+    orphans = sorted(r.id for r in quality.orphan_runways(airports, runways).collect())
+    assert orphans == [108]
+    # Every test runway refers to airport 1, so all runways of known airports
+    # other than airport 1 are stale.
+    stale = sorted(r.id for r in quality.stale_airport_refs(airports, runways).collect())
+    assert stale == [100, 101, 102, 103, 104, 105, 106, 107, 109, 110]
