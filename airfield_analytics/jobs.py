@@ -448,3 +448,16 @@ def stream_edit_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFr
     return streaming.run_hourly_edit_counts(
         spark, data_dir, f"{run}/out", f"{run}/checkpoint", glob="airport_edits.parquet"
     )
+
+
+def stream_airports_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airports table kept current by streaming the edit feed onto it."""
+    run = new_run_dir(spark, "stream_airports_after_edits")
+    return streaming.run_airports_after_edits(
+        spark,
+        read_table(spark, data_dir, "airports"),
+        data_dir,
+        f"{run}/out",
+        f"{run}/checkpoint",
+        glob="airport_edits.parquet",
+    )

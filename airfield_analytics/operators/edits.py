@@ -136,26 +136,19 @@ def late_edits(edits: DataFrame, ranges: int | None = None) -> DataFrame:
     )
 
 
-def apply_edits(airports: DataFrame, edits: DataFrame) -> DataFrame:
-    """The airports table as it stands after every edit of the feed.
-
-    For each airport id the latest edit wins: the greatest ``edited_at``,
-    and among edits made at the same instant the one received last
-    (greatest ``edit_id``). An ``upsert`` (in any letter case) replaces the
-    record or adds a new airport; a ``delete`` removes it. Edits whose
-    ``change`` is missing or unknown are not applied. Airports without edits
-    stay as they are; repeated airport rows (copies) appear once.
-
-    Output: the raw airport columns plus ``edit_id`` and ``edited_at`` of the
-    edit that produced the row (null for untouched airports).
-
-    The latest edit per id is a partial aggregate (``max_by``), so an
-    airport edited many times costs one row per task before the shuffle.
-    Both sides end up hash-partitioned by ``id`` and meet in one join.
+def latest_edits(edits: DataFrame) -> DataFrame:
+    """The edit that wins for each airport id: ``id, e`` (``e`` the edit as a struct).
+
+    The winner has the greatest ``edited_at``; among edits made at the same
+    instant, the one received last (greatest ``edit_id``). Only ``upsert``
+    and ``delete`` edits take part, in any letter case (``e.change`` is
+    lower-cased). A partial aggregate (``max_by``): an airport edited many
+    times costs one row per task before the shuffle. The same expression
+    runs on a stream, where the state store keeps one row per airport.
     """
-    cols = AIRPORTS.headers
     change = F.lower(F.col("change"))
-    latest = (
+    cols = [c for c in AIRPORTS.headers if c != "id"]
+    return (
         edits.where(change.isin("upsert", "delete"))
         .groupBy("id")
         .agg(
@@ -164,12 +157,24 @@ def apply_edits(airports: DataFrame, edits: DataFrame) -> DataFrame:
                     change.alias("change"),
                     "edit_id",
                     "edited_at",
-                    *[F.col(c).alias(c) for c in cols if c != "id"],
+                    *[F.col(c).alias(c) for c in cols],
                 ),
                 F.struct("edited_at", "edit_id"),
             ).alias("e")
         )
     )
+
+
+def merge_latest_edits(airports: DataFrame, latest: DataFrame) -> DataFrame:
+    """Apply the winning edit per airport (``latest_edits``) to a raw airports table.
+
+    Upserts replace the record or add a new airport, deletes remove it;
+    airports without edits stay, repeated airport rows appear once. Output:
+    the raw airport columns plus ``edit_id`` and ``edited_at`` of the edit
+    that produced the row (null for untouched airports). Both sides are
+    hash-partitioned by ``id`` and meet in one join.
+    """
+    cols = AIRPORTS.headers
     current = airports.select(*cols).dropDuplicates(["id"])
     joined = current.alias("a").join(latest.alias("l"), "id", "full_outer")
     edited = F.col("l.e").isNotNull()
@@ -183,3 +188,15 @@ def apply_edits(airports: DataFrame, edits: DataFrame) -> DataFrame:
         F.col("l.e.edit_id").alias("edit_id"),
         F.col("l.e.edited_at").alias("edited_at"),
     )
+
+
+def apply_edits(airports: DataFrame, edits: DataFrame) -> DataFrame:
+    """The airports table as it stands after every edit of the feed.
+
+    For each airport id the latest edit wins (greatest ``edited_at``, then
+    greatest ``edit_id``); an ``upsert`` replaces the record or adds a new
+    airport, a ``delete`` removes it, and edits whose ``change`` is missing
+    or unknown are not applied. See ``latest_edits`` and
+    ``merge_latest_edits``.
+    """
+    return merge_latest_edits(airports, latest_edits(edits))

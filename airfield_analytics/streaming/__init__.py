@@ -3,6 +3,8 @@
 from airfield_analytics.streaming.edit_feed import (
     edit_dedup_stream,
     hourly_edit_count_stream,
+    latest_edit_stream,
+    run_airports_after_edits,
     run_edit_dedup,
     run_hourly_edit_counts,
 )
@@ -18,6 +20,8 @@ __all__ = [
     "edit_dedup_stream",
     "file_stream",
     "hourly_edit_count_stream",
+    "latest_edit_stream",
+    "run_airports_after_edits",
     "publish_counts",
     "read_current_counts",
     "run_edit_dedup",

@@ -12,6 +12,12 @@ were made. Each hour is final once the stream has seen edits made
 ``lateness`` after its end: the following micro-batch writes its count,
 and edits for that hour arriving in any later batch are dropped.
 Re-delivered copies that arrive within the allowance are counted once.
+
+``latest_edit_stream`` keeps the winning edit of every airport current as
+edits arrive (one state row per airport) and publishes the airports whose
+winning edit changed after each batch; ``run_airports_after_edits`` merges
+the published edits onto a base airports table, which after the whole feed
+equals the batch ``operators.edits.apply_edits``.
 """
 
 from __future__ import annotations
@@ -19,10 +25,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airfield_analytics.operators.edits import (
+    AIRPORTS_AFTER_EDITS_SQL,
+    latest_edits,
+    merge_latest_edits,
+)
+from airfield_analytics.streaming import changelog
 from airfield_analytics.streaming.sources import file_stream
 
 # Reference SQL (DuckDB dialect): the deduplicated feed is one row per edit_id.
 STREAM_EDIT_DEDUP_SQL = "SELECT DISTINCT ON (edit_id) * FROM airport_edits"
+# Reference SQL: after the whole feed, the streamed table equals the batch one.
+STREAM_AIRPORTS_AFTER_EDITS_SQL = AIRPORTS_AFTER_EDITS_SQL
 
 
 def edit_dedup_stream(edits: DataFrame) -> DataFrame:
@@ -84,3 +98,36 @@ def run_hourly_edit_counts(
     edits = file_stream(spark, source_dir, glob, max_files_per_trigger)
     _append_to_table(hourly_edit_count_stream(edits, lateness), out_dir, checkpoint_dir)
     return spark.read.parquet(out_dir)
+
+
+def latest_edit_stream(edits: DataFrame) -> DataFrame:
+    """Streaming ``id, e``: the winning edit per airport (see ``latest_edits``)."""
+    return latest_edits(edits)
+
+
+def run_airports_after_edits(
+    spark: SparkSession,
+    airports: DataFrame,
+    source_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    glob: str = "*.parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Process every edit file now in ``source_dir``; return ``airports`` as edited.
+
+    The winning edits are published to ``out_dir`` after each batch; a rerun
+    with the same folders processes only newly arrived files.
+    """
+    edits = file_stream(spark, source_dir, glob, max_files_per_trigger)
+    winners = latest_edit_stream(edits)
+    query = (
+        winners.writeStream.outputMode("update")
+        .foreachBatch(changelog.publisher(out_dir))
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    latest = changelog.latest_changes(spark, out_dir, winners.schema, ["id"])
+    return merge_latest_edits(airports, latest)

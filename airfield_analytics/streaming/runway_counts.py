@@ -5,65 +5,40 @@ are left out. The running counts live in Spark's state store (one small
 entry per identifier) and every micro-batch publishes the identifiers
 whose count changed (``update`` output mode).
 
-Publishing is idempotent without deleting anything: each batch attempt is
-written to its own folder ``batch=<id>/attempt=<uuid>`` and then recorded
-in a commit log (``_commits``). Readers only see recorded attempts, and for
-every identifier take the count of the latest batch that changed it. A
-batch replayed after a failure recomputes the same counts from the same
-input, so a second recorded attempt agrees with the first. The query's
-checkpoint records which input files were consumed, so a restart neither
-loses nor repeats input.
+Changes are published to a change table (``streaming.changelog``): each
+batch attempt in its own folder, recorded in a commit log, so publishing is
+idempotent without deleting anything. The query's checkpoint records which
+input files were consumed, so a restart neither loses nor repeats input.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from airfield_analytics.operators.aggregates import RUNWAY_IDENT_COUNTS_SQL, runway_ident_counts
 from airfield_analytics.operators.validate import valid_rows
 from airfield_analytics.schemas import RUNWAYS
+from airfield_analytics.streaming import changelog
 from airfield_analytics.streaming.sources import file_stream
 
 # Reference SQL: once all rows have arrived the counts equal the batch counts.
 STREAM_RUNWAY_IDENT_COUNTS_SQL = RUNWAY_IDENT_COUNTS_SQL
 
-COMMITS = "_commits"
-_COMMIT_SCHEMA = T.StructType(
-    [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
-)
-
 
 def runway_ident_count_stream(raw_runways: DataFrame) -> DataFrame:
     """Streaming counts ``runwayId, count`` over a stream of raw runway rows."""
     return runway_ident_counts(valid_rows(raw_runways, RUNWAYS))
 
 
-def _publisher(out_dir: str):
-    root = out_dir.rstrip("/")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex
-        batch.write.mode("errorifexists").parquet(f"{root}/batch={batch_id}/attempt={attempt}")
-        spark = batch.sparkSession
-        spark.createDataFrame([(batch_id, attempt)], _COMMIT_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{root}/{COMMITS}")
-
-    return publish
-
-
 def publish_counts(
     counts: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start publishing a streaming count table to ``out_dir``."""
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_publisher(out_dir))
+        .foreachBatch(changelog.publisher(out_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -72,20 +47,10 @@ def publish_counts(
 
 def read_current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest published count of every identifier: ``runwayId, count``."""
-    root = out_dir.rstrip("/")
-    commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root}/{COMMITS}")
     schema = T.StructType(
-        [
-            T.StructField("runwayId", T.StringType()),
-            T.StructField("count", T.LongType()),
-            T.StructField("batch", T.LongType()),
-            T.StructField("attempt", T.StringType()),
-        ]
-    )
-    changes = spark.read.schema(schema).parquet(root).join(commits, ["batch", "attempt"], "left_semi")
-    return changes.groupBy("runwayId").agg(
-        F.max_by("count", F.struct("batch", "attempt")).alias("count")
+        [T.StructField("runwayId", T.StringType()), T.StructField("count", T.LongType())]
     )
+    return changelog.latest_changes(spark, out_dir, schema, ["runwayId"])
 
 
 def run_runway_ident_counts(

@@ -37,6 +37,8 @@ CASES = [
     ("stale_airport_refs", jobs.stale_airport_refs, quality.STALE_AIRPORT_REFS_SQL),
     ("continent_mismatches", jobs.continent_mismatches, quality.CONTINENT_MISMATCHES_SQL),
     ("stream_edit_dedup", jobs.stream_edit_dedup, edit_feed.STREAM_EDIT_DEDUP_SQL),
+    ("stream_airports_after_edits", jobs.stream_airports_after_edits,
+     edit_feed.STREAM_AIRPORTS_AFTER_EDITS_SQL),
     ("stream_runway_ident_counts", jobs.stream_runway_ident_counts,
      runway_counts.STREAM_RUNWAY_IDENT_COUNTS_SQL),
 ]

@@ -170,3 +170,27 @@ def test_uncommitted_batch_attempts_are_not_read(spark, tmp_dir):
         .write.parquet(os.path.join(out, "batch=7", "attempt=unrecorded"))
     got = {r.runwayId: r["count"] for r in streaming.read_current_counts(spark, out).collect()}
     assert got == {"09": 1, "H1": 1}
+
+
+def test_airports_after_edits_stream_equals_batch_after_each_restart(spark, tmp_dir):
+    from airfield_analytics.operators.edits import apply_edits
+    from conftest import airport, raw_airports
+
+    base = raw_airports(spark, [airport(1, "A1", "AA"), airport(2, "A2", "BB"),
+                                airport(3, "A3", "CC")])
+    src, out, ck = (os.path.join(tmp_dir, p) for p in ("src", "out", "ck"))
+    first = [_edit(10, 0, id=1, ident="A1", name="one"),
+             _edit(11, 5, id=2, ident="A2", change="delete")]
+    second = [_edit(12, -30, id=1, ident="A1", name="older"),  # made earlier: loses
+              _edit(13, 20, id=4, ident="N4", name="new"),
+              _edit(11, 5, id=2, ident="A2", change="delete")]  # re-delivered
+    third = [_edit(14, 40, id=2, ident="A2", name="back", change="UPSERT")]
+    seen = []
+    for name, rows in (("a", first), ("b", second), ("c", third)):
+        _write_file(src, f"{name}.parquet", _edit_table(rows))
+        seen += rows
+        got = streaming.run_airports_after_edits(spark, base, src, out, ck)
+        want = apply_edits(base, spark.read.parquet(src))
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    final = {r.id: r.name for r in got.collect()}
+    assert final == {1: "one", 2: "back", 3: "Field A3", 4: "new"}
