@@ -45,8 +45,8 @@ def materialize(df: DataFrame, root: str, partition_by: list[str] | None = None)
         .partitionBy(RUN, *(partition_by or []))
         .parquet(root)
     )
-    spark = df.sparkSession
-    log = spark.createDataFrame([(run,)], T.StructType([T.StructField(RUN, T.StringType())]))
+    # One row built in the JVM (no Python data to ship) records the run.
+    log = df.sparkSession.range(1).select(F.lit(run).alias(RUN))
     log.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{RUNS_LOG}")
     return run
 

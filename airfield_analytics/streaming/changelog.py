@@ -31,10 +31,11 @@ def publisher(out_dir: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
         batch.write.mode("errorifexists").parquet(f"{root}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
-        spark = batch.sparkSession
-        spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{root}/{COMMITS}")
+        # One row built in the JVM (no Python data to ship) records the attempt.
+        record = batch.sparkSession.range(1).select(
+            F.lit(batch_id).cast("bigint").alias(BATCH), F.lit(attempt).alias(ATTEMPT)
+        )
+        record.coalesce(1).write.mode("append").parquet(f"{root}/{COMMITS}")
 
     return publish
 
