@@ -9,6 +9,7 @@ from airfield_analytics.streaming.edit_feed import (
     run_hourly_edit_counts,
 )
 from airfield_analytics.streaming.runway_counts import (
+    compact_counts,
     publish_counts,
     read_current_counts,
     run_runway_ident_counts,
@@ -17,6 +18,7 @@ from airfield_analytics.streaming.runway_counts import (
 from airfield_analytics.streaming.sources import file_stream
 
 __all__ = [
+    "compact_counts",
     "edit_dedup_stream",
     "file_stream",
     "hourly_edit_count_stream",

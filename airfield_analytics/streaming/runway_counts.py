@@ -45,12 +45,19 @@ def publish_counts(
     return writer.start()
 
 
+COUNT_SCHEMA = T.StructType(
+    [T.StructField("runwayId", T.StringType()), T.StructField("count", T.LongType())]
+)
+
+
 def read_current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest published count of every identifier: ``runwayId, count``."""
-    schema = T.StructType(
-        [T.StructField("runwayId", T.StringType()), T.StructField("count", T.LongType())]
-    )
-    return changelog.latest_changes(spark, out_dir, schema, ["runwayId"])
+    return changelog.latest_changes(spark, out_dir, COUNT_SCHEMA, ["runwayId"])
+
+
+def compact_counts(spark: SparkSession, out_dir: str) -> int | None:
+    """Snapshot the published counts so readers skip the batches before it."""
+    return changelog.compact(spark, out_dir, COUNT_SCHEMA, ["runwayId"])
 
 
 def run_runway_ident_counts(

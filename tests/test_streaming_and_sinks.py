@@ -194,3 +194,20 @@ def test_airports_after_edits_stream_equals_batch_after_each_restart(spark, tmp_
         assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
     final = {r.id: r.name for r in got.collect()}
     assert final == {1: "one", 2: "back", 3: "Field A3", 4: "new"}
+
+
+def test_compaction_keeps_the_counts_and_later_batches(spark, tmp_dir):
+    src, out, ck = (os.path.join(tmp_dir, p) for p in ("src", "out", "ck"))
+    _write_file(src, "1.parquet", _runway_table([_rw(1, "09"), _rw(2, "H1")]))
+    _write_file(src, "2.parquet", _runway_table([_rw(3, "09"), _rw(4, "18")]))
+    streaming.run_runway_ident_counts(spark, src, out, ck, max_files_per_trigger=1)
+    before = sorted(map(tuple, streaming.read_current_counts(spark, out).collect()))
+    assert streaming.compact_counts(spark, out) == 1
+    after = sorted(map(tuple, streaming.read_current_counts(spark, out).collect()))
+    assert before == after == [("09", 2), ("18", 1), ("H1", 1)]
+    _write_file(src, "3.parquet", _runway_table([_rw(5, "H1"), _rw(6, "27")]))
+    got = streaming.run_runway_ident_counts(spark, src, out, ck)
+    assert sorted(map(tuple, got.collect())) == [("09", 2), ("18", 1), ("27", 1), ("H1", 2)]
+    assert streaming.compact_counts(spark, out) == 2
+    assert sorted(map(tuple, streaming.read_current_counts(spark, out).collect())) == [
+        ("09", 2), ("18", 1), ("27", 1), ("H1", 2)]
