@@ -82,3 +82,21 @@ def test_runway_counts_property(spark, rows, k):
     got_v = {r.norm: (r.variants, r.runways) for r in
              aggregates.surface_spelling_variants(typed).collect()}
     assert got_v == want
+
+
+TRICKY = "aAiIİıkKKsSſßẞσςΣµμÅåǅǄǆéÉёЁ ."
+
+
+@SETTINGS
+@given(pairs=st.lists(st.tuples(st.text(TRICKY, max_size=4), st.text(TRICKY, max_size=4)),
+                      min_size=1, max_size=40))
+def test_fold_matches_jvm_equals_ignore_case(spark, pairs):
+    from airfield_analytics.functions import case_fold, fold_text
+
+    # StringUtils.equalsIgnoreCase delegates to String.regionMatches(true, ...).
+    string_utils = spark.sparkContext._jvm.org.apache.commons.lang3.StringUtils
+    for a, b in pairs:
+        assert (fold_text(spark, a) == fold_text(spark, b)) == string_utils.equalsIgnoreCase(a, b)
+    df = spark.createDataFrame(pairs, "a string, b string")
+    got = [r[0] for r in df.select(case_fold(spark, "a") == case_fold(spark, "b")).collect()]
+    assert got == [fold_text(spark, a) == fold_text(spark, b) for a, b in pairs]
