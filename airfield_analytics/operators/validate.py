@@ -7,10 +7,11 @@ Rules per table come from ``schemas``:
   ``<field> is not a number: <text>``;
 * an optional number must parse when it is not empty.
 
-Each raw row gets an array of violation messages, built from built-in
-expressions (``when`` + ``array_compact``); a row is valid when the array
-is empty. Nothing here collects or acts on the data: callers decide whether
-to filter, count, write or fail.
+``is_valid`` states the rules as one boolean predicate, used to keep the
+valid rows; ``violation_messages`` lists the broken rules of a row as an
+array (``when`` + ``array_compact``) and is only built for rejected rows.
+Both are built-in expressions. Nothing here collects or acts on the data:
+callers decide whether to filter, count, write or fail.
 """
 
 from __future__ import annotations

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airfield_analytics.functions.normalize import as_text
 from airfield_analytics.operators.validate import (
@@ -92,22 +93,40 @@ def load_table(
     )
     spark = raw.sparkSession
     if strict:
-        _raise_if_rejected(read_quarantine(spark, out_dir), spec.name, out_dir)
+        _raise_if_rejected(read_quarantine(spark, out_dir, spec), spec.name, out_dir)
     return read_loaded(spark, out_dir, spec)
 
 
+def _written_schema(spec: TableSpec) -> T.StructType:
+    raw = T.StructType([T.StructField(h, T.StringType()) for h in spec.headers])
+    return T.StructType(
+        list(spec.typed_schema.fields)
+        + [
+            T.StructField(VIOLATIONS, T.ArrayType(T.StringType())),
+            T.StructField(RAW, raw),
+            T.StructField(REJECTED, T.BooleanType()),
+        ]
+    )
+
+
 def read_loaded(spark: SparkSession, out_dir: str, spec: TableSpec) -> DataFrame:
     """The typed table a ``load_table`` run wrote to ``out_dir``."""
     return (
-        spark.read.parquet(out_dir)
+        spark.read.schema(_written_schema(spec))
+        .parquet(out_dir)
         .where(_is_rejected(False))
         .select(*spec.names)
     )
 
 
-def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_quarantine(spark: SparkSession, out_dir: str, spec: TableSpec) -> DataFrame:
     """Rejected rows a ``load_table`` run wrote: raw text fields and violations."""
-    return spark.read.parquet(out_dir).where(_is_rejected(True)).select(f"{RAW}.*", VIOLATIONS)
+    return (
+        spark.read.schema(_written_schema(spec))
+        .parquet(out_dir)
+        .where(_is_rejected(True))
+        .select(f"{RAW}.*", VIOLATIONS)
+    )
 
 
 def _is_rejected(flag: bool):

@@ -81,8 +81,9 @@ def run_edit_dedup(
 ) -> DataFrame:
     """Process every edit file now in ``source_dir``; return the output table."""
     edits = file_stream(spark, source_dir, glob, max_files_per_trigger)
-    _append_to_table(edit_dedup_stream(edits), out_dir, checkpoint_dir)
-    return spark.read.parquet(out_dir)
+    deduped = edit_dedup_stream(edits)
+    _append_to_table(deduped, out_dir, checkpoint_dir)
+    return spark.read.schema(deduped.schema).parquet(out_dir)
 
 
 def run_hourly_edit_counts(
@@ -96,8 +97,9 @@ def run_hourly_edit_counts(
 ) -> DataFrame:
     """Process every edit file now in ``source_dir``; return the final hours."""
     edits = file_stream(spark, source_dir, glob, max_files_per_trigger)
-    _append_to_table(hourly_edit_count_stream(edits, lateness), out_dir, checkpoint_dir)
-    return spark.read.parquet(out_dir)
+    hourly = hourly_edit_count_stream(edits, lateness)
+    _append_to_table(hourly, out_dir, checkpoint_dir)
+    return spark.read.schema(hourly.schema).parquet(out_dir)
 
 
 def latest_edit_stream(edits: DataFrame) -> DataFrame:

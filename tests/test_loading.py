@@ -126,7 +126,7 @@ def test_load_writes_typed_table_and_quarantine_in_one_pass(spark, tmp_dir):
     out = os.path.join(tmp_dir, "countries")
     typed = load_table(raw, COUNTRIES, out_dir=out)
     assert sorted(r.id for r in typed.collect()) == [1, 1]  # repeats stay
-    bad = read_quarantine(spark, out).collect()
+    bad = read_quarantine(spark, out, COUNTRIES).collect()
     assert len(bad) == 1 and bad[0]["code"] == "BB" and bad[0]["violations"] == ["name is empty"]
 
 
@@ -135,7 +135,7 @@ def test_strict_load_fails_after_writing_the_quarantine(spark, tmp_dir):
     out = os.path.join(tmp_dir, "runways")
     with pytest.raises(RejectedRowsError, match="width is not a number: wide"):
         load_table(raw, RUNWAYS, out_dir=out, strict=True)
-    assert [r["id"] for r in read_quarantine(spark, out).collect()] == ["2"]
+    assert [r["id"] for r in read_quarantine(spark, out, RUNWAYS).collect()] == ["2"]
     with pytest.raises(RejectedRowsError):
         load_table(raw, RUNWAYS, strict=True)
 
@@ -187,3 +187,10 @@ def test_typed_violations_catch_empty_optionals(spark):
     )
     got = [(r.id, r.violation) for r in validate.typed_violations(typed, COUNTRIES).collect()]
     assert got == [(1, "keywords cannot contain empty strings")]
+
+
+def test_loading_an_empty_table_writes_and_reads_back(spark, tmp_dir):
+    raw = raw_countries(spark, [])
+    out = os.path.join(tmp_dir, "empty")
+    assert load_table(raw, COUNTRIES, out_dir=out).collect() == []
+    assert read_quarantine(spark, out, COUNTRIES).collect() == []
