@@ -26,6 +26,7 @@ from airfield_analytics.schemas import AIRPORTS, COUNTRIES, RUNWAYS
 from airfield_analytics.session import new_run_dir
 from airfield_analytics.sources import loaders
 from airfield_analytics.sources.raw import read_table
+from airfield_analytics.streaming.sources import table_stream_source
 
 DEFAULT_CODE = "us"
 DEFAULT_NAME = "union of meridian states"
@@ -429,35 +430,37 @@ def materialize_country_results(
 def stream_runway_ident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runway counts per low-end identifier, kept by a streaming aggregation."""
     run = new_run_dir(spark, "stream_runway_ident_counts")
+    source, glob = table_stream_source(spark, data_dir, "runways")
     return streaming.run_runway_ident_counts(
-        spark, data_dir, f"{run}/out", f"{run}/checkpoint", glob="runways.parquet"
+        spark, source, f"{run}/out", f"{run}/checkpoint", glob=glob
     )
 
 
 def stream_edit_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport edit feed streamed with re-delivered copies dropped."""
     run = new_run_dir(spark, "stream_edit_dedup")
-    return streaming.run_edit_dedup(
-        spark, data_dir, f"{run}/out", f"{run}/checkpoint", glob="airport_edits.parquet"
-    )
+    source, glob = table_stream_source(spark, data_dir, "airport_edits")
+    return streaming.run_edit_dedup(spark, source, f"{run}/out", f"{run}/checkpoint", glob=glob)
 
 
 def stream_edit_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edits per hour made, each hour final after a two-hour lateness allowance."""
     run = new_run_dir(spark, "stream_edit_counts_watermarked")
+    source, glob = table_stream_source(spark, data_dir, "airport_edits")
     return streaming.run_hourly_edit_counts(
-        spark, data_dir, f"{run}/out", f"{run}/checkpoint", glob="airport_edits.parquet"
+        spark, source, f"{run}/out", f"{run}/checkpoint", glob=glob
     )
 
 
 def stream_airports_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airports table kept current by streaming the edit feed onto it."""
     run = new_run_dir(spark, "stream_airports_after_edits")
+    source, glob = table_stream_source(spark, data_dir, "airport_edits")
     return streaming.run_airports_after_edits(
         spark,
         read_table(spark, data_dir, "airports"),
-        data_dir,
+        source,
         f"{run}/out",
         f"{run}/checkpoint",
-        glob="airport_edits.parquet",
+        glob=glob,
     )

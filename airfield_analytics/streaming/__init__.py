@@ -15,7 +15,7 @@ from airfield_analytics.streaming.runway_counts import (
     run_runway_ident_counts,
     runway_ident_count_stream,
 )
-from airfield_analytics.streaming.sources import file_stream
+from airfield_analytics.streaming.sources import file_stream, table_stream_source
 
 __all__ = [
     "compact_counts",
@@ -30,4 +30,5 @@ __all__ = [
     "run_hourly_edit_counts",
     "run_runway_ident_counts",
     "runway_ident_count_stream",
+    "table_stream_source",
 ]

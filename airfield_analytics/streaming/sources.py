@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airfield_analytics.sources.raw import is_folder, table_path
+
 
 def file_stream(
     spark: SparkSession,
@@ -23,3 +25,17 @@ def file_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
+
+
+def table_stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file-name pattern to stream table ``name`` of a data folder.
+
+    A table written by Spark is a folder of part files and is streamed as
+    such; a table stored as the single file ``<name>.parquet`` is streamed
+    from the data folder with a file-name filter, since a stream must watch
+    a folder.
+    """
+    path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        return path, "*.parquet"
+    return data_dir, f"{name}.parquet"
