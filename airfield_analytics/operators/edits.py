@@ -115,6 +115,7 @@ def late_edits(edits: DataFrame, ranges: int | None = None) -> DataFrame:
     earlier_ranges = (
         ranged.groupBy(BUCKET)
         .agg(F.max("edited_at").alias("_range_max"))
+        # One row per range: this window and the broadcast below stay small.
         .withColumn(
             "_prior",
             F.max("_range_max").over(

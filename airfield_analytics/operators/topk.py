@@ -29,6 +29,7 @@ def ranked_top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     if k < 1:
         raise ValueError("k must be at least 1")
     top = df.orderBy(*order).limit(k)
+    # The window sees only the k rows the limit kept.
     rank = F.row_number().over(Window.orderBy(*order)).cast("int")
     return top.select(rank.alias("rank"), *df.columns)
 
