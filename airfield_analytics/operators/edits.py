@@ -93,10 +93,12 @@ def late_edits(edits: DataFrame, ranges: int | None = None) -> DataFrame:
     prefix scan rather than one window over a single partition: the feed is
     cut into ``ranges`` ranges of ``edit_id``; a window gives the running
     maximum inside each range, and the maxima of all earlier ranges (one
-    row per range, a bounded broadcast) complete it. One shuffle, by range,
-    serves both the removal of re-delivered copies and the window; the
-    range maxima come from a partial aggregate and move one row per task
-    and range. A first pass over ``edit_id`` alone finds the range bounds.
+    row per range, a bounded broadcast) complete it. Re-delivered copies are
+    removed first by an aggregate that combines them inside each task, so a
+    much-repeated edit never piles up in one task; the deduplicated rows are
+    then shuffled once more, by range, for the window. The range maxima come
+    from a partial aggregate and move one row per task and range. A first
+    pass over ``edit_id`` alone finds the range bounds.
     """
     spark = edits.sparkSession
     if ranges is None:
@@ -104,16 +106,18 @@ def late_edits(edits: DataFrame, ranges: int | None = None) -> DataFrame:
     ranges = max(1, ranges)
     narrow = edits.select("edit_id", "id", "edited_at")
     bounds = receipt_ranges(narrow, ranges)
-    ranged = _with_range(narrow, bounds)
-    keyed = ranged.repartition(BUCKET).dropDuplicates([BUCKET, "edit_id"])
+    # Copies collapse in each task before any shuffle (a partial aggregate),
+    # so even an edit delivered a million times costs one row per task.
+    once = narrow.dropDuplicates(["edit_id"])
     before = Window.partitionBy(BUCKET).orderBy("edit_id").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    scanned = keyed.withColumn("_prev", F.max("edited_at").over(before))
+    scanned = _with_range(once, bounds).withColumn("_prev", F.max("edited_at").over(before))
     # Copies do not change a maximum, so the range maxima are aggregated
     # straight from the scan, partially in every task: a tiny shuffle.
     earlier_ranges = (
-        ranged.groupBy(BUCKET)
+        _with_range(narrow, bounds)
+        .groupBy(BUCKET)
         .agg(F.max("edited_at").alias("_range_max"))
         # One row per range: this window and the broadcast below stay small.
         .withColumn(

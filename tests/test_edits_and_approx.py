@@ -151,3 +151,18 @@ def test_apply_edits_equals_a_sequential_replay(spark):
     for aid in want:
         for k in ("ident", "name", "edit_id"):
             assert got[aid][k] == want[aid].get(k), (aid, k)
+
+
+def test_late_edits_with_a_hot_group_of_copies(spark):
+    rows = _feed(n=300, seed=11)
+    hot = dict(rows[5])
+    rows += [dict(hot) for _ in range(3000)]  # one edit delivered 3,000 more times
+    df = raw_edits(spark, rows)
+    result = edits.late_edits(df, ranges=8)
+    got = {r.edit_id: (r.id, r.edited_at, r.lateness_us) for r in result.collect()}
+    assert got == _late_brute_force(rows)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    # Copies are combined in each task before the first shuffle.
+    first_exchange = plan.rfind("Exchange hashpartitioning(edit_id")
+    assert first_exchange != -1
+    assert "partial_first" in plan[first_exchange:]
