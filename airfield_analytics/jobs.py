@@ -45,6 +45,31 @@ COUNTRY_BY_CODE_SQL = f"""
 SELECT * FROM {_VALID_COUNTRIES} c WHERE code IN {_US_VARIANTS} ORDER BY code, id LIMIT 1
 """
 
+# DuckDB's upper/lower map one code point at a time with Unicode's simple
+# mappings, so lower(upper(text)) is the character-wise fold of the lookup
+# rule (it keeps the length, so equal folds also mean equal lengths).
+COUNTRY_BY_NAME_SQL = f"""
+SELECT * FROM {_VALID_COUNTRIES} c
+WHERE lower(upper(name)) = lower(upper('{DEFAULT_NAME}'))
+ORDER BY code, id LIMIT 1
+"""
+
+COUNTRY_NAME_COLLISIONS_SQL = f"""
+WITH c AS (SELECT DISTINCT id, code, name FROM {_VALID_COUNTRIES} v),
+keyed AS (
+  SELECT 'name' AS kind, id, code, lower(upper(name)) AS k FROM c
+  UNION ALL
+  SELECT 'code' AS kind, id, code, lower(upper(code)) AS k FROM c
+),
+winners AS (
+  SELECT kind, k, first(id ORDER BY code, id) AS winner_id FROM keyed GROUP BY kind, k
+)
+SELECT a.kind, a.id AS first_id, b.id AS second_id, w.winner_id
+FROM keyed a
+JOIN keyed b ON a.kind = b.kind AND a.k = b.k AND a.id < b.id
+JOIN winners w ON w.kind = a.kind AND w.k = a.k
+"""
+
 AIRPORTS_IN_COUNTRY_SQL = f"""
 SELECT a.* FROM {_VALID_AIRPORTS} a
 WHERE a.isoCountry IN {_US_VARIANTS}

@@ -17,6 +17,8 @@ CASES = [
     ("load_airports", jobs.load_airports, loaders.LOAD_AIRPORTS_SQL),
     ("load_runways", jobs.load_runways, loaders.LOAD_RUNWAYS_SQL),
     ("country_by_code", jobs.country_by_code, jobs.COUNTRY_BY_CODE_SQL),
+    ("country_by_name", jobs.country_by_name, jobs.COUNTRY_BY_NAME_SQL),
+    ("country_name_collisions", jobs.country_name_collisions, jobs.COUNTRY_NAME_COLLISIONS_SQL),
     ("airports_in_country", jobs.airports_in_country, jobs.AIRPORTS_IN_COUNTRY_SQL),
     ("runway_ident_counts", jobs.runway_ident_counts, aggregates.RUNWAY_IDENT_COUNTS_SQL),
     ("common_runway_idents", jobs.common_runway_idents, topk.COMMON_RUNWAY_IDENTS_SQL),
