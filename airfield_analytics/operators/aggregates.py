@@ -71,15 +71,27 @@ def surfaces_per_country(
     Runways join their airport by ident and airports their country by exact
     code. A country whose runways never state a surface gets ``[]``; one
     without runways is absent. Identical country rows merge into one.
-    Surfaces are reduced to a set per ``isoCountry`` before meeting the
-    countries table, so the only large shuffle is the airport-runway join.
+
+    Both sides are reduced per ident before they meet: runways to the set
+    of their surfaces, airports to the set of their country codes. Each is
+    a partial aggregation, so map tasks ship one row per ident they saw
+    rather than every runway, an ident holding a large share of the runways
+    costs no more than any other, and both sides come out hash-partitioned
+    on the ident the join needs. Surfaces are then reduced to a set per
+    ``isoCountry`` (again partially) before meeting the countries table.
     """
+    surfaces = runways.groupBy(F.col("airportIdentifier").alias("_ident")).agg(
+        F.collect_set("surface").alias("_s")
+    )
+    codes = airports.groupBy(F.col("identifier").alias("_ident")).agg(
+        F.collect_set("isoCountry").alias("_c")
+    )
     per_code = (
-        airports.select("identifier", "isoCountry")
-        .join(
-            runways.select("airportIdentifier", "surface"),
-            F.col("identifier") == F.col("airportIdentifier"),
-        )
+        codes.join(surfaces, "_ident")
+        .select(F.explode("_c").alias("isoCountry"), "_s")
+        # An ident whose runways state no surface has an empty set; the
+        # outer explode keeps it, so its country is present with [].
+        .select("isoCountry", F.explode_outer("_s").alias("surface"))
         .groupBy("isoCountry")
         .agg(F.collect_set("surface").alias("_surfaces"))
     )
