@@ -98,6 +98,55 @@ def test_surfaces_per_country(tables):
     assert got == {"VE": ["ASP", "ASP ", "asp"], "AA": ["TURF"], "CC": [], "DD": ["DIRT"]}
 
 
+def test_surfaces_per_country_with_a_hot_ident(spark):
+    countries = load_table(
+        raw_countries(
+            spark,
+            [country(1, "AA", "Alpha"), country(2, "BB", "Bravo"),
+             country(3, "CC", "Charlie"), country(4, "DD", "Delta")],
+        ),
+        COUNTRIES,
+    )
+    airports = load_table(
+        raw_airports(
+            spark,
+            [
+                airport(1, "HOT", "AA"),
+                airport(1, "HOT", "AA"),  # repeated airport row
+                airport(2, "TWO", "BB"),
+                airport(3, "TWO", "CC"),  # the same ident filed under a second country
+                airport(4, "NUL", "DD"),
+            ],
+        ),
+        AIRPORTS,
+    )
+    spellings = ["ASP", "asp", None, "GRS", "ASP "]
+    rows = [runway(i, "HOT", surface=spellings[i % 5]) for i in range(500)]
+    rows += [runway(7, "HOT", surface="ASP")] * 3  # repeated runway rows
+    rows += [runway(900, "TWO", surface="DIRT"), runway(901, "NUL"), runway(902, "NUL", surface="")]
+    runways = load_table(raw_runways(spark, rows), RUNWAYS)
+
+    got = {r.country.code: r.runwayTypes
+           for r in aggregates.surfaces_per_country(countries, airports, runways).collect()}
+
+    # Brute force over the same rows: every surface of every runway whose
+    # ident names an airport of the country.
+    idents = {}
+    for a in airports.collect():
+        idents.setdefault(a.isoCountry, set()).add(a.identifier)
+    want = {}
+    for r in runways.collect():
+        for code, names in idents.items():
+            if r.airportIdentifier in names:
+                want.setdefault(code, set())
+                if r.surface is not None:
+                    want[code].add(r.surface)
+    assert got == {code: sorted(s) for code, s in want.items()}
+    assert got["AA"] == ["ASP", "ASP ", "GRS", "asp"]
+    assert got["BB"] == got["CC"] == ["DIRT"]
+    assert got["DD"] == []
+
+
 def test_runway_ident_counts_are_exact_text(tables):
     _, _, runways = tables
     got = {r.runwayId: r["count"] for r in aggregates.runway_ident_counts(runways).collect()}
