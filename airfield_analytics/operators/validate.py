@@ -16,6 +16,8 @@ callers decide whether to filter, count, write or fail.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,27 @@ from airfield_analytics.schemas import SPECS, TableSpec, require_headers
 
 VIOLATIONS = "violations"
 
+# The rule expressions depend only on the table's rules and on the types the
+# source stores its columns as, yet building one costs thousands of calls
+# into the JVM. They are built once per (rules, source types) and reused:
+# unresolved column expressions are immutable and bind to whichever
+# DataFrame they are applied to.
+_BUILT: dict[tuple, object] = {}
+_BUILT_LOCK = threading.Lock()
+
+
+def _memo(kind: str, raw: DataFrame, spec: TableSpec, build):
+    gateway = raw.sparkSession.sparkContext._gateway
+    types = tuple((f.name, f.dataType.simpleString()) for f in raw.schema.fields)
+    key = (kind, spec, types, id(gateway))
+    with _BUILT_LOCK:
+        found = _BUILT.get(key)
+    if found is None:
+        found = build(raw, spec)
+        with _BUILT_LOCK:
+            _BUILT.setdefault(key, found)
+    return found
+
 
 def _not_number(name: str, raw: Column) -> Column:
     return F.concat(F.lit(f"{name} is not a number: "), as_text(raw))
@@ -40,6 +63,10 @@ def _not_number(name: str, raw: Column) -> Column:
 
 def violation_messages(raw: DataFrame, spec: TableSpec) -> Column:
     """``array<string>`` of every rule a raw row breaks (empty when valid)."""
+    return _memo("messages", raw, spec, _violation_messages)
+
+
+def _violation_messages(raw: DataFrame, spec: TableSpec) -> Column:
     types = {f.name: f.dataType for f in raw.schema.fields}
     checks: list[Column] = []
     for f in spec.fields:
@@ -67,6 +94,10 @@ def is_valid(raw: DataFrame, spec: TableSpec) -> Column:
 
     Cheaper than building the messages: no arrays are made for valid rows.
     """
+    return _memo("valid", raw, spec, _is_valid)
+
+
+def _is_valid(raw: DataFrame, spec: TableSpec) -> Column:
     types = {f.name: f.dataType for f in raw.schema.fields}
     conds: list[Column] = []
     for f in spec.fields:
@@ -88,6 +119,10 @@ def is_valid(raw: DataFrame, spec: TableSpec) -> Column:
 
 def typed_columns(raw: DataFrame, spec: TableSpec) -> list[Column]:
     """The typed projection of a raw table: one column per field, renamed."""
+    return list(_memo("typed", raw, spec, _typed_columns))
+
+
+def _typed_columns(raw: DataFrame, spec: TableSpec) -> tuple[Column, ...]:
     types = {f.name: f.dataType for f in raw.schema.fields}
     out = []
     for f in spec.fields:
@@ -103,7 +138,7 @@ def typed_columns(raw: DataFrame, spec: TableSpec) -> list[Column]:
             "keywords": lambda: keyword_list(c),
         }[f.kind]()
         out.append(expr.cast(f.spark_type).alias(f.name))
-    return out
+    return tuple(out)
 
 
 def checked(raw: DataFrame, spec: TableSpec) -> DataFrame:

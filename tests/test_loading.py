@@ -194,3 +194,24 @@ def test_loading_an_empty_table_writes_and_reads_back(spark, tmp_dir):
     out = os.path.join(tmp_dir, "empty")
     assert load_table(raw, COUNTRIES, out_dir=out).collect() == []
     assert read_quarantine(spark, out, COUNTRIES).collect() == []
+
+
+def test_rules_follow_the_source_types_when_reused(spark):
+    # The same rows stored with numeric ids and with text ids, loaded one
+    # after the other in one process, give the same typed table.
+    rows = [country(1, "AA", "Alpha", keywords="a,,b"), country(2, "BB", "Bravo")]
+    numeric = raw_countries(spark, rows)
+    text = numeric.withColumn("id", F.col("id").cast("string"))
+    bad = text.unionByName(
+        spark.createDataFrame([("x9", "CC", "Charlie", "EU", "https://example.org/w", None)],
+                              text.schema)
+    )
+    for _ in range(2):
+        assert sorted(map(tuple, load_table(numeric, COUNTRIES).collect())) == sorted(
+            map(tuple, load_table(text, COUNTRIES).collect())
+        )
+        assert sorted(r.id for r in load_table(bad, COUNTRIES).collect()) == [1, 2]
+        msgs = bad.where(~validate.is_valid(bad, COUNTRIES)).select(
+            validate.violation_messages(bad, COUNTRIES).alias("m")
+        ).collect()
+        assert [r.m for r in msgs] == [["id is not a number: x9"]]
