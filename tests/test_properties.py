@@ -9,9 +9,17 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from airfield_analytics.operators import aggregates, edits, topk
-from airfield_analytics.schemas import RUNWAYS
+from airfield_analytics.schemas import AIRPORTS, COUNTRIES, RUNWAYS
 from airfield_analytics.sources import load_table
-from conftest import raw_edits, raw_runways, runway
+from conftest import (
+    airport,
+    country,
+    raw_airports,
+    raw_countries,
+    raw_edits,
+    raw_runways,
+    runway,
+)
 
 T0 = dt.datetime(2026, 1, 1)
 SETTINGS = settings(max_examples=12, deadline=None,
@@ -100,3 +108,40 @@ def test_fold_matches_jvm_equals_ignore_case(spark, pairs):
     df = spark.createDataFrame(pairs, "a string, b string")
     got = [r[0] for r in df.select(case_fold(spark, "a") == case_fold(spark, "b")).collect()]
     assert got == [fold_text(spark, a) == fold_text(spark, b) for a, b in pairs]
+
+
+codes = st.sampled_from(["AA", "aa", "BB", "CC"])
+airport_idents = st.sampled_from(["X1", "X2", "x1", "Y3"])
+
+
+@SETTINGS
+@given(
+    country_rows=st.lists(st.tuples(st.integers(1, 4), codes), min_size=1, max_size=6),
+    airport_rows=st.lists(st.tuples(st.integers(1, 6), airport_idents, codes), max_size=8),
+    runway_rows=st.lists(st.tuples(st.integers(1, 30), airport_idents, surfaces), max_size=25),
+)
+def test_surfaces_per_country_property(spark, country_rows, airport_rows, runway_rows):
+    # Repeated rows, idents under several countries and codes differing only
+    # in case all occur; countries with the same id are exact copies.
+    c_by_id = {cid: code for cid, code in country_rows}
+    countries = load_table(
+        raw_countries(spark, [country(cid, c_by_id[cid], f"Land {cid}") for cid, _ in country_rows]),
+        COUNTRIES,
+    )
+    airports = load_table(
+        raw_airports(spark, [airport(aid, ident, code) for aid, ident, code in airport_rows]),
+        AIRPORTS,
+    )
+    runways = load_table(
+        raw_runways(spark, [runway(rid, ident, surface=s) for rid, ident, s in runway_rows]),
+        RUNWAYS,
+    )
+    got = {(r.country.id, r.country.code): r.runwayTypes
+           for r in aggregates.surfaces_per_country(countries, airports, runways).collect()}
+    want = {}
+    for cid, code in c_by_id.items():
+        idents = {ident for _, ident, acode in airport_rows if acode == code}
+        found = [s for _, ident, s in runway_rows if ident in idents]
+        if found:
+            want[(cid, code)] = sorted({s for s in found if s not in (None, "")})
+    assert got == want
