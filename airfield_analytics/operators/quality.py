@@ -40,6 +40,16 @@ GROUP BY r.id, r.airportIdentifier, r.airportReference
 HAVING count(*) FILTER (WHERE a.id = r.airportReference) = 0
 """
 
+# DuckDB's lower(upper(text)) folds one code point at a time, as the
+# case-insensitive lookup does.
+UNKNOWN_COUNTRY_AIRPORTS_SQL = f"""
+SELECT a.id, a.identifier, a.isoCountry,
+  EXISTS (SELECT 1 FROM {_VC} c WHERE lower(upper(c.code)) = lower(upper(a.isoCountry)))
+    AS foundIgnoringCase
+FROM {_VA} a
+WHERE NOT EXISTS (SELECT 1 FROM {_VC} c WHERE c.code = a.isoCountry)
+"""
+
 CONTINENT_MISMATCHES_SQL = f"""
 SELECT DISTINCT a.id, a.identifier, a.isoCountry, a.continent, c.continent AS countryContinent
 FROM {_VA} a JOIN {_VC} c ON a.isoCountry = c.code

@@ -37,6 +37,8 @@ CASES = [
     ("split_keywords", jobs.split_keywords, jobs.SPLIT_KEYWORDS_SQL),
     ("orphan_runways", jobs.orphan_runways, quality.ORPHAN_RUNWAYS_SQL),
     ("stale_airport_refs", jobs.stale_airport_refs, quality.STALE_AIRPORT_REFS_SQL),
+    ("unknown_country_airports", jobs.unknown_country_airports,
+     quality.UNKNOWN_COUNTRY_AIRPORTS_SQL),
     ("continent_mismatches", jobs.continent_mismatches, quality.CONTINENT_MISMATCHES_SQL),
     ("stream_edit_dedup", jobs.stream_edit_dedup, edit_feed.STREAM_EDIT_DEDUP_SQL),
     ("stream_airports_after_edits", jobs.stream_airports_after_edits,
