@@ -353,6 +353,13 @@ def country_query(
     )
 
 
+def country_query_by_name(
+    spark: SparkSession, data_dir: str, ref: str = DEFAULT_NAME
+) -> DataFrame:
+    """The country query with the country named rather than coded (ignoring case)."""
+    return country_query(spark, data_dir, ref, is_code=False)
+
+
 def report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """The four-section airfield report as one row."""
     return _report(

@@ -81,3 +81,13 @@ def test_stored_country_results_read_one_partition(spark, sf0001, tmp_dir):
     schema = sinks.country_results_table(spark, c, a, r).schema
     plan = _plan(sinks.read_country_results(spark, c, root, schema, "US"))
     assert "PartitionFilters: [isnotnull(countryKey" in plan and "(countryKey" in plan
+
+
+def test_country_query_by_name_equals_the_query_by_its_code(spark, sf0001):
+    found = jobs.country_by_name(spark, sf0001).first()
+    assert found is not None
+    by_name = jobs.country_query_by_name(spark, sf0001)
+    by_code = jobs.country_query(spark, sf0001, found["code"])
+    assert by_name.count() > 0
+    assert sorted(map(repr, by_name.collect())) == sorted(map(repr, by_code.collect()))
+    assert jobs.country_query_by_name(spark, sf0001, "no such country").count() == 0
