@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import threading
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,9 +46,10 @@ _BUILT_LOCK = threading.Lock()
 
 
 def _memo(kind: str, raw: DataFrame, spec: TableSpec, build):
-    gateway = raw.sparkSession.sparkContext._gateway
+    # Expressions refer to objects of the JVM this process talks to.
+    jvm = id(SparkContext._gateway)
     types = tuple((f.name, f.dataType.simpleString()) for f in raw.schema.fields)
-    key = (kind, spec, types, id(gateway))
+    key = (kind, spec, types, jvm)
     with _BUILT_LOCK:
         found = _BUILT.get(key)
     if found is None:
