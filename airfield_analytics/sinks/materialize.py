@@ -11,6 +11,7 @@ overwritten in place.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,9 @@ from airfield_analytics.operators.lookup import find_country
 RUN = "run"
 RUNS_LOG = "_runs"
 COUNTRY_KEY = "countryKey"
+# Partition values made of these characters are stored verbatim in the
+# folder name (``countryKey=us``); others may be escaped.
+_PLAIN_VALUE = re.compile(r"[0-9A-Za-z_-]+")
 
 
 def _new_run_id() -> str:
@@ -57,17 +61,33 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
     return row[0] if row else None
 
 
-def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Rows of the latest run; ``schema`` lists the data and partition columns."""
-    run = latest_run(spark, root)
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def read_latest(
+    spark: SparkSession,
+    root: str,
+    schema: T.StructType,
+    partition: str | None = None,
+    run: str | None = None,
+) -> DataFrame:
+    """Rows of the latest run; ``schema`` lists the data and partition columns.
+
+    ``partition`` (``name=value``) restricts the read to one partition folder
+    of the run, so only that folder is listed; it must exist. ``run`` reads
+    that run instead of looking the latest one up.
+    """
+    run = run or latest_run(spark, root)
     full = T.StructType(list(schema.fields) + [T.StructField(RUN, T.StringType())])
     # Reading the run's own folder lists only that run's files.
-    return (
-        spark.read.schema(full)
-        .option("basePath", root)
-        .parquet(f"{root.rstrip('/')}/{RUN}={run}")
-        .drop(RUN)
-    )
+    path = f"{root.rstrip('/')}/{RUN}={run}"
+    if partition:
+        path = f"{path}/{partition}"
+    return spark.read.schema(full).option("basePath", root).parquet(path).drop(RUN)
 
 
 # -- the report ----------------------------------------------------------------
@@ -137,8 +157,15 @@ def read_country_results(
         )
         return spark.createDataFrame([], empty)
     key = fold_text(spark, found["code"])
+    # Read the country's own folder when its name is known for certain, so
+    # the other countries' folders are not even listed; otherwise list the
+    # run and let the partition filter prune.
+    folder = f"{COUNTRY_KEY}={key}"
+    run = latest_run(spark, root)
+    run_dir = f"{root.rstrip('/')}/{RUN}={run}"
+    direct = _PLAIN_VALUE.fullmatch(key) and _exists(spark, f"{run_dir}/{folder}")
     return (
-        read_latest(spark, root, schema)
+        read_latest(spark, root, schema, folder if direct else None, run)
         .where(F.col(COUNTRY_KEY) == F.lit(key))
         .select(row_literal(found, countries.schema).alias("country"), "airport", "runways")
     )

@@ -79,8 +79,12 @@ def test_stored_country_results_read_one_partition(spark, sf0001, tmp_dir):
     root = f"{tmp_dir}/by_country"
     sinks.materialize_country_results(spark, c, a, r, root)
     schema = sinks.country_results_table(spark, c, a, r).schema
-    plan = _plan(sinks.read_country_results(spark, c, root, schema, "US"))
+    stored = sinks.read_country_results(spark, c, root, schema, "US")
+    plan = _plan(stored)
     assert "PartitionFilters: [isnotnull(countryKey" in plan and "(countryKey" in plan
+    # Only the country's own folder is listed and read.
+    files = stored.inputFiles()
+    assert files and all("/countryKey=us/" in f for f in files)
 
 
 def test_country_query_by_name_equals_the_query_by_its_code(spark, sf0001):

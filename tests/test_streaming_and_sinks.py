@@ -135,6 +135,31 @@ def test_materialized_country_results_equal_fresh_queries(spark, sf0001, tmp_dir
     assert sinks.read_country_results(spark, c, root, schema, "NOPE").count() == 0
 
 
+def test_stored_country_results_for_unusual_codes(spark, tmp_dir):
+    from airfield_analytics.schemas import AIRPORTS, COUNTRIES
+    from airfield_analytics.sources import load_table
+    from conftest import airport, country, raw_airports, raw_countries, raw_runways, runway
+
+    c = load_table(raw_countries(spark, [
+        country(1, "ÜX", "Umlaut Land"),  # folded key has a non-ASCII letter
+        country(2, "ZZ", "Empty Land"),  # known, but no airports
+        country(3, "AA", "Plain Land"),
+    ]), COUNTRIES)
+    a = load_table(raw_airports(spark, [
+        airport(10, "U1", "üx"), airport(11, "U2", "ÜX"), airport(12, "A1", "AA"),
+    ]), AIRPORTS)
+    r = load_table(raw_runways(spark, [runway(100, "U1", surface="ASP")]), RUNWAYS)
+    root = os.path.join(tmp_dir, "by_country")
+    sinks.materialize_country_results(spark, c, a, r, root)
+    schema = sinks.country_results_table(spark, c, a, r).schema
+    for ref in ("üx", "ZZ", "aa"):
+        stored = sinks.read_country_results(spark, c, root, schema, ref)
+        fresh = country_query(spark, c, a, r, ref)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, fresh.collect())), ref
+    assert sinks.read_country_results(spark, c, root, schema, "üx").count() == 2
+    assert sinks.read_country_results(spark, c, root, schema, "ZZ").count() == 0
+
+
 def test_query_json_omits_missing_fields_and_keeps_empty_lists(spark, sf0001, tmp_dir):
     c, a, r = countries(spark, sf0001), airports(spark, sf0001), runways(spark, sf0001)
     out = os.path.join(tmp_dir, "json")
