@@ -22,6 +22,7 @@ from airfield_analytics.functions.casefold import case_fold, fold_text
 from airfield_analytics.functions.literals import row_literal
 from airfield_analytics.operators.joins import airports_with_runways
 from airfield_analytics.operators.lookup import find_country
+from airfield_analytics.sources.raw import path_exists
 
 RUN = "run"
 RUNS_LOG = "_runs"
@@ -61,13 +62,6 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
     return row[0] if row else None
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def read_latest(
     spark: SparkSession,
     root: str,
@@ -163,7 +157,7 @@ def read_country_results(
     folder = f"{COUNTRY_KEY}={key}"
     run = latest_run(spark, root)
     run_dir = f"{root.rstrip('/')}/{RUN}={run}"
-    direct = _PLAIN_VALUE.fullmatch(key) and _exists(spark, f"{run_dir}/{folder}")
+    direct = _PLAIN_VALUE.fullmatch(key) and path_exists(spark, f"{run_dir}/{folder}")
     return (
         read_latest(spark, root, schema, folder if direct else None, run)
         .where(F.col(COUNTRY_KEY) == F.lit(key))

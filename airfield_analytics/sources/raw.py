@@ -14,6 +14,7 @@ from airfield_analytics.schemas import MissingHeaderError, require_headers
 __all__ = [
     "MissingHeaderError",
     "is_folder",
+    "path_exists",
     "read_table",
     "require_headers",
     "scan_csv",
@@ -27,18 +28,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder (a table written by Spark) rather than one file.
 
     Asks the path's Hadoop file system, so it works on HDFS, object stores
     and local disks alike.
     """
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file_system(spark, path)
     return bool(fs.getFileStatus(hadoop_path).isDirectory())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of its Hadoop file system."""
+    fs, hadoop_path = _file_system(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder holding ``<name>.parquet``."""
     return spark.read.parquet(table_path(data_dir, name))
