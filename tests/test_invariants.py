@@ -47,3 +47,32 @@ def test_query_json_round_trip(spark, sf0001, tmp_dir):
     back = spark.read.schema(rows.schema).json(out)
     assert _rows(back) == _rows(rows)
     assert back.where(F.size("runways") == 0).count() == rows.where(F.size("runways") == 0).count()
+
+
+def test_runway_lists_equal_a_brute_force_grouping(spark, odd):
+    from collections import Counter
+
+    from airfield_analytics.operators import aggregates, joins
+
+    rws, aps = runways(spark, odd), airports(spark, odd)
+    by_ident = {}
+    for r in rws.collect():
+        by_ident.setdefault(r.airportIdentifier, Counter())[repr(r)] += 1
+
+    lists = aggregates.runways_per_airport(rws).collect()
+    assert {r.airportIdentifier for r in lists} == set(by_ident)
+    for row in lists:
+        assert Counter(repr(x) for x in row.runways) == by_ident[row.airportIdentifier]
+        ids = [x.id for x in row.runways]
+        assert ids == sorted(ids)
+
+    # Every airport row, repeats included, gets the whole list of its ident.
+    want = Counter()
+    for a in aps.collect():
+        runs = by_ident.get(a.identifier, Counter())
+        want[(repr(a), tuple(sorted(runs.elements())))] += 1
+    got = Counter(
+        (repr(r.airport), tuple(sorted(repr(x) for x in r.runways)))
+        for r in joins.airports_with_runways(aps, rws).collect()
+    )
+    assert got == want
