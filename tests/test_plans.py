@@ -95,3 +95,24 @@ def test_country_query_by_name_equals_the_query_by_its_code(spark, sf0001):
     assert by_name.count() > 0
     assert sorted(map(repr, by_name.collect())) == sorted(map(repr, by_code.collect()))
     assert jobs.country_query_by_name(spark, sf0001, "no such country").count() == 0
+
+
+def test_report_sections_equal_the_ranked_queries(spark, sf001):
+    doc = jobs.report(spark, sf001).collect()[0]
+
+    def flat(entries):
+        return [(e.country.id, e.country.code, e["count"]) for e in entries]
+
+    most = [(r.id, r.code, r["count"]) for r in jobs.most_airports(spark, sf001).orderBy("rank").collect()]
+    fewest = [(r.id, r.code, r["count"]) for r in jobs.fewest_airports(spark, sf001).orderBy("rank").collect()]
+    assert flat(doc.countriesWithHighestNumberOfAirports) == most
+    assert flat(doc.countriesWithLowestNumberOfAirports) == fewest
+
+    idents = [(r.runwayId, r["count"])
+              for r in jobs.common_runway_idents(spark, sf001).orderBy("rank").collect()]
+    assert [(e.runwayId, e["count"]) for e in doc.mostCommonRunwayIdentifications] == idents
+
+    surfaces = sorted((r.code, r.id, tuple(r.runwayTypes))
+                      for r in jobs.surfaces_per_country(spark, sf001).collect())
+    assert [(e.country.code, e.country.id, tuple(e.runwayTypes))
+            for e in doc.runwaysPerCountry] == surfaces
