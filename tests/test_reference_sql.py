@@ -62,3 +62,19 @@ def test_job_matches_reference_sql_on_odd_tables(spark, odd, name, job, sql):
 )
 def test_job_matches_reference_sql_at_sf001(spark, sf001, name, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf001"])
+def test_country_query_ids_match_reference_sql(spark, request, folder):
+    from collections import Counter
+
+    from conftest import duck_rows
+
+    data_dir = request.getfixturevalue(folder)
+    got = Counter(
+        (r.airport.id, tuple(x.id for x in r.runways))
+        for r in jobs.country_query(spark, data_dir).collect()
+    )
+    _, rows = duck_rows(data_dir, jobs.COUNTRY_QUERY_IDS_SQL)
+    want = Counter((airport_id, tuple(ids)) for airport_id, ids in rows)
+    assert got == want and sum(got.values()) > 0
