@@ -183,6 +183,14 @@ def load_runways(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, "runways", RUNWAYS)
 
 
+# The raw rows ``validate_tables`` reports, as (table, id), over the raw tables.
+REJECTED_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{s.name}' AS \"table\", CAST(id AS BIGINT) AS id FROM {s.name} "
+    f"WHERE NOT coalesce(({validate.sql_valid(s)}), false)"
+    for s in (COUNTRIES, AIRPORTS, RUNWAYS)
+)
+
+
 def validate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule broken by any row of the three tables: table, id, violation, record."""
     raws = {s.name: read_table(spark, data_dir, s.name) for s in (COUNTRIES, AIRPORTS, RUNWAYS)}

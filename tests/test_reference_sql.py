@@ -78,3 +78,13 @@ def test_country_query_ids_match_reference_sql(spark, request, folder):
     _, rows = duck_rows(data_dir, jobs.COUNTRY_QUERY_IDS_SQL)
     want = Counter((airport_id, tuple(ids)) for airport_id, ids in rows)
     assert got == want and sum(got.values()) > 0
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf001"])
+def test_rejected_rows_match_reference_sql(spark, request, folder):
+    from conftest import duck_rows
+
+    data_dir = request.getfixturevalue(folder)
+    got = {(r.table, r.id) for r in jobs.validate_tables(spark, data_dir).collect()}
+    _, rows = duck_rows(data_dir, jobs.REJECTED_ROWS_SQL)
+    assert got == set(rows)
