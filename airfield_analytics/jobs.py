@@ -89,6 +89,17 @@ WHERE a.isoCountry IN {_US_VARIANTS}
   AND EXISTS (SELECT 1 FROM {_VALID_COUNTRIES} c WHERE c.code IN {_US_VARIANTS})
 """
 
+# Every airport row with the ids of its ident's runways, in order ([] when
+# it has none): airports_with_runways reduced to ids.
+AIRPORTS_WITH_RUNWAYS_IDS_SQL = f"""
+WITH lists AS (
+  SELECT airportIdentifier, list(id ORDER BY id) AS runway_ids
+  FROM {_VALID_RUNWAYS} r GROUP BY airportIdentifier
+)
+SELECT a.id AS airport_id, coalesce(l.runway_ids, CAST([] AS BIGINT[])) AS runway_ids
+FROM {_VALID_AIRPORTS} a LEFT JOIN lists l ON a.identifier = l.airportIdentifier
+"""
+
 COUNTRY_AIRPORT_COUNTS_SQL = f"""
 SELECT c.id, c.code, c.name, c.continent, coalesce(n.count, 0) AS count
 FROM {_VALID_COUNTRIES} c

@@ -88,3 +88,16 @@ def test_rejected_rows_match_reference_sql(spark, request, folder):
     got = {(r.table, r.id) for r in jobs.validate_tables(spark, data_dir).collect()}
     _, rows = duck_rows(data_dir, jobs.REJECTED_ROWS_SQL)
     assert got == set(rows)
+
+
+def test_airports_with_runways_ids_match_reference_sql(spark, sf001):
+    from collections import Counter
+
+    from conftest import duck_rows
+
+    got = Counter(
+        (r.id, tuple(x.id for x in r.runways))
+        for r in jobs.airports_with_runways(spark, sf001).collect()
+    )
+    _, rows = duck_rows(sf001, jobs.AIRPORTS_WITH_RUNWAYS_IDS_SQL)
+    assert got == Counter((airport_id, tuple(ids)) for airport_id, ids in rows)
