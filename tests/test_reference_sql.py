@@ -90,14 +90,16 @@ def test_rejected_rows_match_reference_sql(spark, request, folder):
     assert got == set(rows)
 
 
-def test_airports_with_runways_ids_match_reference_sql(spark, sf001):
+@pytest.mark.parametrize("folder", ["odd", "sf001"])
+def test_airports_with_runways_ids_match_reference_sql(spark, request, folder):
     from collections import Counter
 
     from conftest import duck_rows
 
+    data_dir = request.getfixturevalue(folder)
     got = Counter(
         (r.id, tuple(x.id for x in r.runways))
-        for r in jobs.airports_with_runways(spark, sf001).collect()
+        for r in jobs.airports_with_runways(spark, data_dir).collect()
     )
-    _, rows = duck_rows(sf001, jobs.AIRPORTS_WITH_RUNWAYS_IDS_SQL)
+    _, rows = duck_rows(data_dir, jobs.AIRPORTS_WITH_RUNWAYS_IDS_SQL)
     assert got == Counter((airport_id, tuple(ids)) for airport_id, ids in rows)
