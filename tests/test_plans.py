@@ -116,3 +116,12 @@ def test_report_sections_equal_the_ranked_queries(spark, sf001):
                       for r in jobs.surfaces_per_country(spark, sf001).collect())
     assert [(e.country.code, e.country.id, tuple(e.runwayTypes))
             for e in doc.runwaysPerCountry] == surfaces
+
+
+def test_surfaces_join_meets_per_ident_aggregates(spark, sf0001):
+    lines = _optimized(jobs.surfaces_per_country(spark, sf0001)).splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join Inner, (_ident" in line)
+    below = "\n".join(lines[join + 1:])
+    # Runways and airports are each reduced to one row per ident before they meet.
+    assert "Aggregate [airportIdentifier" in below and "collect_set(surface" in below
+    assert "Aggregate [identifier" in below and "collect_set(isoCountry" in below
