@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airfield_analytics.session import shared_dir
+from airfield_analytics.session import new_run_dir, shared_dir
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -16,6 +16,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``checkpointed`` for large tables: written as compressed Parquet."""
+    path = f"{new_run_dir(df.sparkSession, 'intermediate')}/table"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 #: Tables of ids with short lists are broadcast up to this many bytes.
 BROADCAST_BYTES = 48 << 20
 
@@ -36,39 +43,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node reaches: ``node, component``.
 
     ``links`` has columns ``a`` and ``b`` (long); null ends and links of a
-    node to itself are ignored, and so nodes without links are absent. Each
-    round takes the smallest label among a node's neighbours and then that
-    label's own label, so labels travel twice as far with every round and a
-    star, however large, is done in two. Labels are aggregated before they
-    are shuffled, and every round is checkpointed.
+    node to itself are ignored, and so nodes without links are absent. In
+    each round every node merges with its smallest neighbour, and only links
+    between merged nodes go on, so their number falls fast and a star,
+    however large, is done at once. Every round is checkpointed.
     """
-    ends = links.where("a is not null and b is not null and a <> b").select(
-        F.explode(
-            F.array(
-                F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
-                F.struct(F.col("b").alias("node"), F.col("a").alias("other")),
-            )
-        ).alias("e")
-    )
-    ends = checkpointed(ends.select("e.*").distinct())
-    labels = checkpointed(
-        ends.groupBy("node").agg(F.min("other").alias("other"))
-        .select("node", F.least("node", "other").alias("component"))
-    )
+    links = checkpointed(links.where("a is not null and b is not null and a <> b").select("a", "b").distinct())
+    labels = None
     while True:
-        seen = (
-            ends.join(labels.select(F.col("node").alias("other"), "component"), "other")
-            .select("node", "component")
-            .union(labels)
-            .groupBy("node")
-            .agg(F.min("component").alias("component"))
+        merged = checkpointed(
+            links.union(links.select("b", "a")).toDF("node", "other")
+            .groupBy("node").agg(F.min("other").alias("other"))
+            .select("node", F.least("node", "other").alias("into"))
         )
-        onward = labels.select(F.col("node").alias("component"), F.col("component").alias("next"))
-        new = checkpointed(
-            seen.join(onward, "component", "left")
-            .select("node", F.least("component", "next").alias("component"))
+        if labels is None:
+            labels = merged.withColumnRenamed("into", "component")
+        else:
+            labels = checkpointed(
+                labels.join(merged.toDF("component", "into"), "component", "left")
+                .select("node", F.coalesce("into", "component").alias("component"))
+            )
+        links = checkpointed(
+            links.join(merged.toDF("a", "a_into"), "a").join(merged.toDF("b", "b_into"), "b")
+            .select(F.col("a_into").alias("a"), F.col("b_into").alias("b"))
+            .where("a <> b").distinct()
         )
-        changed = new.join(labels, ["node", "component"], "left_anti")
-        labels = new
-        if changed.isEmpty():
+        if links.isEmpty():
             return labels

@@ -7,11 +7,11 @@ differing bits of two bitmaps how similar the sets are. Pairs whose sketches
 come near the threshold are compared by their full sets, so every link is
 exact.
 
-Documents with equal sets are one node from the start. Within a bucket only
-two kinds of pairs are looked at: the bucket's first node with all others,
-and then the nodes that this left in another group with those outside their
-group. That finds every group that all pairs would find, while a bucket of
-many copies of one text costs one comparison per copy.
+Documents with equal sets are one node from the start. The nodes of a bucket
+are compared in two rounds. The first confirms only as many of the likely
+links as hold each group together. The second confirms every possible link
+between groups that the first left apart. That finds the groups that all pairs
+would give, without looking at all pairs of a group by their sets.
 
 Definitions for odd rows: a document without words (or without text) has an
 empty set and is linked with nothing. Rows that share a ``doc_id`` are one
@@ -26,18 +26,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airfield_analytics.llm import text_arrays as ta
+from airfield_analytics.llm.bucket_pairs import compare_in_buckets, list_matrix, shared_buckets, spanning_forest
 from airfield_analytics.llm.components import broadcast_if_small, checkpointed, connected_components
 
-SKETCH_WORDS = 8  # 64-bit words of an odd sketch
+#: MinHash samples of a document, and the 64-bit words of its odd sketch.
+SAMPLES = 512
+SKETCH_WORDS = 16
 #: Pairs whose sketches say that they are less similar than the threshold by
-#: more than this are not compared further; it is five standard deviations.
-SKETCH_MARGIN = 0.2
+#: more than this are not compared further; it is four standard deviations.
+SKETCH_MARGIN = 0.1
 
-_SIGNATURES = "doc_id long, n_shingles long, set_hash long, bands array<long>, sketch array<long>"
+_SIGNATURES = "doc_id long, n_shingles long, set_hash long, bands array<int>, sketch array<long>"
 
 
 def _shingle_sets(block: ta.Block, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,8 +70,7 @@ def _shingle_sets(block: ta.Block, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _signer(k: int, bands: int, rows: int):
     """Task function: set size, set hash, band hashes and odd sketch of each text."""
-    samples = bands * rows
-    seeds = np.random.default_rng(7).integers(1, 1 << 62, samples, dtype=np.uint64) | np.uint64(1)
+    seeds = np.random.default_rng(7).integers(1, 1 << 62, SAMPLES, dtype=np.uint64) | np.uint64(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in ta.blocks(batches):
@@ -76,7 +78,7 @@ def _signer(k: int, bands: int, rows: int):
             sizes = np.diff(first)
             full = np.flatnonzero(sizes)
             starts = first[full]
-            least = np.zeros((samples, len(full)), np.uint64)
+            least = np.zeros((SAMPLES, len(full)), np.uint64)
             set_hash = np.zeros(len(block), np.uint64)
             if len(full):
                 set_hash[full] = np.add.reduceat(ta.mix(hashes + np.uint64(99)), starts)
@@ -86,9 +88,10 @@ def _signer(k: int, bands: int, rows: int):
                     least[s] = np.minimum.reduceat(values, starts)
             # A sample is the element with the smallest product; seeds are odd,
             # so products and elements correspond one to one.
-            tags = np.arange(1, samples + 1, dtype=np.uint64)[:, None]
+            tags = np.arange(1, SAMPLES + 1, dtype=np.uint64)[:, None]
             tagged = ta.mix(least ^ (tags << np.uint64(40)))
-            keys = tagged.reshape(bands, rows, len(full)).sum(axis=1, dtype=np.uint64)
+            keys = tagged[: bands * rows].reshape(bands, rows, len(full)).sum(axis=1, dtype=np.uint64)
+            keys = (keys >> np.uint64(32)).astype(np.uint32)
             bits = np.zeros((len(full), SKETCH_WORDS * 64), np.uint8)
             for sample in tagged:
                 bits[np.arange(len(full)), sample & np.uint64(SKETCH_WORDS * 64 - 1)] ^= 1
@@ -104,7 +107,7 @@ def _signer(k: int, bands: int, rows: int):
                     block.rows.column("doc_id"),
                     pa.array(sizes.astype(np.int64)),
                     pa.array(set_hash.view(np.int64)),
-                    lists(np.ascontiguousarray(keys.T).view(np.int64), bands),
+                    lists(np.ascontiguousarray(keys.T).view(np.int32), bands),
                     lists(sketch, SKETCH_WORDS),
                 ],
                 ["doc_id", "n_shingles", "set_hash", "bands", "sketch"],
@@ -145,20 +148,35 @@ def _comparer(similarity: float):
     return compare
 
 
-def _sketches_near(similarity: float, samples: int) -> Column:
-    """Whether sketches ``sketch_a`` and ``sketch_b`` allow for ``similarity``.
+def _likely(similarity: float, within_groups: bool):
+    """Comparison of a bucket's nodes by their sketches: pairs ``a, b`` to confirm.
 
     With n bits and k samples, sets of similarity J differ in about
     n / 2 * (1 - exp(-4 * k * (1 - J) / n)) bits.
     """
-    n = SKETCH_WORDS * 64
-    least = max(similarity - SKETCH_MARGIN, 0.0)
-    most = n / 2 * (1 - math.exp(-4 * samples * (1 - least) / n))
-    differing = sum(
-        (F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS)),
-        F.lit(0),
-    )
-    return differing <= F.lit(math.ceil(most))
+    bits = SKETCH_WORDS * 64
+    least = similarity if within_groups else similarity - SKETCH_MARGIN
+    most = bits / 2 * (1 - math.exp(-4 * SAMPLES * (1 - max(least, 0.0)) / bits))
+
+    def compare(rows: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+        node, sketch = rows.column("node").to_numpy(), list_matrix(rows, "sketch").view(np.uint64)
+        if not within_groups:
+            group = rows.column("group").to_numpy()
+            apart = group[a] != group[b]
+            a, b = a[apart], b[apart]
+        differing = np.zeros(len(a), np.int64)
+        for i in range(0, len(a), 1 << 15):
+            part = slice(i, i + (1 << 15))
+            differing[part] = np.bitwise_count(sketch[a[part]] ^ sketch[b[part]]).sum(axis=1, dtype=np.int64)
+        near = differing <= most
+        a, b, differing = a[near], b[near], differing[near]
+        if within_groups:
+            needed = spanning_forest(len(rows), a, b, -differing)
+            a, b = a[needed], b[needed]
+        a, b = node[a], node[b]
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    return compare
 
 
 def _linked(docs: DataFrame, pairs: DataFrame, k: int, similarity: float) -> DataFrame:
@@ -203,44 +221,20 @@ def near_duplicate_groups(
             F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
         )
     )
-    members = nodes.select("node", "sketch", F.posexplode("bands").alias("band", "key")).select(
-        "node", "sketch", F.xxhash64("band", "key").alias("bucket")
-    )
-    shared = checkpointed(
-        members.groupBy("bucket")
-        .agg(F.min_by(F.struct("node", "sketch"), "node").alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select("bucket", F.col("first.node").alias("a"), F.col("first.sketch").alias("sketch_a"))
+    members = nodes.select("node", F.posexplode("bands").alias("table", "key")).select(
+        "node", "table", F.xxhash64("table", "key").alias("bucket")
     )
-    near = _sketches_near(similarity, bands * rows)
-    crowded = checkpointed(members.join(shared.select("bucket", "a"), "bucket"))
-    others = crowded.select("bucket", F.col("node").alias("b"), F.col("sketch").alias("sketch_b"))
-    with_first = checkpointed(
-        others.join(shared, "bucket").where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
-    )
-    links = _linked(docs, with_first, shingle_words, similarity)
+    buckets = shared_buckets(members)
+    facts = nodes.select("node", "sketch", F.col("bands").alias("keys"))
+    likely = compare_in_buckets(members, buckets, facts, _likely(similarity, True), "a long, b long")
+    links = _linked(docs, checkpointed(likely.distinct()), shingle_words, similarity)
 
-    # What the first nodes left apart: compare across groups.
     groups = connected_components(links)
     grouped = checkpointed(
-        crowded.join(groups, "node", "left")
-        .join(groups.select(F.col("node").alias("a"), F.col("component").alias("first_group")), "a", "left")
-        .select(
-            "bucket", "node", "sketch", F.coalesce("component", "node").alias("group"),
-            F.coalesce("first_group", "a").alias("first_group"),
-        )
-    )
-    apart = grouped.where("group <> first_group").select(
-        "bucket", F.col("node").alias("x"), F.col("sketch").alias("sketch_a"), F.col("group").alias("group_x")
-    )
-    across = (
-        apart.join(grouped.withColumnRenamed("sketch", "sketch_b"), "bucket")
-        .where((F.col("group_x") != F.col("group")) & near)
-        .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b"))
-        .distinct()
-        .join(with_first, ["a", "b"], "left_anti")
+        facts.join(groups, "node", "left").select("node", "sketch", "keys", F.coalesce("component", "node").alias("group"))
     )
-    links = links.union(_linked(docs, checkpointed(across), shingle_words, similarity))
+    possible = compare_in_buckets(members, buckets, grouped, _likely(similarity, False), "a long, b long")
+    links = links.union(_linked(docs, checkpointed(possible.distinct()), shingle_words, similarity))
 
     # Documents join their node, and rows with one doc_id are one node.
     same_set = named.join(

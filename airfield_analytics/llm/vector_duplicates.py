@@ -25,11 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airfield_analytics.llm.bucket_pairs import compare_in_buckets, least_reached, shared_buckets
 from airfield_analytics.llm.components import checkpointed, connected_components
 
-BLOCK = 256  # vectors of a bucket that are compared with as many others
-
-
 def _hasher(tables: int, projections: int, step: float):
     """Task function: the bucket of each vector in each table."""
 
@@ -68,82 +66,32 @@ def _hasher(tables: int, projections: int, step: float):
     return hash_vectors
 
 
-def _least_reached(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of n vectors the first that it reaches by the links a-b."""
-    label = np.arange(n)
-    while True:
-        least = np.minimum(label[a], label[b])
-        new = label.copy()
-        np.minimum.at(new, a, least)
-        np.minimum.at(new, b, least)
-        new = new[new]
-        if (new == label).all():
-            return label
-        label = new
-
-
 def _comparer(cosine: float):
-    """Task function: links within the blocks of sorted rows.
+    """Comparison of a bucket's vectors: how many links each has, and one that it reaches."""
 
-    The rows of one pair of blocks follow each other; those at the end of a
-    batch wait for the next batch.
-    """
-
-    def links(rows: pa.Table) -> pa.RecordBatch:
-        group = np.column_stack([rows.column(c).to_numpy() for c in ("bucket", "low", "high")])
-        new = np.ones(len(group), bool)
-        new[1:] = (group[1:] != group[:-1]).any(axis=1)
-        bounds = [*np.flatnonzero(new).tolist(), len(group)]
-        block, table = rows.column("block").to_numpy(), rows.column("table").to_numpy()
-        copies, node = rows.column("copies").to_numpy(), rows.column("node").to_numpy()
-        keys = np.stack(rows.column("keys").to_numpy())
+    def compare(rows: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+        node, copies = rows.column("node").to_numpy(), rows.column("copies").to_numpy()
         vectors = rows.column("vector").to_numpy()
-        counts, left, right = np.zeros(len(group), np.int64), [], []
-        for begin, end in zip(bounds[:-1], bounds[1:]):
-            if end - begin < 2:
-                continue
-            x = np.stack(vectors[begin:end]).astype(float)
-            x /= np.abs(x).max(axis=1, keepdims=True)
-            x /= np.linalg.norm(x, axis=1, keepdims=True)
-            a, b = np.nonzero(np.triu(x @ x.T >= cosine, 1))
-            a, b = a + begin, b + begin
-            if group[begin, 1] != group[begin, 2]:  # two blocks: each on its own is compared elsewhere
-                across = block[a] != block[b]
-                a, b = a[across], b[across]
-            t = table[begin]
-            if t:
-                fresh = np.concatenate(
-                    [~(keys[a[i : i + 8192], :t] == keys[b[i : i + 8192], :t]).any(axis=1)
-                     for i in range(0, len(a), 8192)] or [np.zeros(0, bool)]
-                )
-                a, b = a[fresh], b[fresh]
-            np.add.at(counts, a, copies[b])
-            np.add.at(counts, b, copies[a])
-            left.append(a)
-            right.append(b)
-        none = [np.zeros(0, np.int64)]
-        reached = _least_reached(len(group), np.concatenate(left or none), np.concatenate(right or none))
-        linked = np.flatnonzero(counts)
+        sizes = np.array([len(v) for v in vectors])
+        close = np.zeros(len(a), bool)
+        for size in np.unique(sizes):
+            x = np.zeros((len(rows), size))
+            x[sizes == size] = np.stack(vectors[sizes == size])
+            x /= np.maximum(np.abs(x).max(axis=1, keepdims=True), 1e-300)
+            x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300)
+            for i in range(0, len(a), 1 << 15):
+                part = slice(i, i + (1 << 15))
+                close[part] |= np.einsum("ij,ij->i", x[a[part]], x[b[part]]) >= cosine
+        a, b = a[close], b[close]
+        links = np.zeros(len(rows), np.int64)
+        np.add.at(links, a, copies[b])
+        np.add.at(links, b, copies[a])
+        linked = np.flatnonzero(links)
+        reached = least_reached(len(rows), a, b)[linked]
         return pa.RecordBatch.from_arrays(
-            [pa.array(node[linked]), pa.array(node[reached[linked]]), pa.array(counts[linked])],
-            ["node", "other", "links"],
+            [pa.array(node[linked]), pa.array(node[reached]), pa.array(links[linked])], ["node", "other", "links"]
         )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = None
-        for batch in batches:
-            for i in range(0, len(batch), 2048):
-                rows = pa.Table.from_batches([batch.slice(i, 2048)])
-                rows = pa.concat_tables([waiting, rows]) if waiting is not None else rows
-                last = [rows.column(c)[-1].as_py() for c in ("bucket", "low", "high")]
-                same = np.all([rows.column(c).to_numpy() == v for c, v in zip(("bucket", "low", "high"), last)], axis=0)
-                end = int(np.argmax(same))
-                waiting = rows.slice(end)
-                if end:
-                    yield links(rows.slice(0, end))
-        if waiting is not None and len(waiting):
-            yield links(waiting)
-
     return compare
 
 
@@ -182,23 +130,11 @@ def near_duplicate_vectors(
     )
     members = hashed.select("node", "label", F.size("vector").alias("size"), F.posexplode("keys").alias("table", "key"))
     members = members.select("node", "table", F.xxhash64("label", "size", "table", "key").alias("bucket"))
-    buckets = checkpointed(
-        members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-        .select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    )
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = (
-        members.join(buckets, "bucket").withColumn("block", block)
-        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "node", "table", "bucket", "block",
-            F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"),
-        )
-    )
     found = checkpointed(
-        placed.join(hashed.select("node", "copies", "vector", "keys"), "node")
-        .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
-        .mapInArrow(_comparer(cosine), "node long, other long, links long")
+        compare_in_buckets(
+            members, shared_buckets(members), hashed.select("node", "copies", "vector", "keys"),
+            _comparer(cosine), "node long, other long, links long",
+        )
     )
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
