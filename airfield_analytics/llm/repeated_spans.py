@@ -13,8 +13,9 @@ are sorted and the rest is induced from them:
    settles its windows: they occur once. Runs with equal text settle theirs:
    all of them repeat.
 3. What remains are the edges of repeated passages, where runs share a sample
-   but not all of their text. Only their windows are compared one by one, and
-   of runs with equal text only one stands for all.
+   but not all of their text. Of runs with equal text one stands for all, and
+   the same steps are repeated on these runs with longer samples, which makes
+   shorter runs, until a sample is a whole window.
 
 No step gathers a group of equal strings in one place, so a passage may occur
 in any number of texts. Strings are compared by 64-bit hashes.
@@ -27,6 +28,7 @@ are kept as they are. An empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airfield_analytics.llm import text_arrays as ta
-from airfield_analytics.llm.components import broadcast_if_small, checkpointed
+from airfield_analytics.llm.components import broadcast_if_small, checkpointed, stored
 
 _POSITION_BITS = np.uint64(24)  # of a position within a piece of text
 _PIECE = 1 << 22  # longer texts are worked on in overlapping pieces
@@ -51,38 +53,65 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:n], onward[width - 1 : width - 1 + n])
 
 
-def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows: first and last window start, sample hash, text hash."""
-    sample = max(1, length // 3)
+def _sample_lengths(length: int) -> list[int]:
+    """Ever longer samples, the last as long as a window."""
+    return sorted({max(1, length // 3), max(1, length - length // 8), max(1, length - length // 40), length})
+
+
+def _runs(data: np.ndarray, windows: np.ndarray, length: int, sample: int) -> tuple[np.ndarray, ...]:
+    """Runs of windows: first and last window start, sample hash, text hash.
+
+    ``windows`` has a number for each window start; only neighbours with the
+    same number, and none with a negative one, share a run.
+    """
     rolling = ta.RollingHash(data)
     hashes = rolling.raw(sample)
     places = np.arange(len(hashes), dtype=np.uint64)
-    ranked = (hashes >> _POSITION_BITS << _POSITION_BITS) | places
-    least = _sliding_min(ranked, length - sample + 1)
-    # Windows that would reach into the next text don't count.
-    ends = np.repeat(offsets[1:], np.diff(offsets))[: len(least)]
-    at = np.flatnonzero(np.arange(len(least)) + length <= ends)
-    least = least[at]
+    least = _sliding_min((hashes >> _POSITION_BITS << _POSITION_BITS) | places, length - sample + 1)
+    at = np.flatnonzero(windows >= 0)
+    least, windows = least[at], windows[at]
     new = np.ones(len(at), bool)
-    new[1:] = (least[1:] != least[:-1]) | (at[1:] != at[:-1] + 1)
+    new[1:] = (least[1:] != least[:-1]) | (windows[1:] != windows[:-1])
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(at))[: len(first)] - 1
     place = (least[first] & ((np.uint64(1) << _POSITION_BITS) - np.uint64(1))).astype(np.int64)
     return at[first], at[last], ta.mix(hashes[place]), rolling.of(at[first], at[last] + length)
 
 
-def _run_finder(length: int):
-    """Task function: the runs of windows of each text."""
+def _listed_windows(block: ta.Block, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of a block the listed run whose window starts there, or -1; copies of each run.
+
+    Without a list, all windows of a text are one run.
+    """
+    numbers = np.full(len(block.data), -1, np.int64)
+    if "runs" in block.rows.schema.names:
+        lists = block.rows.column("runs")
+        runs, copies = lists.flatten(), lists.flatten().field("copies").to_numpy()
+        begin = block.offsets[np.repeat(np.arange(len(block)), np.diff(lists.offsets.to_numpy()))]
+        first, last = begin + runs.field("first").to_numpy(), begin + runs.field("last").to_numpy()
+    else:
+        first, last = block.offsets[:-1], block.offsets[1:] - length
+        copies = np.ones(len(block), np.int64)
+    sizes = np.maximum(last - first + 1, 0)
+    run = np.repeat(np.arange(len(first)), sizes)
+    numbers[np.arange(len(run)) - (np.cumsum(sizes) - sizes)[run] + first[run]] = run
+    return numbers, copies
+
+
+_RUNS = "text_key long, first int, last int, sample long, content long, copies long"
+
+
+def _run_finder(length: int, sample: int):
+    """Task function: the runs of windows of each text, or of its listed ``runs``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in ta.blocks(batches):
             keys = block.rows.column("text_key").to_numpy(zero_copy_only=False)
-            for begin in range(0, max(1, len(block.data) - length + 1), _PIECE):
+            numbers, copies = _listed_windows(block, length)
+            for begin in range(0, max(0, len(block.data) - length + 1), _PIECE):
                 piece = block.data[begin : begin + _PIECE + length - 1]
-                if len(piece) < length:
-                    continue
-                offsets = np.clip(block.offsets - begin, 0, len(piece))
-                first, last, sample, content = _runs(piece, offsets, length)
+                windows = numbers[begin : begin + len(piece) - length + 1]
+                first, last, samples, content = _runs(piece, windows, length, sample)
                 row = ta.rows_of(first + begin, block.offsets)
                 shift = begin - block.offsets[row]
                 yield pa.RecordBatch.from_arrays(
@@ -90,44 +119,16 @@ def _run_finder(length: int):
                         pa.array(keys[row]),
                         pa.array((first + shift).astype(np.int32)),
                         pa.array((last + shift).astype(np.int32)),
-                        pa.array(sample.view(np.int64)),
+                        pa.array(samples.view(np.int64)),
                         pa.array(content.view(np.int64)),
+                        pa.array(copies[windows[first]]),
                     ],
-                    ["text_key", "first", "last", "sample", "content"],
+                    ["text_key", "first", "last", "sample", "content", "copies"],
                 )
 
     return find
 
 
-def _window_hasher(length: int):
-    """Task function: the hash of every window of the runs listed with each text."""
-
-    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in ta.blocks(batches):
-            lists = block.rows.column("runs")
-            runs = lists.flatten()
-            counts = np.diff(lists.offsets.to_numpy())
-            row = np.repeat(np.arange(len(block)), counts)
-            first = runs.field("first").to_numpy().astype(np.int64) + block.offsets[row]
-            sizes = runs.field("last").to_numpy().astype(np.int64) + block.offsets[row] - first + 1
-            run = np.repeat(np.arange(len(first)), sizes)
-            before = np.cumsum(sizes) - sizes
-            starts = np.arange(len(run)) - before[run] + first[run]
-            hashes = ta.RollingHash(block.data).of(starts, starts + length)
-            keys = block.rows.column("text_key").to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(keys[row[run]]),
-                    pa.array((starts - block.offsets[row[run]]).astype(np.int32)),
-                    pa.array(hashes.view(np.int64)),
-                    pa.array(runs.field("copies").to_numpy()[run]),
-                ],
-                ["text_key", "first", "hash", "copies"],
-            )
-
-    return hash_windows
-
-
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Task function: overlapping and touching spans of each text as one."""
     for batch in batches:
@@ -162,43 +163,39 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     ``texts`` has ``text_key`` and ``text``; spans are maximal, sorted runs of
     bytes from ``start`` to ``end`` (excluded) that repeated strings cover.
     """
-    runs = checkpointed(
-        texts.mapInArrow(
-            _run_finder(length), "text_key long, first int, last int, sample long, content long"
+    found, wanted = [], texts
+    for sample in _sample_lengths(length):
+        runs = stored(wanted.mapInArrow(_run_finder(length, sample), _RUNS))
+        repeated = checkpointed(
+            runs.groupBy("sample")
+            .agg(F.sum("copies").alias("n"), (F.min("content") != F.max("content")).alias("mixed"))
+            .where("n > 1")
+            .select("sample", "mixed")
         )
-    )
-    repeated = checkpointed(
-        runs.groupBy("sample")
-        .agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed"))
-        .where("n > 1")
-        .select("sample", "mixed")
-    )
-    shared = checkpointed(runs.join(repeated, "sample"))
-    whole = shared.where("not mixed").select("text_key", "first", "last")
-
-    # Runs with a shared sample and differing text: one for each text of a run.
-    mixed = shared.where("mixed")
-    distinct = checkpointed(
-        mixed.groupBy("sample", "content").agg(
-            F.min(F.struct("text_key", "first", "last")).alias("run"), F.count("*").alias("copies")
+        shared = stored(runs.join(broadcast_if_small(repeated), "sample"))
+        found.append(shared.where("not mixed").select("text_key", "first", "last"))
+
+        # Runs with a shared sample and differing text: one for each text of a run.
+        mixed = shared.where("mixed")
+        distinct = stored(
+            mixed.groupBy("sample", "content").agg(
+                F.min(F.struct("text_key", "first", "last")).alias("run"), F.sum("copies").alias("copies")
+            )
         )
-    )
-    copied = mixed.join(distinct.where("copies > 1").select("sample", "content"), ["sample", "content"], "left_semi")
-    wanted = checkpointed(
-        distinct.select("run.*", "copies")
-        .groupBy("text_key")
-        .agg(F.collect_list(F.struct("first", "last", "copies")).alias("runs"))
-    )
-    windows = checkpointed(
-        texts.join(broadcast_if_small(wanted, F.size("runs") * 24 + 64), "text_key")
-        .mapInArrow(_window_hasher(length), "text_key long, first int, hash long, copies long")
-    )
-    twice = checkpointed(windows.groupBy("hash").agg(F.sum("copies").alias("n")).where("n > 1").select("hash"))
-    single = windows.join(twice, "hash", "left_semi").select("text_key", "first", F.col("first").alias("last"))
-
-    found = whole.union(copied.select("text_key", "first", "last")).union(single)
+        copied = checkpointed(distinct.where("copies > 1").select("sample", "content"))
+        found.append(
+            mixed.join(broadcast_if_small(copied), ["sample", "content"], "left_semi")
+            .select("text_key", "first", "last")
+        )
+        listed = checkpointed(
+            distinct.select("run.*", "copies")
+            .groupBy("text_key")
+            .agg(F.collect_list(F.struct("first", "last", "copies")).alias("runs"))
+        )
+        wanted = texts.join(broadcast_if_small(listed, F.size("runs") * 24 + 64), "text_key")
     return (
-        found.select("text_key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+        reduce(DataFrame.union, found)
+        .select("text_key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
         .groupBy("text_key")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
         .mapInArrow(_merge, "text_key long, spans array<struct<start: int, end: int>>")
