@@ -38,6 +38,8 @@ def _convert(fn, name: str, value: str):
         return value.lower() in ("1", "true", "yes")
     if isinstance(default, int):
         return int(value)
+    if isinstance(default, float):
+        return float(value)
     return value
 
 

@@ -1,10 +1,10 @@
 """Aggregations over airports and runways.
 
-Every aggregation here is partial-aggregatable (``count``, ``sum``,
-``collect_set``, ``approx_top_k``), so each map task combines its rows
-before the shuffle. That is what keeps the hot keys harmless: ``US`` holds
-about a quarter of all airports and ``H1`` a tenth of all runways, yet each
-map task ships at most one partial row per key.
+Counts, distinct rows and sketches are combined in every map task before the
+shuffle. That is what keeps the hot keys harmless: ``US`` holds about a
+quarter of all airports and ``H1`` a tenth of all runways, yet each map task
+ships at most one partial row per key. Only ``runways_per_airport`` moves
+whole records; an airport has a handful of them.
 """
 
 from __future__ import annotations
@@ -66,42 +66,26 @@ def runways_per_airport(runways: DataFrame) -> DataFrame:
 def surfaces_per_country(
     countries: DataFrame, airports: DataFrame, runways: DataFrame
 ) -> DataFrame:
-    """Distinct raw runway surfaces per country: ``country, runwayTypes``.
-
-    Runways join their airport by ident and airports their country by exact
-    code. A country whose runways never state a surface gets ``[]``; one
-    without runways is absent. Identical country rows merge into one.
-
-    Both sides are reduced per ident before they meet: runways to the set
-    of their surfaces, airports to the set of their country codes. Each is
-    a partial aggregation, so map tasks ship one row per ident they saw
-    rather than every runway, an ident holding a large share of the runways
-    costs no more than any other, and both sides come out hash-partitioned
-    on the ident the join needs. Surfaces are then reduced to a set per
-    ``isoCountry`` (again partially) before meeting the countries table.
+    """Distinct raw runway surfaces per country: ``country, surface``.
+
+    One row per country and surface. Runways join their airport by ident and
+    airports their country by exact code. A country whose runways never state
+    a surface has one row with a null surface; one without runways is absent.
+    Identical country rows merge into one.
+
+    Surface is free text, so no row or task holds a country's whole set. Both
+    sides are reduced to distinct pairs before they meet on the ident, and
+    the result again before it meets the countries table.
     """
-    surfaces = runways.groupBy(F.col("airportIdentifier").alias("_ident")).agg(
-        F.collect_set("surface").alias("_s")
-    )
-    codes = airports.groupBy(F.col("identifier").alias("_ident")).agg(
-        F.collect_set("isoCountry").alias("_c")
-    )
-    per_code = (
-        codes.join(surfaces, "_ident")
-        .select(F.explode("_c").alias("isoCountry"), "_s")
-        # An ident whose runways state no surface has an empty set; the
-        # outer explode keeps it, so its country is present with [].
-        .select("isoCountry", F.explode_outer("_s").alias("surface"))
-        .groupBy("isoCountry")
-        .agg(F.collect_set("surface").alias("_surfaces"))
-    )
+    surfaces = runways.select(F.col("airportIdentifier").alias("_ident"), "surface").distinct()
+    codes = airports.select(F.col("identifier").alias("_ident"), "isoCountry").distinct()
+    found = codes.join(surfaces, "_ident").select("isoCountry", "surface").distinct()
+    silent = found.groupBy("isoCountry").agg(F.max("surface").alias("surface"))
+    per_code = found.where("surface is not null").union(silent.where("surface is null"))
     return (
         countries.dropDuplicates()
         .join(per_code, F.col("code") == F.col("isoCountry"))
-        .select(
-            F.struct(*COUNTRIES.names).alias("country"),
-            F.sort_array("_surfaces").alias("runwayTypes"),
-        )
+        .select(F.struct(*COUNTRIES.names).alias("country"), "surface")
     )
 
 
@@ -138,38 +122,33 @@ def surface_spelling_variants(runways: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_runway_idents(
-    runways: DataFrame,
-    support: float = 0.01,
-    error: float = 0.001,
-    tracked: int = 8192,
-    groups: int = 64,
-) -> DataFrame:
+def approx_top_runway_idents(runways: DataFrame, support: float = 0.01, groups: int = 64) -> DataFrame:
     """Frequent low-end identifiers with approximate counts, in one pass.
 
-    Reports every identifier whose count is at least ``support`` times N
-    (N = runways with a ``leIdent``), none below half of that, and counts
-    within ``error`` times N. Each identifier is hashed to one of
-    ``groups`` groups; each group keeps a frequent-items sketch of at most
-    ``tracked`` items (``approx_top_k``), built partially in every map task
-    and merged per group, so memory is bounded and the merge work is spread
-    over ``groups`` tasks. Groups hold disjoint identifiers, so their
-    results are simply put together.
+    With N runways that have a ``leIdent``, reports every identifier whose
+    count is at least ``support`` times N and none below half of that; counts
+    are off by at most a thousandth of N. Each identifier is hashed to one of
+    ``groups`` groups; each group keeps a frequent-items sketch
+    (``approx_top_k``), built partially in every map task and merged per
+    group, so memory is bounded and the merge work is spread over ``groups``
+    tasks. Groups hold disjoint identifiers, so their results are simply put
+    together. ``support`` can go down to about 0.00002, where a sketch
+    reaches its largest size.
     """
     if not 0 < support <= 1:
         raise ValueError("support must be in (0, 1]")
     # A sketch tracking m items errs by at most ~3.5/m of its group's rows.
-    if 3.5 / tracked > error:
-        raise ValueError("tracked is too small for the requested error")
-    threshold = max(support - error, 0.0)
-    denom = support - 2 * error
-    k = tracked if denom <= 0 else min(tracked, math.ceil(1 / denom) + 1)
+    # With an error of a quarter of the support, a threshold of three
+    # quarters keeps both promises.
+    tracked = math.ceil(3.5 / min(0.001, support / 4))
+    if tracked > 1_000_000:
+        raise ValueError("support is too small for a sketch")
     ident = F.col("leIdent")
     per_group = (
         runways.where(ident.isNotNull())
         .groupBy(F.pmod(F.xxhash64(ident), F.lit(groups)).alias("_g"))
         .agg(
-            F.call_function("approx_top_k", ident, F.lit(k), F.lit(tracked)).alias("_top"),
+            F.call_function("approx_top_k", ident, F.lit(tracked), F.lit(tracked)).alias("_top"),
             F.count(F.lit(1)).alias("_n"),
         )
     )
@@ -178,7 +157,7 @@ def approx_top_runway_idents(
     return (
         per_group.withColumn("_total", total)
         .select(F.explode("_top").alias("_t"), "_total")
-        .where(F.col("_t.count") >= F.lit(threshold) * F.col("_total"))
+        .where(F.col("_t.count") >= F.lit(0.75 * support) * F.col("_total"))
         .select(
             F.col("_t.item").alias("runwayId"),
             F.col("_t.count").cast("bigint").alias("count"),

@@ -71,13 +71,14 @@ def _with_range(df: DataFrame, bounds: list[int]) -> DataFrame:
 def receipt_ranges(edits: DataFrame, ranges: int) -> list[int]:
     """Bounds that split ``edit_id`` into ``ranges`` ranges of similar size.
 
-    One aggregate pass over the ``edit_id`` column; the result is
-    ``ranges - 1`` numbers, whatever the size of the feed.
+    An edit counts once however often it was delivered, so a much-repeated
+    one doesn't draw the bounds together. The result is ``ranges - 1``
+    numbers, whatever the size of the feed.
     """
     if ranges <= 1:
         return []
     qs = [i / ranges for i in range(1, ranges)]
-    row = edits.agg(F.percentile_approx("edit_id", qs, 10_000).alias("q")).first()
+    row = edits.select("edit_id").distinct().agg(F.percentile_approx("edit_id", qs, 10_000).alias("q")).first()
     return sorted(set(row["q"] or []))
 
 

@@ -99,7 +99,29 @@ def test_approx_top_idents_on_runways(spark, sf001):
 def test_approx_top_idents_rejects_too_small_sketch(spark):
     df = spark.createDataFrame([("a",)], "leIdent string")
     with pytest.raises(ValueError):
-        aggregates.approx_top_runway_idents(df, tracked=100)
+        aggregates.approx_top_runway_idents(df, support=1e-6)
+
+
+@pytest.mark.parametrize("support", [0.0005, 0.001, 0.0015, 0.01])
+def test_approx_top_idents_keep_their_promises_for_any_support(spark, support):
+    rng = random.Random(5)
+    idents = [f"R{int(rng.paretovariate(0.6)) % 20_000}" for _ in range(60_000)]
+    df = spark.createDataFrame([(i,) for i in idents], "leIdent string").repartition(5)
+    got = {r.runwayId: r["count"] for r in aggregates.approx_top_runway_idents(df, support).collect()}
+    exact = {}
+    for i in idents:
+        exact[i] = exact.get(i, 0) + 1
+    n = len(idents)
+    assert all(i in got for i, c in exact.items() if c >= support * n)
+    assert all(exact[i] >= support * n / 2 and abs(c - exact[i]) <= 0.001 * n for i, c in got.items())
+
+
+def test_ranges_stay_even_when_one_edit_is_delivered_thousands_of_times(spark):
+    feed = raw_edits(spark, _feed(1000))
+    again = spark.createDataFrame([(1500,)] * 9000, "edit_id long")
+    bounds = edits.receipt_ranges(feed.select("edit_id").union(again), 8)
+    sizes = [b - a for a, b in zip([1000, *bounds], [*bounds, 2000])]
+    assert len(bounds) == 7 and max(sizes) < 2 * min(sizes)
 
 
 def _apply_brute_force(airport_rows, edit_rows):
