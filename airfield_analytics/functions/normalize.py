@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Java's Long.parseLong accepts an optional sign and decimal digits, nothing else.
-_LONG_SYNTAX = r"^[+-]?[0-9]+$"
+_LONG_SYNTAX = r"^[+-]?[0-9]+\z"
 # Spark's text-to-double cast also accepts these spellings, which Java's
 # Double.parseDouble rejects (Java only knows NaN and Infinity, in that case).
 _SPARK_ONLY_SPECIALS = r"(?i)^\s*[+-]?(inf|infinity|nan)\s*$"

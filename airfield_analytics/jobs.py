@@ -121,14 +121,13 @@ FEWEST_AIRPORTS_SQL = _ranked_countries_sql("count, code, id")
 
 SURFACES_PER_COUNTRY_SQL = f"""
 WITH per_code AS (
-  SELECT a.isoCountry,
-         coalesce(list(DISTINCT r.surface) FILTER (WHERE r.surface IS NOT NULL),
-                  CAST([] AS VARCHAR[])) AS s
+  SELECT DISTINCT a.isoCountry, r.surface
   FROM {_VALID_AIRPORTS} a JOIN {_VALID_RUNWAYS} r ON a.identifier = r.airportIdentifier
-  GROUP BY a.isoCountry
 )
-SELECT c.id, c.code, c.name, c.continent, list_sort(p.s) AS runwayTypes
+SELECT c.id, c.code, c.name, c.continent, p.surface
 FROM (SELECT DISTINCT * FROM {_VALID_COUNTRIES} c0) c JOIN per_code p ON c.code = p.isoCountry
+WHERE p.surface IS NOT NULL
+   OR p.isoCountry NOT IN (SELECT isoCountry FROM per_code WHERE surface IS NOT NULL)
 """
 
 AIRPORT_RUNWAYS_SQL = f"""
@@ -174,24 +173,24 @@ def _country_flat() -> list:
 # -- loading and validation ----------------------------------------------------
 
 
-def _load(spark: SparkSession, data_dir: str, table: str, spec) -> DataFrame:
+def _load(spark: SparkSession, data_dir: str, table: str, spec, strict: bool) -> DataFrame:
     out = new_run_dir(spark, f"load_{table}")
-    return loaders.load_table(read_table(spark, data_dir, table), spec, out_dir=out)
+    return loaders.load_table(read_table(spark, data_dir, table), spec, out_dir=out, strict=strict)
 
 
-def load_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed countries; rejected rows go to the quarantine next to them."""
-    return _load(spark, data_dir, "countries", COUNTRIES)
+def load_countries(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Typed countries; rejected rows go to the quarantine next to them, or fail a strict load."""
+    return _load(spark, data_dir, "countries", COUNTRIES, strict)
 
 
-def load_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed airports; rejected rows go to the quarantine next to them."""
-    return _load(spark, data_dir, "airports", AIRPORTS)
+def load_airports(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Typed airports; rejected rows go to the quarantine next to them, or fail a strict load."""
+    return _load(spark, data_dir, "airports", AIRPORTS, strict)
 
 
-def load_runways(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed runways; rejected rows go to the quarantine next to them."""
-    return _load(spark, data_dir, "runways", RUNWAYS)
+def load_runways(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Typed runways; rejected rows go to the quarantine next to them, or fail a strict load."""
+    return _load(spark, data_dir, "runways", RUNWAYS, strict)
 
 
 # The raw rows ``validate_tables`` reports, as (table, id), over the raw tables.
@@ -286,19 +285,19 @@ def surface_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.surface_spelling_variants(loaders.runways(spark, data_dir))
 
 
-def approx_top_runway_idents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frequent low-end identifiers (at least 1% of runways), counted by sketch."""
-    return aggregates.approx_top_runway_idents(loaders.runways(spark, data_dir))
+def approx_top_runway_idents(spark: SparkSession, data_dir: str, s: float = 0.01) -> DataFrame:
+    """Low-end identifiers of at least a share ``s`` of runways, counted by sketch."""
+    return aggregates.approx_top_runway_idents(loaders.runways(spark, data_dir), s)
 
 
 def surfaces_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct raw runway surfaces per country."""
+    """Distinct raw runway surfaces per country, a row for each."""
     rows = aggregates.surfaces_per_country(
         loaders.countries(spark, data_dir),
         loaders.airports(spark, data_dir),
         loaders.runways(spark, data_dir),
     )
-    return rows.select(*_country_flat(), "runwayTypes")
+    return rows.select(*_country_flat(), "surface")
 
 
 def country_airport_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,7 +392,7 @@ def country_query_by_name(
 
 
 def report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """The four-section airfield report as one row."""
+    """The four-section airfield report, a row for each entry."""
     return _report(
         loaders.countries(spark, data_dir),
         loaders.airports(spark, data_dir),
@@ -457,7 +456,7 @@ def export_query_json(spark: SparkSession, data_dir: str, ref: str = DEFAULT_COD
 
 
 def export_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the report as one JSON object; returns the written line."""
+    """Write the report as JSON lines; returns the written lines."""
     out = new_run_dir(spark, "export_report_json")
     sinks.export_report_json(report(spark, data_dir), out)
     return spark.read.text(out)
@@ -488,35 +487,48 @@ def materialize_country_results(
 #
 # Each job streams a table's file from the data folder as it stands, runs the
 # stream until every file present has been processed, and returns the
-# stream's output table. Output and checkpoint go to a fresh run folder.
+# stream's output table. Output and checkpoint go to a fresh run folder. A batch
+# takes up to ``files_per_batch`` files, so a long backlog is worked off in parts.
 
+FILES_PER_BATCH = 1000
 
-def stream_runway_ident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def stream_runway_ident_counts(
+    spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Runway counts per low-end identifier, kept by a streaming aggregation."""
     run = new_run_dir(spark, "stream_runway_ident_counts")
     source, glob = table_stream_source(spark, data_dir, "runways")
     return streaming.run_runway_ident_counts(
-        spark, source, f"{run}/out", f"{run}/checkpoint", glob=glob
+        spark, source, f"{run}/out", f"{run}/checkpoint", glob=glob, max_files_per_trigger=files_per_batch
     )
 
 
-def stream_edit_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_edit_dedup(
+    spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The airport edit feed streamed with re-delivered copies dropped."""
     run = new_run_dir(spark, "stream_edit_dedup")
     source, glob = table_stream_source(spark, data_dir, "airport_edits")
-    return streaming.run_edit_dedup(spark, source, f"{run}/out", f"{run}/checkpoint", glob=glob)
+    return streaming.run_edit_dedup(
+        spark, source, f"{run}/out", f"{run}/checkpoint", glob=glob, max_files_per_trigger=files_per_batch
+    )
 
 
-def stream_edit_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_edit_counts_watermarked(
+    spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Edits per hour made, each hour final after a two-hour lateness allowance."""
     run = new_run_dir(spark, "stream_edit_counts_watermarked")
     source, glob = table_stream_source(spark, data_dir, "airport_edits")
     return streaming.run_hourly_edit_counts(
-        spark, source, f"{run}/out", f"{run}/checkpoint", glob=glob
+        spark, source, f"{run}/out", f"{run}/checkpoint", glob=glob, max_files_per_trigger=files_per_batch
     )
 
 
-def stream_airports_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_airports_after_edits(
+    spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The airports table kept current by streaming the edit feed onto it."""
     run = new_run_dir(spark, "stream_airports_after_edits")
     source, glob = table_stream_source(spark, data_dir, "airport_edits")
@@ -527,4 +539,5 @@ def stream_airports_after_edits(spark: SparkSession, data_dir: str) -> DataFrame
         f"{run}/out",
         f"{run}/checkpoint",
         glob=glob,
+        max_files_per_trigger=files_per_batch,
     )

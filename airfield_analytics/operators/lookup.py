@@ -8,12 +8,12 @@ lowest ``id`` wins, so the answer does not depend on file order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airfield_analytics.functions.casefold import case_fold, case_variants, fold_text
 from airfield_analytics.functions.literals import row_literal
-from airfield_analytics.schemas import COUNTRIES
 
 COUNTRY = "country"
 
@@ -45,26 +45,6 @@ def find_country(
     return (country_by_code if is_code else country_by_name)(spark, countries, ref)
 
 
-def airports_in_country(
-    spark: SparkSession, airports: DataFrame, country: DataFrame
-) -> DataFrame:
-    """Airports whose ``isoCountry`` matches the country's code, ignoring case.
-
-    ``country`` is a lookup result, at most one row, so broadcasting it is
-    safe at any scale. Each airport row gains the ``country`` struct.
-    """
-    one = country.select(
-        F.struct(*COUNTRIES.names).alias(COUNTRY),
-        case_fold(spark, "code").alias("_code_key"),
-    ).limit(1)
-    return (
-        airports.join(
-            F.broadcast(one), case_fold(spark, "isoCountry") == F.col("_code_key"), "inner"
-        )
-        .drop("_code_key")
-    )
-
-
 def airports_of_country(
     spark: SparkSession,
     countries: DataFrame,
@@ -102,27 +82,37 @@ def country_name_collisions(spark: SparkSession, countries: DataFrame) -> DataFr
     identical rows count once. The countries table is a fixed reference
     list, so match groups hold a handful of rows at most.
     """
-    distinct = countries.select("id", "code", "name").dropDuplicates(["id"])
-    parts = []
-    for kind in ("name", "code"):
-        keyed = distinct.select("id", "code", case_fold(spark, kind).alias("_k"))
-        groups = (
-            keyed.groupBy("_k")
-            .agg(
-                F.min(F.struct("code", "id")).getField("id").alias("winner_id"),
-                F.count(F.lit(1)).alias("_n"),
-            )
-            .where(F.col("_n") >= 2)
-            .drop("_n")
-        )
-        members = keyed.join(groups, "_k", "left_semi").select("_k", "id")
-        a, b = members.alias("a"), members.alias("b")
-        pairs = (
-            a.join(b, (F.col("a._k") == F.col("b._k")) & (F.col("a.id") < F.col("b.id")))
-            .select(F.col("a._k").alias("_k"), F.col("a.id").alias("first_id"),
-                    F.col("b.id").alias("second_id"))
-            .join(groups, "_k")
-            .select(F.lit(kind).alias("kind"), "first_id", "second_id", "winner_id")
-        )
-        parts.append(pairs)
-    return parts[0].unionByName(parts[1])
+    keyed = countries.select("id", "code", "name").dropDuplicates(["id"]).select(
+        "id", "code",
+        F.explode(F.create_map(
+            F.lit("name"), case_fold(spark, "name"), F.lit("code"), case_fold(spark, "code")
+        )).alias("kind", "_k"),
+    )
+    group = Window.partitionBy("kind", "_k")
+    members = (
+        keyed.withColumn("winner_id", F.min(F.struct("code", "id")).over(group)["id"])
+        .withColumn("_n", F.count(F.lit(1)).over(group))
+        .where("_n > 1")
+        .select("kind", "_k", "id", "winner_id")
+    )
+    others = members.select("kind", "_k", F.col("id").alias("second_id"))
+    return (
+        members.withColumnRenamed("id", "first_id").join(others, ["kind", "_k"])
+        .where("first_id < second_id")
+        .select("kind", "first_id", "second_id", "winner_id")
+    )
+
+
+def country_without_airports(
+    spark: SparkSession, found: Row, country: T.StructType, airport: T.DataType, runways: T.DataType
+) -> DataFrame:
+    """The country query's row for a known country that has no airports.
+
+    ``airport`` is null and ``runways`` empty; the types are those of the
+    query's columns.
+    """
+    return spark.range(1).select(
+        row_literal(found, country).alias(COUNTRY),
+        F.lit(None).cast(airport).alias("airport"),
+        F.array().cast(runways).alias("runways"),
+    )

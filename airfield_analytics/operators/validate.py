@@ -190,35 +190,6 @@ def validate_tables(raws: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def typed_violations(typed: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rule breaks that only a table arriving already typed can have.
-
-    Optional text must be null rather than ``""`` and keyword lists must not
-    hold empty pieces; required text must not be empty. The loaders never
-    produce such rows, but typed tables from elsewhere may.
-    """
-    checks: list[Column] = []
-    for f in spec.fields:
-        c = F.col(f.name)
-        if f.kind in ("text", "opt_text"):
-            checks.append(F.when(c == F.lit(""), F.lit(f"{f.name} is empty")))
-        if f.kind == "text":
-            checks.append(F.when(c.isNull(), F.lit(f"{f.name} is empty")))
-        if f.kind == "keywords":
-            checks.append(
-                F.when(
-                    F.exists(F.coalesce(c, F.array()), lambda k: k == F.lit("")),
-                    F.lit(f"{f.name} cannot contain empty strings"),
-                )
-            )
-    msgs = F.array_compact(F.array(*checks))
-    return (
-        typed.select(F.col("id"), msgs.alias(VIOLATIONS))
-        .where(F.size(VIOLATIONS) > 0)
-        .select(F.lit(spec.name).alias("table"), "id", F.explode(VIOLATIONS).alias("violation"))
-    )
-
-
 # -- the same rules in SQL ---------------------------------------------------------
 #
 # Used for reference queries that restate a job's result in plain SQL

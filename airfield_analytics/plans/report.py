@@ -1,4 +1,4 @@
-"""The airfield report: four sections in one document row.
+"""The airfield report: four sections of rows.
 
 * ``countriesWithHighestNumberOfAirports``: top ``k`` countries by airports;
 * ``countriesWithLowestNumberOfAirports``: bottom ``k``, zeros included;
@@ -8,17 +8,16 @@
 Country codes are matched exactly here (unlike the country query, which
 ignores case), so an airport filed under ``us`` does not count for ``US``.
 
-Each section is an ordinary lazy DataFrame (see ``report_sections``). The
-document folds each one into a single array column and puts the four
-one-row results side by side with a union and an aggregate, so no join is
-needed. Two sections are top-k lists and the third has one entry per
-country of the fixed countries table, so the document row stays small
-however large airports and runways grow.
+Surface is free text and its variety grows with the runways, so the report is
+a table with a row per entry rather than one document: no row and no task
+ever holds a whole section.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airfield_analytics.operators.aggregates import runway_ident_counts, surfaces_per_country
@@ -46,37 +45,14 @@ def report_sections(
     }
 
 
-def _fold(df: DataFrame, sort_keys: list[Column], fields: list[str]) -> Column:
-    """Aggregate expression: the rows of ``df`` as one sorted array of structs."""
-    keyed = F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(sort_keys)], *fields)
-    ordered = F.sort_array(F.collect_list(keyed))
-    return F.transform(ordered, lambda s: F.struct(*[s[f].alias(f) for f in fields]))
-
-
 def report(countries: DataFrame, airports: DataFrame, runways: DataFrame, k: int = 10) -> DataFrame:
-    """The report as one row with the four section arrays."""
-    s = report_sections(countries, airports, runways, k)
-    folded = {
-        SECTIONS[0]: s[SECTIONS[0]].agg(_fold(s[SECTIONS[0]], [F.col("rank")], ["country", "count"]).alias("v")),
-        SECTIONS[1]: s[SECTIONS[1]].agg(_fold(s[SECTIONS[1]], [F.col("rank")], ["country", "count"]).alias("v")),
-        SECTIONS[2]: s[SECTIONS[2]].agg(
-            _fold(
-                s[SECTIONS[2]],
-                [F.col("country.code"), F.col("country.id")],
-                ["country", "runwayTypes"],
-            ).alias("v")
-        ),
-        SECTIONS[3]: s[SECTIONS[3]].agg(_fold(s[SECTIONS[3]], [F.col("rank")], ["runwayId", "count"]).alias("v")),
-    }
-    types = {name: df.schema["v"].dataType for name, df in folded.items()}
-    parts = []
-    for name, df in folded.items():
-        cols = [
-            (F.col("v") if other == name else F.lit(None).cast(types[other])).alias(other)
-            for other in SECTIONS
-        ]
-        parts.append(df.select(*cols))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in SECTIONS])
+    """All sections: ``section, rank, country, surface, runwayId, count``.
+
+    Columns that a section does not have are null.
+    """
+    parts = [
+        df.withColumn("section", F.lit(name))
+        for name, df in report_sections(countries, airports, runways, k).items()
+    ]
+    both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return both.select("section", "rank", "country", "surface", "runwayId", "count")

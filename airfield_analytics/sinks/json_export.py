@@ -20,5 +20,5 @@ def export_query_json(rows: DataFrame, path: str) -> None:
 
 
 def export_report_json(report: DataFrame, path: str) -> None:
-    """Write the report document as a single JSON object with four arrays."""
-    report.coalesce(1).write.mode("errorifexists").json(path)
+    """Write the report as JSON lines, one for each entry of a section."""
+    report.write.mode("errorifexists").json(path)

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from airfield_analytics.functions.casefold import case_fold, fold_text
 from airfield_analytics.functions.literals import row_literal
 from airfield_analytics.operators.joins import airports_with_runways
-from airfield_analytics.operators.lookup import find_country
+from airfield_analytics.operators.lookup import country_without_airports, find_country
 from airfield_analytics.sources.raw import path_exists
 
 RUN = "run"
@@ -88,8 +88,8 @@ def read_latest(
 
 
 def materialize_report(report: DataFrame, root: str) -> str:
-    """Store the one-row report document as a new run."""
-    return materialize(report.coalesce(1), root)
+    """Store the report as a new run."""
+    return materialize(report, root)
 
 
 def read_report(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -158,8 +158,13 @@ def read_country_results(
     run = latest_run(spark, root)
     run_dir = f"{root.rstrip('/')}/{RUN}={run}"
     direct = _PLAIN_VALUE.fullmatch(key) and path_exists(spark, f"{run_dir}/{folder}")
-    return (
+    stored = (
         read_latest(spark, root, schema, folder if direct else None, run)
         .where(F.col(COUNTRY_KEY) == F.lit(key))
         .select(row_literal(found, countries.schema).alias("country"), "airport", "runways")
     )
+    if not direct and stored.isEmpty():
+        return country_without_airports(
+            spark, found, countries.schema, schema["airport"].dataType, schema["runways"].dataType
+        )
+    return stored

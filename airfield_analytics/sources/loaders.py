@@ -16,7 +16,7 @@ Parquet table partitioned by ``rejected``:
 The source is read once, however large; the quarantine columns are null on
 valid rows and cost next to nothing in Parquet. ``strict=True`` fails the
 load when any row is rejected, after the quarantine has been written so
-that every violation can be inspected. ``out_dir`` must not exist yet.
+that every violation can be inspected; it therefore needs ``out_dir``. ``out_dir`` must not exist yet.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ from airfield_analytics.operators.validate import (
     violation_messages,
 )
 from airfield_analytics.schemas import AIRPORTS, COUNTRIES, RUNWAYS, TableSpec, require_headers
-from airfield_analytics.sources.raw import read_table
+from airfield_analytics.sources.raw import path_exists, read_table
 
 # Reference SQL for the typed tables (DuckDB dialect, over the raw tables).
 LOAD_COUNTRIES_SQL = sql_valid_rows(COUNTRIES)
@@ -51,12 +51,16 @@ class RejectedRowsError(ValueError):
     """Strict loading found rows that break the table's rules."""
 
 
-def _raise_if_rejected(rejected: DataFrame, table: str, where: str | None) -> None:
-    sample = rejected.select(VIOLATIONS).limit(5).collect()
-    if sample:
-        shown = "; ".join(", ".join(r[VIOLATIONS]) for r in sample)
-        place = f" (quarantine: {where})" if where else ""
-        raise RejectedRowsError(f"{table}: rows rejected{place}: {shown}")
+def _raise_if_rejected(rejected: DataFrame, table: str, where: str) -> None:
+    """Fail with the number of rows per broken rule, if there are any."""
+    rule = F.substring_index("violation", ": ", 1)  # what follows is the row's own value
+    broken = (
+        rejected.select(F.explode(VIOLATIONS).alias("violation"))
+        .groupBy(rule.alias("rule")).agg(F.count(F.lit(1)).alias("rows")).orderBy("rule").collect()
+    )
+    if broken:
+        shown = "; ".join(f"{r['rule']} ({r['rows']})" for r in broken)
+        raise RejectedRowsError(f"{table}: rows rejected (all in quarantine: {where}): {shown}")
 
 
 def load_table(
@@ -70,10 +74,7 @@ def load_table(
     require_headers(raw, spec.headers, spec.name)
     if out_dir is None:
         if strict:
-            bad = raw.where(~is_valid(raw, spec)).select(
-                violation_messages(raw, spec).alias(VIOLATIONS)
-            )
-            _raise_if_rejected(bad, spec.name, None)
+            raise ValueError("a strict load needs out_dir, where it leaves the rejected rows")
         return valid_rows(raw, spec)
 
     # Messages and the raw record are only built for rejected rows.
@@ -153,19 +154,31 @@ def load_runways(raw: DataFrame, **kw) -> DataFrame:
 # -- lazily typed tables from a data folder -----------------------------------
 
 
+def _typed(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """A table that ``load_table`` wrote to ``<name>.loaded``, or else the valid raw rows.
+
+    The written table needs no more checks, so a job reads only the columns
+    that it uses.
+    """
+    loaded = f"{data_dir.rstrip('/')}/{spec.name}.loaded"
+    if path_exists(spark, loaded):
+        return read_loaded(spark, loaded, spec)
+    return valid_rows(read_table(spark, data_dir, spec.name), spec)
+
+
 def countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid typed countries of ``data_dir`` (lazy)."""
-    return valid_rows(read_table(spark, data_dir, "countries"), COUNTRIES)
+    return _typed(spark, data_dir, COUNTRIES)
 
 
 def airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid typed airports of ``data_dir`` (lazy)."""
-    return valid_rows(read_table(spark, data_dir, "airports"), AIRPORTS)
+    return _typed(spark, data_dir, AIRPORTS)
 
 
 def runways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid typed runways of ``data_dir`` (lazy)."""
-    return valid_rows(read_table(spark, data_dir, "runways"), RUNWAYS)
+    return _typed(spark, data_dir, RUNWAYS)
 
 
 def airport_edits(spark: SparkSession, data_dir: str) -> DataFrame:

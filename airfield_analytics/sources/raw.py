@@ -51,8 +51,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from a folder holding ``<name>.parquet``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read table ``name`` from ``<name>.parquet`` or else ``<name>.csv`` in a folder."""
+    path = table_path(data_dir, name)
+    csv = f"{path.removesuffix('.parquet')}.csv"
+    if not path_exists(spark, path) and path_exists(spark, csv):
+        return scan_csv(spark, csv)
+    return spark.read.parquet(path)
 
 
 def scan_csv(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:

@@ -27,7 +27,4 @@ def empty_dir(spark, sf0001):
 def test_job_runs_on_empty_tables(spark, empty_dir, name):
     df = _jobs()[name](spark, empty_dir)
     rows = df.collect()
-    if name in ("report", "materialize_report"):
-        assert len(rows) == 1 and all(len(v) == 0 for v in rows[0])
-    elif name != "export_report_json":
-        assert rows == []
+    assert rows == []

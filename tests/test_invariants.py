@@ -36,7 +36,7 @@ def test_report_json_round_trip(spark, sf0001, tmp_dir):
     sinks.export_report_json(doc, out)
     back = spark.read.schema(doc.schema).json(out)
     # JSON leaves out null fields; read back with the schema they return as null.
-    assert back.collect() == doc.collect()
+    assert _rows(back) == _rows(doc)
 
 
 def test_query_json_round_trip(spark, sf0001, tmp_dir):

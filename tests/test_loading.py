@@ -133,13 +133,35 @@ def test_load_writes_typed_table_and_quarantine_in_one_pass(spark, tmp_dir):
 def test_strict_load_fails_after_writing_the_quarantine(spark, tmp_dir):
     raw = raw_runways(spark, [runway(1, "A"), runway(2, "B", width_ft="wide")])
     out = os.path.join(tmp_dir, "runways")
-    with pytest.raises(RejectedRowsError, match="width is not a number: wide"):
+    with pytest.raises(RejectedRowsError, match=r"width is not a number \(1\)"):
         load_table(raw, RUNWAYS, out_dir=out, strict=True)
     assert [r["id"] for r in read_quarantine(spark, out, RUNWAYS).collect()] == ["2"]
-    with pytest.raises(RejectedRowsError):
+    with pytest.raises(ValueError, match="out_dir"):
         load_table(raw, RUNWAYS, strict=True)
 
 
+def test_strict_load_keeps_every_bad_row(spark, tmp_dir):
+    raw = raw_runways(spark, [runway(i, "A", width_ft=f"bad{i}") for i in range(20)])
+    out = os.path.join(tmp_dir, "many")
+    with pytest.raises(RejectedRowsError, match=r"width is not a number \(20\)"):
+        load_table(raw, RUNWAYS, out_dir=out, strict=True)
+    assert read_quarantine(spark, out, RUNWAYS).count() == 20
+
+
+def test_jobs_can_load_strictly(spark, odd):
+    from airfield_analytics import jobs
+
+    with pytest.raises(RejectedRowsError):
+        jobs.load_runways(spark, odd, strict=True)
+
+
+def test_numbers_followed_by_a_line_break_are_rejected(spark):
+    from airfield_analytics.functions.normalize import parse_long
+
+    df = spark.createDataFrame([("12",), ("12\n",), ("+7",)], "x string")
+    assert [r[0] for r in df.select(parse_long(F.col("x"))).collect()] == [12, None, 7]
+
+
 def test_runway_typing(spark):
     raw = raw_runways(
         spark,
@@ -180,15 +202,6 @@ def test_csv_round_trip_keeps_values(spark, tmp_dir):
     assert back["2"]["surface"] == 'say "hi", ok'
 
 
-def test_typed_violations_catch_empty_optionals(spark):
-    typed = spark.createDataFrame(
-        [(1, "AA", "A", "EU", "w", ["", "x"]), (2, "BB", "B", "EU", "w", ["x"])],
-        COUNTRIES.typed_schema,
-    )
-    got = [(r.id, r.violation) for r in validate.typed_violations(typed, COUNTRIES).collect()]
-    assert got == [(1, "keywords cannot contain empty strings")]
-
-
 def test_loading_an_empty_table_writes_and_reads_back(spark, tmp_dir):
     raw = raw_countries(spark, [])
     out = os.path.join(tmp_dir, "empty")

@@ -120,18 +120,15 @@ def test_collisions_brute_force_on_odd_countries(spark, odd):
     assert got == expected
 
 
-def test_airports_in_country_match_code_ignoring_case(spark):
+def test_airports_of_a_country_match_code_ignoring_case(spark):
     from conftest import airport, raw_airports
     from airfield_analytics.schemas import AIRPORTS
 
-    c = _countries(spark)
     a = load_table(
         raw_airports(spark, [airport(1, "A", "PE"), airport(2, "B", "pe"), airport(3, "C", "PEX"),
                              airport(4, "D", "US")]),
         AIRPORTS,
     )
-    one = lookup.country_by_code(spark, c, "PE")
-    got = lookup.airports_in_country(spark, a, one)
-    assert sorted(r.id for r in got.collect()) == [1, 2]
-    assert {r.country.code for r in got.select("country").collect()} == {"PE"}
-    assert got.where(F.col("country").isNull()).count() == 0
+    got = lookup.airports_of_country(spark, _countries(spark), a, "PE").collect()
+    assert sorted(r.id for r in got) == [1, 2]
+    assert {r.country.code for r in got} == {"PE"}

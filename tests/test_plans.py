@@ -97,31 +97,50 @@ def test_country_query_by_name_equals_the_query_by_its_code(spark, sf0001):
     assert jobs.country_query_by_name(spark, sf0001, "no such country").count() == 0
 
 
-def test_report_sections_equal_the_ranked_queries(spark, sf001):
-    doc = jobs.report(spark, sf001).collect()[0]
-
-    def flat(entries):
-        return [(e.country.id, e.country.code, e["count"]) for e in entries]
-
-    most = [(r.id, r.code, r["count"]) for r in jobs.most_airports(spark, sf001).orderBy("rank").collect()]
-    fewest = [(r.id, r.code, r["count"]) for r in jobs.fewest_airports(spark, sf001).orderBy("rank").collect()]
-    assert flat(doc.countriesWithHighestNumberOfAirports) == most
-    assert flat(doc.countriesWithLowestNumberOfAirports) == fewest
-
-    idents = [(r.runwayId, r["count"])
-              for r in jobs.common_runway_idents(spark, sf001).orderBy("rank").collect()]
-    assert [(e.runwayId, e["count"]) for e in doc.mostCommonRunwayIdentifications] == idents
-
-    surfaces = sorted((r.code, r.id, tuple(r.runwayTypes))
-                      for r in jobs.surfaces_per_country(spark, sf001).collect())
-    assert [(e.country.code, e.country.id, tuple(e.runwayTypes))
-            for e in doc.runwaysPerCountry] == surfaces
-
-
-def test_surfaces_join_meets_per_ident_aggregates(spark, sf0001):
-    lines = _optimized(jobs.surfaces_per_country(spark, sf0001)).splitlines()
-    join = next(i for i, line in enumerate(lines) if "Join Inner, (_ident" in line)
-    below = "\n".join(lines[join + 1:])
-    # Runways and airports are each reduced to one row per ident before they meet.
-    assert "Aggregate [airportIdentifier" in below and "collect_set(surface" in below
-    assert "Aggregate [identifier" in below and "collect_set(isoCountry" in below
+def test_report_equals_the_ranked_queries(spark, sf001):
+    rows = jobs.report(spark, sf001).collect()
+
+    def section(name, *fields):
+        return sorted(tuple(r[f] for f in fields) for r in rows if r.section == name)
+
+    def ranked(job, name):
+        return sorted((r["rank"], r[name], r["count"]) for r in job(spark, sf001).collect())
+
+    most = [(r, c.code, n) for r, c, n in section("countriesWithHighestNumberOfAirports", "rank", "country", "count")]
+    fewest = [(r, c.code, n) for r, c, n in section("countriesWithLowestNumberOfAirports", "rank", "country", "count")]
+    assert most == ranked(jobs.most_airports, "code")
+    assert fewest == ranked(jobs.fewest_airports, "code")
+    assert section("mostCommonRunwayIdentifications", "rank", "runwayId", "count") == ranked(
+        jobs.common_runway_idents, "runwayId")
+    surfaces = [(r.code, r.surface) for r in jobs.surfaces_per_country(spark, sf001).collect()]
+    got = [(r.country.code, r.surface) for r in rows if r.section == "runwaysPerCountry"]
+    assert sorted(got, key=str) == sorted(surfaces, key=str)
+
+
+def test_surfaces_are_never_gathered(spark, sf0001):
+    plan = _plan(jobs.report(spark, sf0001))
+    assert "collect_set" not in plan and "collect_list" not in plan
+
+
+def test_collisions_scan_the_countries_twice_at_most(spark, sf0001):
+    assert _plan(jobs.country_name_collisions(spark, sf0001)).count("FileScan parquet") <= 2
+
+
+def test_jobs_agree_on_raw_csv_and_loaded_tables(spark, sf0001, tmp_dir):
+    import os
+
+    from airfield_analytics.schemas import AIRPORTS, COUNTRIES, RUNWAYS
+    from airfield_analytics.sources import load_table, read_table
+    from airfield_analytics.sources.raw import write_csv
+
+    csv, loaded = os.path.join(tmp_dir, "csv"), os.path.join(tmp_dir, "loaded")
+    for spec in (COUNTRIES, AIRPORTS, RUNWAYS):
+        raw = read_table(spark, sf0001, spec.name)
+        write_csv(raw, os.path.join(csv, f"{spec.name}.csv"))
+        load_table(raw, spec, out_dir=os.path.join(loaded, f"{spec.name}.loaded"))
+    for job in (jobs.report, jobs.country_query):
+        want = sorted(map(str, job(spark, sf0001).collect()))
+        assert want and sorted(map(str, job(spark, loaded).collect())) == want
+        assert sorted(map(str, job(spark, csv).collect())) == want
+    scan = [x for x in _plan(jobs.runway_ident_counts(spark, loaded)).splitlines() if "FileScan" in x]
+    assert "leIdent" in scan[0] and "surface" not in scan[0] and "width" not in scan[0]

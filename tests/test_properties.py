@@ -136,8 +136,12 @@ def test_surfaces_per_country_property(spark, country_rows, airport_rows, runway
         raw_runways(spark, [runway(rid, ident, surface=s) for rid, ident, s in runway_rows]),
         RUNWAYS,
     )
-    got = {(r.country.id, r.country.code): r.runwayTypes
-           for r in aggregates.surfaces_per_country(countries, airports, runways).collect()}
+    got = {}
+    for r in aggregates.surfaces_per_country(countries, airports, runways).collect():
+        of = got.setdefault((r.country.id, r.country.code), [])
+        if r.surface is not None:
+            of.append(r.surface)
+    got = {k: sorted(v) for k, v in got.items()}
     want = {}
     for cid, code in c_by_id.items():
         idents = {ident for _, ident, acode in airport_rows if acode == code}

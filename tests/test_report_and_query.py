@@ -90,12 +90,22 @@ def test_top_and_bottom_lists_rank_with_ties_by_code(tables):
     assert topk.most_airports(counts, 50).count() == 7
 
 
+def _surfaces(rows):
+    """``{code: surfaces}`` from one row per country and surface."""
+    found = {}
+    for r in rows:
+        found.setdefault(r.country.code, []).append(r.surface)
+    return {code: sorted(s for s in v if s is not None) for code, v in found.items()}
+
+
 def test_surfaces_per_country(tables):
-    got = {r.country.code: r.runwayTypes for r in aggregates.surfaces_per_country(*tables).collect()}
+    rows = aggregates.surfaces_per_country(*tables).collect()
+    got = _surfaces(rows)
     # Case and trailing spaces make different types; V3 ("ve") is left out;
     # BB has no runways (absent); CC has runways without surface ([]);
     # the repeated DD row merges; unknown airports and countries drop out.
     assert got == {"VE": ["ASP", "ASP ", "asp"], "AA": ["TURF"], "CC": [], "DD": ["DIRT"]}
+    assert len(rows) == 6  # a country without stated surfaces has one row
 
 
 def test_surfaces_per_country_with_a_hot_ident(spark):
@@ -126,8 +136,7 @@ def test_surfaces_per_country_with_a_hot_ident(spark):
     rows += [runway(900, "TWO", surface="DIRT"), runway(901, "NUL"), runway(902, "NUL", surface="")]
     runways = load_table(raw_runways(spark, rows), RUNWAYS)
 
-    got = {r.country.code: r.runwayTypes
-           for r in aggregates.surfaces_per_country(countries, airports, runways).collect()}
+    got = _surfaces(aggregates.surfaces_per_country(countries, airports, runways).collect())
 
     # Brute force over the same rows: every surface of every runway whose
     # ident names an airport of the country.
@@ -156,29 +165,41 @@ def test_runway_ident_counts_are_exact_text(tables):
     assert top == [(1, "H1", 4), (2, "09", 2), (3, "08", 1)]
 
 
-def test_report_document(tables):
-    doc = report(*tables, k=2).collect()
-    assert len(doc) == 1
-    d = doc[0]
-    assert [(e.country.code, e["count"]) for e in d.countriesWithHighestNumberOfAirports] == [
-        ("VE", 4), ("AA", 1)]
-    assert [(e.country.code, e["count"]) for e in d.countriesWithLowestNumberOfAirports] == [
-        ("ZZ", 0), ("AA", 1)]
-    assert [e.country.code for e in d.runwaysPerCountry] == ["AA", "CC", "DD", "VE"]
-    assert [(e.runwayId, e["count"]) for e in d.mostCommonRunwayIdentifications] == [
-        ("H1", 4), ("09", 2)]
+def test_report_rows(tables):
+    rows = report(*tables, k=2).collect()
+
+    def ranked(section, name):
+        return [(r["rank"], name(r), r["count"]) for r in rows if r.section == section]
 
+    assert sorted(ranked("countriesWithHighestNumberOfAirports", lambda r: r.country.code)) == [
+        (1, "VE", 4), (2, "AA", 1)]
+    assert sorted(ranked("countriesWithLowestNumberOfAirports", lambda r: r.country.code)) == [
+        (1, "ZZ", 0), (2, "AA", 1)]
+    assert sorted(ranked("mostCommonRunwayIdentifications", lambda r: r.runwayId)) == [
+        (1, "H1", 4), (2, "09", 2)]
+    assert _surfaces(r for r in rows if r.section == "runwaysPerCountry") == {
+        "VE": ["ASP", "ASP ", "asp"], "AA": ["TURF"], "CC": [], "DD": ["DIRT"]}
 
-def test_report_sections_equal_the_document(tables):
+
+def test_report_sections_equal_the_report(tables):
     sections = report_sections(*tables, k=2)
-    doc = report(*tables, k=2).collect()[0]
-    assert len(doc.runwaysPerCountry) == sections["runwaysPerCountry"].count()
+    assert sum(df.count() for df in sections.values()) == report(*tables, k=2).count()
+
 
+def test_report_on_empty_tables_has_no_rows(tables):
+    assert report(*(t.limit(0) for t in tables)).collect() == []
 
-def test_report_on_empty_tables_is_one_row_of_empty_lists(spark, tables):
-    countries, airports, runways = (t.limit(0) for t in tables)
-    doc = report(countries, airports, runways).collect()
-    assert len(doc) == 1 and all(len(v) == 0 for v in doc[0])
+
+def test_runways_with_their_airport_and_country(tables):
+    countries, airports, runways = tables
+    pairs = joins.airport_runways(airports, runways)
+    got = sorted((r.airport.id, r.runway.id) for r in pairs.collect())
+    assert got == [(10, 100), (10, 101), (11, 102), (12, 103), (13, 104), (13, 104), (20, 105),
+                   (40, 106), (40, 107), (50, 109), (60, 110)]
+    with_country = sorted((r.country.code, r.runway.id)
+                          for r in joins.country_runways(countries.dropDuplicates(), pairs).collect())
+    assert with_country == [("AA", 105), ("CC", 106), ("CC", 107), ("DD", 109), ("VE", 100),
+                            ("VE", 101), ("VE", 102), ("VE", 104), ("VE", 104)]
 
 
 def test_country_query_rows(spark, tables):
@@ -201,7 +222,10 @@ def test_country_query_airport_without_runways_and_unknown_country(spark, tables
     rows = country_query(spark, *tables, "BB").collect()
     assert [(r.airport.id, r.runways) for r in rows] == [(30, [])]
     assert country_query(spark, *tables, "NOPE").count() == 0
-    assert country_query(spark, *tables, "ZZ").count() == 0
+    # A known country without airports is told from an unknown one.
+    for ref, is_code in (("zz", True), ("nowhere", False)):
+        rows = country_query(spark, *tables, ref, is_code).collect()
+        assert [(r.country.code, r.airport, r.runways) for r in rows] == [("ZZ", None, [])]
 
 
 def test_unknown_country_airports(spark, tables):
@@ -238,3 +262,15 @@ def test_orphan_and_stale_runways(spark, tables):
     # other than airport 1 are stale.
     stale = sorted(r.id for r in quality.stale_airport_refs(airports, runways).collect())
     assert stale == [100, 101, 102, 103, 104, 105, 106, 107, 109, 110]
+
+
+def test_continent_mismatches_on_known_rows(spark):
+    from airfield_analytics.operators import quality
+
+    countries = load_table(raw_countries(spark, [country(1, "AA", "Alpha"), country(2, "BB", "Bravo")]), COUNTRIES)
+    own = {r.code: r.continent for r in countries.collect()}
+    airports = load_table(raw_airports(spark, [
+        airport(1, "A1", "AA", continent=own["AA"]), airport(2, "A2", "AA", continent="XX"),
+        airport(3, "B1", "BB", continent="XX"), airport(4, "Q1", "QQ", continent="XX"),
+    ]), AIRPORTS)
+    assert sorted(r.id for r in quality.continent_mismatches(countries, airports).collect()) == [2, 3]

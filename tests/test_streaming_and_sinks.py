@@ -115,12 +115,12 @@ def test_materialized_report_is_replaced_by_a_rerun(spark, sf0001, tmp_dir):
     root = os.path.join(tmp_dir, "report")
     doc = report(c, a, r)
     sinks.materialize_report(doc, root)
-    first = sinks.read_report(spark, root, doc.schema).collect()
-    assert first == doc.collect()
+    first = sorted(map(str, sinks.read_report(spark, root, doc.schema).collect()))
+    assert first == sorted(map(str, doc.collect()))
     smaller = report(c, a.where(F.col("isoCountry") != "US"), r)
     sinks.materialize_report(smaller, root)
-    again = sinks.read_report(spark, root, doc.schema).collect()
-    assert again == smaller.collect() and again != first
+    again = sorted(map(str, sinks.read_report(spark, root, doc.schema).collect()))
+    assert again == sorted(map(str, smaller.collect())) and again != first
 
 
 def test_materialized_country_results_equal_fresh_queries(spark, sf0001, tmp_dir):
@@ -157,7 +157,9 @@ def test_stored_country_results_for_unusual_codes(spark, tmp_dir):
         fresh = country_query(spark, c, a, r, ref)
         assert sorted(map(str, stored.collect())) == sorted(map(str, fresh.collect())), ref
     assert sinks.read_country_results(spark, c, root, schema, "üx").count() == 2
-    assert sinks.read_country_results(spark, c, root, schema, "ZZ").count() == 0
+    empty = sinks.read_country_results(spark, c, root, schema, "ZZ").collect()
+    assert [(r.country.code, r.airport, r.runways) for r in empty] == [("ZZ", None, [])]
+    assert sinks.read_country_results(spark, c, root, schema, "NOPE").count() == 0
 
 
 def test_query_json_omits_missing_fields_and_keeps_empty_lists(spark, sf0001, tmp_dir):
@@ -170,15 +172,14 @@ def test_query_json_omits_missing_fields_and_keeps_empty_lists(spark, sf0001, tm
     assert all(v is not None for d in docs for v in d["airport"].values())
 
 
-def test_report_json_is_one_object(spark, sf0001, tmp_dir):
+def test_report_json_has_a_line_for_each_entry(spark, sf0001, tmp_dir):
     c, a, r = countries(spark, sf0001), airports(spark, sf0001), runways(spark, sf0001)
     out = os.path.join(tmp_dir, "rjson")
     sinks.export_report_json(report(c, a, r), out)
-    lines = spark.read.text(out).collect()
-    assert len(lines) == 1
-    doc = json.loads(lines[0].value)
-    assert len(doc["countriesWithHighestNumberOfAirports"]) == 10
-    assert doc["mostCommonRunwayIdentifications"][0]["runwayId"] == "H1"
+    rows = [json.loads(x.value) for x in spark.read.text(out).collect()]
+    assert sum(r["section"] == "countriesWithHighestNumberOfAirports" for r in rows) == 10
+    top = [r for r in rows if r["section"] == "mostCommonRunwayIdentifications" and r["rank"] == 1]
+    assert top[0]["runwayId"] == "H1"
 
 
 def test_raw_table_reads_whole_file(spark, sf0001):
