@@ -44,9 +44,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has columns ``a`` and ``b`` (long); null ends and links of a
     node to itself are ignored, and so nodes without links are absent. In
-    each round every node merges with its smallest neighbour, and only links
-    between merged nodes go on, so their number falls fast and a star,
-    however large, is done at once. Every round is checkpointed.
+    each round every node merges with its smallest neighbour, that one with
+    its own, and so on, and only links between merged nodes go on. Their
+    number at least halves, and a star or path, however large, is done at
+    once. Every round is checkpointed.
     """
     links = checkpointed(links.where("a is not null and b is not null and a <> b").select("a", "b").distinct())
     labels = None
@@ -54,8 +55,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         merged = checkpointed(
             links.union(links.select("b", "a")).toDF("node", "other")
             .groupBy("node").agg(F.min("other").alias("other"))
-            .select("node", F.least("node", "other").alias("into"))
+            .select("node", F.least("node", "other").alias("into"), F.lit(True).alias("moved"))
         )
+        while not merged.where("moved").isEmpty():
+            onward = merged.select(F.col("node").alias("into"), F.col("into").alias("next"))
+            merged = checkpointed(
+                merged.join(onward, "into").select("node", F.col("next").alias("into"), (F.col("next") != F.col("into")).alias("moved"))
+            )
+        merged = merged.select("node", "into")
         if labels is None:
             labels = merged.withColumnRenamed("into", "component")
         else:

@@ -60,7 +60,7 @@ def with_host_and_path(urls: DataFrame) -> DataFrame:
 
 def _rule(rules: tuple[Rule, ...]) -> Column:
     """Name and verdict of the longest rule that fits, or null."""
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<name: string, verdict: string>")
     for rule in sorted(rules, key=lambda r: len(r.name)):
         fits = ((F.col("host") == rule.host) | F.col("host").endswith("." + rule.host)) & F.col("path").startswith(rule.path)
         found = F.when(fits, F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict"))).otherwise(found)
