@@ -79,6 +79,8 @@ def read_latest(
     full = T.StructType(list(schema.fields) + [T.StructField(RUN, T.StringType())])
     # Reading the run's own folder lists only that run's files.
     path = f"{root.rstrip('/')}/{RUN}={run}"
+    if not path_exists(spark, path):  # a run without rows has no folder
+        return spark.createDataFrame([], schema)
     if partition:
         path = f"{path}/{partition}"
     return spark.read.schema(full).option("basePath", root).parquet(path).drop(RUN)
