@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from airfield_analytics.llm.components import checkpointed
 
 BLOCK = 256
+#: Columns of a node's part in a meeting of two blocks.
+MEETINGS = "node long, table int, bucket long, block int, low int, high int"
 #: Columns that tell two blocks of a bucket from all others.
 _MEETING = ("bucket", "low", "high")
 #: Pairs that are looked at in one go.
@@ -48,13 +50,81 @@ def compare_in_buckets(
         members.join(buckets, "bucket")
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    )
+    return compare_meetings(_meetings(placed), facts, compare, schema)
+
+
+def compare_in_blocks(
+    members: DataFrame,
+    facts: DataFrame,
+    compare: Callable[[pa.Table, np.ndarray, np.ndarray], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Run ``compare`` on the pairs of members that share a block of a bucket.
+
+    ``members`` has ``node``, ``table``, ``bucket`` and its number of
+    ``blocks``. Each table deals its buckets anew, so members of a large
+    bucket meet others in every table, and the work grows with their number,
+    not with its square. ``facts`` is as above, but without ``keys``.
+    """
+    placed = members.withColumn("block", F.pmod(F.xxhash64("node", "table"), F.col("blocks")).cast("int"))
+    return compare_meetings(_meetings(placed.withColumn("with", F.col("block"))), facts, compare, schema)
+
+
+def meetings_between_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Meetings in which all members of a bucket meet those of other groups.
+
+    ``members`` has ``node``, ``table`` and ``bucket``; ``groups`` has each
+    node's ``group``. Members of a bucket's largest group have blocks of
+    their own, which do not meet each other, and a bucket of one group is left
+    out. So a large group costs little once it is known. The result is for
+    ``compare_meetings``.
+    """
+    grouped = checkpointed(members.select("node", "table", "bucket").join(groups, "node"))
+    sizes = grouped.groupBy("bucket", "group").agg(F.count("*").alias("n"))
+    mixed = checkpointed(
+        sizes.groupBy("bucket")
+        .agg(F.max(F.struct("n", "group")).alias("most"), F.sum("n").alias("n"), F.count("*").alias("groups"))
+        .where("groups > 1")
         .select(
-            "node", "table", "bucket", "block",
-            F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"),
+            "bucket", F.col("most.group").alias("largest"),
+            F.ceil(F.col("most.n") / BLOCK).cast("int").alias("own"),
+            F.ceil((F.col("n") - F.col("most.n")) / BLOCK).cast("int").alias("others"),
+        )
+    )
+    in_largest, spread = F.col("group") == F.col("largest"), F.xxhash64("node")
+    placed = (
+        grouped.join(mixed, "bucket")
+        .withColumn(
+            "block",
+            F.when(in_largest, F.pmod(spread, F.col("own")))
+            .otherwise(F.col("own") + F.pmod(spread, F.col("others"))).cast("int"),
         )
+        .withColumn(
+            "with",
+            F.explode(F.sequence(F.when(in_largest, F.col("own")).otherwise(0), F.col("own") + F.col("others") - 1)),
+        )
+    )
+    return _meetings(placed)
+
+
+def _meetings(placed: DataFrame) -> DataFrame:
+    """Members of ``block`` that are to meet those of the block ``with``."""
+    return placed.select(
+        "node", "table", "bucket", "block",
+        F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"),
     )
+
+
+def compare_meetings(
+    meetings: DataFrame,
+    facts: DataFrame,
+    compare: Callable[[pa.Table, np.ndarray, np.ndarray], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Run ``compare`` on the pairs of each meeting; see ``compare_in_buckets``."""
     return (
-        placed.join(facts, "node")
+        meetings.join(facts, "node")
         .repartition(*_MEETING).sortWithinPartitions(*_MEETING)
         .mapInArrow(_met(compare), schema)
     )
@@ -92,7 +162,7 @@ def _pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     ends = np.append(np.flatnonzero(new)[1:], len(rows))[np.cumsum(new) - 1]
     partners = ends - 1 - np.arange(len(rows))
     block, table = rows.column("block").to_numpy(), rows.column("table").to_numpy()
-    keys = list_matrix(rows, "keys")
+    keys = list_matrix(rows, "keys") if "keys" in rows.column_names else None
     single = meeting[:, 1] == meeting[:, 2]
     left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for begin, end in slices(partners):
@@ -101,10 +171,12 @@ def _pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         # Where two blocks meet, pairs within one of them are compared elsewhere.
         due = single[a] | (block[a] != block[b])
         a, b = a[due], b[due]
-        earlier = np.arange(keys.shape[1]) < table[a][:, None]
-        fresh = ~((keys[a] == keys[b]) & earlier).any(axis=1)
-        left.append(a[fresh])
-        right.append(b[fresh])
+        if keys is not None:
+            earlier = np.arange(keys.shape[1]) < table[a][:, None]
+            fresh = ~((keys[a] == keys[b]) & earlier).any(axis=1)
+            a, b = a[fresh], b[fresh]
+        left.append(a)
+        right.append(b)
     return np.concatenate(left), np.concatenate(right)
 
 
@@ -135,21 +207,3 @@ def least_reached(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         if (new == label).all():
             return label
         label = new
-
-
-def spanning_forest(n: int, a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Which of the links a-b connect all that the links connect, heaviest first."""
-    rank = np.empty(len(a), np.int64)
-    rank[np.argsort(weights, kind="stable")] = np.arange(len(a))
-    by_rank = np.argsort(rank)
-    label, chosen = np.arange(n), np.zeros(len(a), bool)
-    while True:
-        between = np.flatnonzero(label[a] != label[b])
-        if not len(between):
-            return chosen
-        best = np.full(n, -1)
-        np.maximum.at(best, label[a[between]], rank[between])
-        np.maximum.at(best, label[b[between]], rank[between])
-        picked = by_rank[np.unique(best[best >= 0])]
-        chosen[picked] = True
-        label = least_reached(n, label[a[picked]], label[b[picked]])[label]

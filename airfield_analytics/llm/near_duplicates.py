@@ -8,10 +8,12 @@ come near the threshold are compared by their full sets, so every link is
 exact.
 
 Documents with equal sets are one node from the start. The nodes of a bucket
-are compared in two rounds. The first confirms only as many of the likely
-links as hold each group together. The second confirms every possible link
-between groups that the first left apart. That finds the groups that all pairs
-would give, without looking at all pairs of a group by their sets.
+are compared in two rounds. The first deals large buckets into blocks, anew in
+each table, and confirms a few likely links of each node, which mostly hold a
+group together. The second looks for every link between groups that the first
+left apart: nodes whose sketches allow one meet again with the least hashes of
+their sets, which are whole sets for most texts and leave few pairs to confirm.
+That finds the groups that all pairs would give, without listing all pairs.
 
 Definitions for odd rows: a document without words (or without text) has an
 empty set and is linked with nothing. Rows that share a ``doc_id`` are one
@@ -30,7 +32,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airfield_analytics.llm import text_arrays as ta
-from airfield_analytics.llm.bucket_pairs import compare_in_buckets, list_matrix, shared_buckets, spanning_forest
+from airfield_analytics.llm.bucket_pairs import (
+    MEETINGS,
+    compare_in_blocks,
+    compare_meetings,
+    list_matrix,
+    meetings_between_groups,
+    shared_buckets,
+)
 from airfield_analytics.llm.components import broadcast_if_small, checkpointed, connected_components
 
 #: MinHash samples of a document, and the 64-bit words of its odd sketch.
@@ -39,6 +48,12 @@ SKETCH_WORDS = 16
 #: Pairs whose sketches say that they are less similar than the threshold by
 #: more than this are not compared further; it is four standard deviations.
 SKETCH_MARGIN = 0.1
+#: Likely links of a node that the first round confirms, each from other tables.
+FIRST_LINKS = 4
+#: Hashes of a set that meet in the second round. Only larger sets are judged
+#: by a part, and then within a margin of almost five standard deviations.
+LEAST_HASHES = 4096
+LEAST_MARGIN = 0.03
 
 _SIGNATURES = "doc_id long, n_shingles long, set_hash long, bands array<int>, sketch array<long>"
 
@@ -116,13 +131,13 @@ def _signer(k: int, bands: int, rows: int):
     return sign
 
 
-def _set_writer(k: int):
-    """Task function: the full shingle set of each text as packed 64-bit hashes."""
+def _set_writer(k: int, most: int | None = None):
+    """Task function: each text's shingle set, or its ``most`` least hashes, packed in order."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in ta.blocks(batches):
             hashes, first = _shingle_sets(block, k)
-            sets = [hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
+            sets = [hashes[a:b][:most].tobytes() for a, b in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays(
                 [block.rows.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "elements"]
             )
@@ -130,6 +145,15 @@ def _set_writer(k: int):
     return write
 
 
+def _common(x: np.ndarray, y: np.ndarray) -> int:
+    """How many hashes two sorted sets share."""
+    small, large = (x, y) if len(x) <= len(y) else (y, x)
+    if not len(small):
+        return 0
+    at = np.minimum(np.searchsorted(large, small), len(large) - 1)
+    return int((large[at] == small).sum())
+
+
 def _comparer(similarity: float):
     """Task function: the pairs whose sets are at least ``similarity`` alike."""
     percent = round(similarity * 100)
@@ -139,53 +163,100 @@ def _comparer(similarity: float):
             keep = []
             for x, y in zip(batch.column("elements_a"), batch.column("elements_b")):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                small, large = (x, y) if len(x) <= len(y) else (y, x)
-                at = np.minimum(np.searchsorted(large, small), len(large) - 1)
-                both = int((large[at] == small).sum())
+                both = _common(x, y)
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return compare
 
 
-def _likely(similarity: float, within_groups: bool):
-    """Comparison of a bucket's nodes by their sketches: pairs ``a, b`` to confirm.
+def _differing_bits(similarity: float) -> float:
+    """In how many bits the sketches of sets with this similarity differ.
 
     With n bits and k samples, sets of similarity J differ in about
     n / 2 * (1 - exp(-4 * k * (1 - J) / n)) bits.
     """
     bits = SKETCH_WORDS * 64
-    least = similarity if within_groups else similarity - SKETCH_MARGIN
-    most = bits / 2 * (1 - math.exp(-4 * SAMPLES * (1 - max(least, 0.0)) / bits))
+    return bits / 2 * (1 - math.exp(-4 * SAMPLES * (1 - max(similarity, 0.0)) / bits))
+
+
+def _near(rows: pa.Table, a: np.ndarray, b: np.ndarray, similarity: float) -> tuple[np.ndarray, ...]:
+    """The pairs whose sketches look at least ``similarity`` alike, and their differing bits."""
+    sketch = list_matrix(rows, "sketch").view(np.uint64)
+    differing = np.zeros(len(a), np.int64)
+    for i in range(0, len(a), 1 << 15):
+        part = slice(i, i + (1 << 15))
+        differing[part] = np.bitwise_count(sketch[a[part]] ^ sketch[b[part]]).sum(axis=1, dtype=np.int64)
+    near = differing <= _differing_bits(similarity)
+    return a[near], b[near], differing[near]
+
+
+def _nearest(similarity: float):
+    """Comparison of a block's nodes: the smaller node that looks most like each, if likely a copy."""
 
     def compare(rows: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-        node, sketch = rows.column("node").to_numpy(), list_matrix(rows, "sketch").view(np.uint64)
-        if not within_groups:
-            group = rows.column("group").to_numpy()
-            apart = group[a] != group[b]
-            a, b = a[apart], b[apart]
-        differing = np.zeros(len(a), np.int64)
-        for i in range(0, len(a), 1 << 15):
-            part = slice(i, i + (1 << 15))
-            differing[part] = np.bitwise_count(sketch[a[part]] ^ sketch[b[part]]).sum(axis=1, dtype=np.int64)
-        near = differing <= most
-        a, b, differing = a[near], b[near], differing[near]
-        if within_groups:
-            needed = spanning_forest(len(rows), a, b, -differing)
-            a, b = a[needed], b[needed]
-        a, b = node[a], node[b]
+        a, b, differing = _near(rows, a, b, similarity)
+        node = rows.column("node").to_numpy()
+        a, b = np.where(node[a] < node[b], a, b), np.where(node[a] < node[b], b, a)
+        order = np.lexsort((node[a], differing, b))
+        chosen = order[np.unique(b[order], return_index=True)[1]]
+        a, b, differing = a[chosen], b[chosen], differing[chosen]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(node[a]), pa.array(node[b]), pa.array(rows.column("table").to_numpy()[b]), pa.array(differing)],
+            ["a", "b", "table", "differing"],
+        )
+
+    return compare
+
+
+def _between_groups(rows: pa.Table, a: np.ndarray, b: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of different groups whose sketches allow a link."""
+    group = rows.column("group").to_numpy()
+    apart = group[a] != group[b]
+    return _near(rows, a[apart], b[apart], similarity - SKETCH_MARGIN)[:2]
+
+
+def _candidates(similarity: float):
+    """Comparison of a meeting's nodes: those that may have a link to another group."""
+
+    def compare(rows: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+        chosen = np.unique(np.concatenate(_between_groups(rows, a, b, similarity)))
+        found = rows.select([column.split()[0] for column in MEETINGS.split(", ")]).take(pa.array(chosen))
+        return found.combine_chunks().to_batches()[0] if len(found) else pa.RecordBatch.from_pylist([], found.schema)
+
+    return compare
+
+
+def _possible(similarity: float):
+    """Comparison of a meeting's nodes: the pairs whose least hashes allow a link."""
+
+    def compare(rows: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+        a, b = _between_groups(rows, a, b, similarity)
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("elements")]
+        keep = np.zeros(len(a), bool)
+        for i, (x, y) in enumerate(zip(a, b)):
+            x, y = sets[x], sets[y]
+            # Above the last hash of a cut set nothing is known.
+            cut = [s[-1] for s in (x, y) if len(s) == LEAST_HASHES]
+            if cut:
+                x, y = (s[: np.searchsorted(s, min(cut), "right")] for s in (x, y))
+            both = _common(x, y)
+            keep[i] = both >= (similarity - LEAST_MARGIN * bool(cut)) * (len(x) + len(y) - both) - 1e-6
+        a, b = rows.column("node").to_numpy()[a[keep]], rows.column("node").to_numpy()[b[keep]]
         return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
     return compare
 
 
+def _sets(docs: DataFrame, ids: DataFrame, k: int, most: int | None = None) -> DataFrame:
+    """``doc_id, elements``: the shingle sets of the documents with these ids."""
+    chosen = docs.join(broadcast_if_small(checkpointed(ids.distinct())), "doc_id", "left_semi")
+    return checkpointed(chosen.mapInArrow(_set_writer(k, most), "doc_id long, elements binary"))
+
+
 def _linked(docs: DataFrame, pairs: DataFrame, k: int, similarity: float) -> DataFrame:
     """The pairs ``a, b`` whose documents are alike by their full sets."""
-    ids = checkpointed(
-        pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    )
-    chosen = docs.join(broadcast_if_small(ids), "doc_id", "left_semi")
-    sets = checkpointed(chosen.mapInArrow(_set_writer(k), "doc_id long, elements binary"))
+    sets = _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), k)
     a = sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("elements_a"))
     b = sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("elements_b"))
     return checkpointed(
@@ -224,16 +295,24 @@ def near_duplicate_groups(
     members = nodes.select("node", F.posexplode("bands").alias("table", "key")).select(
         "node", "table", F.xxhash64("table", "key").alias("bucket")
     )
-    buckets = shared_buckets(members)
-    facts = nodes.select("node", "sketch", F.col("bands").alias("keys"))
-    likely = compare_in_buckets(members, buckets, facts, _likely(similarity, True), "a long, b long")
-    links = _linked(docs, checkpointed(likely.distinct()), shingle_words, similarity)
+    members = checkpointed(members.join(shared_buckets(members), "bucket"))
+    likely = compare_in_blocks(
+        members, nodes.select("node", "sketch"), _nearest(similarity), "a long, b long, table int, differing long"
+    )
+    likely = likely.groupBy("b", F.col("table") % FIRST_LINKS).agg(F.min(F.struct("differing", "a")).alias("nearest"))
+    likely = likely.select("nearest.a", "b").distinct()
+    links = _linked(docs, checkpointed(likely), shingle_words, similarity)
 
     groups = connected_components(links)
     grouped = checkpointed(
-        facts.join(groups, "node", "left").select("node", "sketch", "keys", F.coalesce("component", "node").alias("group"))
+        nodes.join(groups, "node", "left")
+        .select("node", "sketch", F.col("bands").alias("keys"), F.coalesce("component", "node").alias("group"))
     )
-    possible = compare_in_buckets(members, buckets, grouped, _likely(similarity, False), "a long, b long")
+    meetings = meetings_between_groups(members, grouped.select("node", "group"))
+    meetings = checkpointed(compare_meetings(meetings, grouped, _candidates(similarity), MEETINGS))
+    least = _sets(docs, meetings.select(F.col("node").alias("doc_id")), shingle_words, LEAST_HASHES)
+    facts = grouped.join(least.withColumnRenamed("doc_id", "node"), "node")
+    possible = compare_meetings(meetings, facts, _possible(similarity), "a long, b long")
     links = links.union(_linked(docs, checkpointed(possible.distinct()), shingle_words, similarity))
 
     # Documents join their node, and rows with one doc_id are one node.

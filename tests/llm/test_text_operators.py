@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from airfield_analytics.llm import bucket_pairs
 from airfield_analytics.llm.chat_snapshots import render_chats
 from airfield_analytics.llm.decontamination import find_benchmark_text
 from airfield_analytics.llm.language_id import identify_languages
@@ -37,7 +38,9 @@ def _groups(ids, linked):
     return found
 
 
-def test_near_duplicates_equal_all_pairs(documents, prose):
+@pytest.mark.parametrize("block", [bucket_pairs.BLOCK, 4])
+def test_near_duplicates_equal_all_pairs(documents, prose, monkeypatch, block):
+    monkeypatch.setattr(bucket_pairs, "BLOCK", block)
     base = prose(1, 120).split()
     rows = [(1, None), (2, ""), (3, "two words"), (4, "Two WORDS"), (5, prose(2, 30)), (6, prose(2, 30)), (7, prose(3, 9000))]
     for i in range(40):  # copies of one text with ever more words changed
@@ -45,6 +48,12 @@ def test_near_duplicates_equal_all_pairs(documents, prose):
         for j in range(i // 3):
             words[(j * 17 + i) % 120] = f"new{i}x{j}"
         rows.append((100 + i, " ".join(words)))
+    long = prose(4, 6000).split()
+    for i in range(12):  # long texts on both sides of the threshold to the first
+        words = list(long)
+        for j in range(i and 160 + i):
+            words[j * 30 + i] = f"new{i}x{j}"
+        rows.append((200 + i, " ".join(words)))
     got = {r.doc_id: r for r in near_duplicate_groups(documents(rows), shingle_words=4).collect()}
 
     def shingles(text):
@@ -55,9 +64,10 @@ def test_near_duplicates_equal_all_pairs(documents, prose):
     linked = [(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]
               and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     want = _groups(sets, linked)
+    assert 1 < len({want[i] for i in sets if i >= 200}) < 12
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == {
         i: (len(sets[i]), want[i], want[i] == i) for i in sets}
-    assert want[4] == 3 and len(set(want.values())) == len(sets) - 13  # some copies are linked, some too far off
+    assert want[4] == 3 and len({want[i] for i in sets if i < 200}) == len(sets) - 12 - 13  # some copies are linked, some too far off
 
 
 @pytest.mark.parametrize("length", [12, 40])
