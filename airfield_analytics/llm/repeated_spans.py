@@ -8,7 +8,9 @@ are sorted and the rest is induced from them:
 1. Of each window of ``length`` bytes, the substring with the least hash is
    its sample. Equal windows have equal samples at equal places, and
    neighbouring windows mostly share one, so a corpus has about one sample in
-   130 bytes. Neighbouring windows with one sample form a run.
+   130 bytes. Neighbouring windows with one sample form a run. Where a text
+   repeats itself at once, like a line written many times, so do its runs,
+   and one row stands for them all.
 2. Spark sorts and groups the runs by their sample. A sample that occurs once
    settles its windows: they occur once. Runs with equal text settle theirs:
    all of them repeat.
@@ -59,10 +61,12 @@ def _sample_lengths(length: int) -> list[int]:
 
 
 def _runs(data: np.ndarray, windows: np.ndarray, length: int, sample: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows: first and last window start, sample hash, text hash.
+    """Runs of windows: first and last window start, where repetitions end, sample hash, text hash, times.
 
     ``windows`` has a number for each window start; only neighbours with the
-    same number, and none with a negative one, share a run.
+    same number, and none with a negative one, share a run. A run that equal
+    ones follow at once, ``times`` in all, is returned with the last window
+    start of them all.
     """
     rolling = ta.RollingHash(data)
     hashes = rolling.raw(sample)
@@ -75,7 +79,12 @@ def _runs(data: np.ndarray, windows: np.ndarray, length: int, sample: int) -> tu
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(at))[: len(first)] - 1
     place = (least[first] & ((np.uint64(1) << _POSITION_BITS) - np.uint64(1))).astype(np.int64)
-    return at[first], at[last], ta.mix(hashes[place]), rolling.of(at[first], at[last] + length)
+    samples, content = ta.mix(hashes[place]), rolling.of(at[first], at[last] + length)
+    other = np.ones(len(first), bool)
+    other[1:] = (content[1:] != content[:-1]) | (samples[1:] != samples[:-1]) | (windows[first[1:]] != windows[first[:-1]])
+    one = np.flatnonzero(other)
+    end = np.append(one[1:], len(first))[: len(one)]
+    return at[first[one]], at[last[one]], at[last[end - 1]], samples[one], content[one], end - one
 
 
 def _listed_windows(block: ta.Block, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +107,7 @@ def _listed_windows(block: ta.Block, length: int) -> tuple[np.ndarray, np.ndarra
     return numbers, copies
 
 
-_RUNS = "text_key long, first int, last int, sample long, content long, copies long"
+_RUNS = "text_key long, first int, last int, until int, sample long, content long, copies long"
 
 
 def _run_finder(length: int, sample: int):
@@ -111,7 +120,7 @@ def _run_finder(length: int, sample: int):
             for begin in range(0, max(0, len(block.data) - length + 1), _PIECE):
                 piece = block.data[begin : begin + _PIECE + length - 1]
                 windows = numbers[begin : begin + len(piece) - length + 1]
-                first, last, samples, content = _runs(piece, windows, length, sample)
+                first, last, until, samples, content, times = _runs(piece, windows, length, sample)
                 row = ta.rows_of(first + begin, block.offsets)
                 shift = begin - block.offsets[row]
                 yield pa.RecordBatch.from_arrays(
@@ -119,11 +128,12 @@ def _run_finder(length: int, sample: int):
                         pa.array(keys[row]),
                         pa.array((first + shift).astype(np.int32)),
                         pa.array((last + shift).astype(np.int32)),
+                        pa.array((until + shift).astype(np.int32)),
                         pa.array(samples.view(np.int64)),
                         pa.array(content.view(np.int64)),
-                        pa.array(copies[windows[first]]),
+                        pa.array(copies[windows[first]] * times),
                     ],
-                    ["text_key", "first", "last", "sample", "content", "copies"],
+                    ["text_key", "first", "last", "until", "sample", "content", "copies"],
                 )
 
     return find
@@ -173,7 +183,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             .select("sample", "mixed")
         )
         shared = stored(runs.join(broadcast_if_small(repeated), "sample"))
-        found.append(shared.where("not mixed").select("text_key", "first", "last"))
+        found.append(shared.where("not mixed").select("text_key", "first", "until"))
 
         # Runs with a shared sample and differing text: one for each text of a run.
         mixed = shared.where("mixed")
@@ -185,7 +195,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         copied = checkpointed(distinct.where("copies > 1").select("sample", "content"))
         found.append(
             mixed.join(broadcast_if_small(copied), ["sample", "content"], "left_semi")
-            .select("text_key", "first", "last")
+            .select("text_key", "first", "until")
         )
         listed = checkpointed(
             distinct.select("run.*", "copies")
@@ -195,7 +205,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         wanted = texts.join(broadcast_if_small(listed, F.size("runs") * 24 + 64), "text_key")
     return (
         reduce(DataFrame.union, found)
-        .select("text_key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+        .select("text_key", F.col("first").alias("start"), (F.col("until") + length).alias("end"))
         .groupBy("text_key")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
         .mapInArrow(_merge, "text_key long, spans array<struct<start: int, end: int>>")

@@ -75,6 +75,8 @@ def test_repeated_spans_equal_a_count_of_all_strings(documents, prose, length):
     shared = prose(5, 30)
     rows = [(1, prose(6, 40) + shared + "é"), (2, "ü" + shared[7:] + prose(7, 20)), (3, shared), (3, shared), (4, None),
             (5, ""), (6, "ab" * 60), (7, prose(8, 50)), (None, prose(8, 50)), (8, "ß" * 30), (9, prose(9, 3))]
+    line = "The same line. "  # texts that repeat themselves, alike but for their ends
+    rows += [(10, line * 20 + prose(10, 9)), (11, prose(11, 9) + line * 9), (12, line * 4), (13, line[:11] * 30 + line * 5)]
     texts = [(t or "").encode() for _, t in rows]
     seen = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
     want = []
