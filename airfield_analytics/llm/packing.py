@@ -33,7 +33,7 @@ from airfield_analytics.session import new_run_dir
 #: with a space that follows, so texts may be cut there.
 _UNITS = re.compile(r"[ \n]*[^ \n]+|[ \n]+").findall
 #: Other white space, with which that doesn't hold.
-_OTHER_SPACE = re.compile("[\t\x0b-\r\x1c-\x1f\x85\xa0  -     　]").search
+_OTHER_SPACE = re.compile("[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]").search
 
 
 class ByteLevelEncoder:
