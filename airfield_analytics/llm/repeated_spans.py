@@ -22,6 +22,10 @@ are sorted and the rest is induced from them:
 No step gathers a group of equal strings in one place, so a passage may occur
 in any number of texts. Strings are compared by 64-bit hashes.
 
+Passages can also be measured in words, which may be short or long. Each word
+then becomes a code of fixed size, so that a number of words is a number of
+bytes, and the codes are searched like any text.
+
 Definitions for odd rows: a null text counts as empty; rows that repeat both
 ``doc_id`` and text are copies of each other like any others. Extra columns
 are kept as they are. An empty table gives an empty result.
@@ -167,6 +171,48 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+_CODE = 8  # bytes that stand for a word
+
+
+def _encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task function: each text with its words as codes of ``_CODE`` ASCII characters."""
+    shifts = np.arange(_CODE, dtype=np.uint64) * np.uint64(7)
+    for block in ta.blocks(batches):
+        found = ta.words(block, ta.NOT_SPACE)
+        codes = (found.hashes[:, None] >> shifts & np.uint64(127)).astype(np.uint8)
+        ends = (found.first * _CODE).astype(np.int64)
+        texts = pa.LargeStringArray.from_buffers(len(block), pa.py_buffer(ends), pa.py_buffer(codes.ravel()))
+        yield pa.RecordBatch.from_arrays([block.rows.column("text_key"), texts.cast(pa.string())], ["text_key", "text"])
+
+
+def _decode_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task function: the bytes of each text that its ``spans`` of word codes stand for."""
+    for block in ta.blocks(batches):
+        found = ta.words(block, ta.NOT_SPACE)
+        lists = block.rows.column("spans")
+        spans = lists.flatten()
+        row = np.repeat(np.arange(len(block)), np.diff(lists.offsets.to_numpy()))
+        first = found.first[row] - -spans.field("start").to_numpy() // _CODE
+        last = found.first[row] + spans.field("end").to_numpy() // _CODE - 1
+        yield pa.RecordBatch.from_arrays(
+            [
+                block.rows.column("text_key").take(pa.array(row)),
+                pa.array((found.starts[first] - block.offsets[row]).astype(np.int32)),
+                pa.array((found.ends[last] - block.offsets[row]).astype(np.int32)),
+            ],
+            ["text_key", "start", "end"],
+        )
+
+
+def _merged(found: DataFrame) -> DataFrame:
+    """``text_key, spans`` from single spans ``text_key, start, end``."""
+    return (
+        found.groupBy("text_key")
+        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        .mapInArrow(_merge, "text_key long, spans array<struct<start: int, end: int>>")
+    )
+
+
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """``text_key, spans`` of the texts that hold repeated strings.
 
@@ -203,18 +249,31 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             .agg(F.collect_list(F.struct("first", "last", "copies")).alias("runs"))
         )
         wanted = texts.join(broadcast_if_small(listed, F.size("runs") * 24 + 64), "text_key")
-    return (
+    return _merged(
         reduce(DataFrame.union, found)
         .select("text_key", F.col("first").alias("start"), (F.col("until") + length).alias("end"))
-        .groupBy("text_key")
-        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-        .mapInArrow(_merge, "text_key long, spans array<struct<start: int, end: int>>")
     )
 
 
-def remove_repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
+def repeated_passages(texts: DataFrame, words: int) -> DataFrame:
+    """``text_key, start, end``: the bytes that repeated passages of ``words`` words cover.
+
+    Words end at white space and are compared with A-Z lower-cased; the white
+    space between them may differ.
+    """
+    codes = texts.mapInArrow(_encode_words, "text_key long, text string")
+    spans = checkpointed(repeated_spans(codes, words * _CODE))
+    return texts.join(broadcast_if_small(spans, F.size("spans") * 16 + 64), "text_key").mapInArrow(
+        _decode_spans, "text_key long, start int, end int"
+    )
+
+
+def remove_repeated_spans(documents: DataFrame, length: int = 400, words: int | None = None) -> DataFrame:
     """Documents without the bytes that repeated strings cover.
 
+    Strings of ``length`` bytes count and, if ``words`` is given, passages of
+    so many words too, however short.
+
     Returns all columns of ``documents`` and ``kept_bytes`` (what is left of
     the text as UTF-8, which may begin or end within a character), and
     ``removed_spans`` (the maximal runs of removed bytes, from ``start`` up to
@@ -225,7 +284,11 @@ def remove_repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     texts = documents.select(
         F.xxhash64("doc_id", "text").alias("text_key"), "text", F.struct(*own).alias("document")
     )
-    spans = checkpointed(repeated_spans(texts.select("text_key", "text"), length))
+    keyed = texts.select("text_key", "text")
+    spans = repeated_spans(keyed, length)
+    if words:
+        spans = _merged(spans.select("text_key", F.inline("spans")).union(repeated_passages(keyed, words)))
+    spans = checkpointed(spans)
     spans = broadcast_if_small(spans, F.size("spans") * 16 + 64)
     data = F.coalesce("text", F.lit("")).cast("binary")
     begins = F.concat(F.array(F.lit(0)), F.transform("removed_spans", lambda s: s["end"]))
@@ -247,13 +310,14 @@ def remove_repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     )
 
 
-def without_repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
+def without_repeated_spans(documents: DataFrame, length: int = 400, words: int | None = None) -> DataFrame:
     """``documents`` with repeated strings taken out of their ``text``.
 
+    ``length`` and ``words`` are those of ``remove_repeated_spans``.
     Half characters at the cuts go too. Documents of which nothing is left
     are dropped; those that had no text are kept.
     """
-    cleaned = remove_repeated_spans(documents, length)
+    cleaned = remove_repeated_spans(documents, length, words)
     valid = F.replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), F.lit("\ufffd"), F.lit(""))
     text = F.when(F.size("removed_spans") == 0, F.col("text")).otherwise(valid)
     return (

@@ -105,10 +105,15 @@ class RollingHash:
 
 @dataclass
 class Words:
-    """Words of a block in order; text ``i`` has those from ``first[i]`` to ``first[i + 1]``."""
+    """Words of a block in order; text ``i`` has those from ``first[i]`` to ``first[i + 1]``.
+
+    Word ``j`` is ``data[starts[j]:ends[j]]`` of the block.
+    """
 
     hashes: np.ndarray
     first: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -127,7 +132,7 @@ def words(block: Block, in_word: np.ndarray) -> Words:
     after[block.offsets] = False
     ends = np.flatnonzero(inside & ~after[1:]) + 1
     hashes = RollingHash(block.data, fold_case=True).of(starts, ends)
-    return Words(hashes, np.searchsorted(starts, block.offsets))
+    return Words(hashes, np.searchsorted(starts, block.offsets), starts, ends)
 
 
 def shingles(found: Words, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -39,8 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes out strings of 400 bytes or more that occur more than once."""
-    return without_repeated_spans(docs)
+    """Takes out passages of over 50 words, and strings of 400 bytes or more, that occur more than once."""
+    return without_repeated_spans(docs, words=51)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
