@@ -80,7 +80,9 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
 
-def _voter(weights: np.ndarray, axes: np.ndarray, known: np.ndarray, labels: np.ndarray, neighbours: int):
+def _voter(
+    weights: np.ndarray, axes: np.ndarray, known: np.ndarray, labels: np.ndarray, neighbours: int, row_id: str
+):
     """Task function: the share of similar labelled texts that are good."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +96,7 @@ def _voter(weights: np.ndarray, axes: np.ndarray, known: np.ndarray, labels: np.
                 votes = np.maximum(np.take_along_axis(likeness, nearest, axis=1), 1e-6).astype(float)
                 scores[i : i + 256] = (votes * labels[nearest]).sum(axis=1) / votes.sum(axis=1)
             yield pa.RecordBatch.from_arrays(
-                [block.rows.column("doc_id"), pa.array(np.clip(scores, 0.0, 1.0))], ["doc_id", "score"]
+                [block.rows.column(row_id), pa.array(np.clip(scores, 0.0, 1.0))], [row_id, "score"]
             )
 
     return vote
@@ -125,18 +127,21 @@ def score_quality(
     most_labelled: int = 4000,
     dimensions: int = 64,
     neighbours: int = 7,
+    row_id: str = "doc_id",
 ) -> DataFrame:
     """How likely each whole text is good: ``doc_id, score`` (0 to 1).
 
     ``labels`` says of some documents (``doc_id``) whether they are good
     (``label`` 1) or not (0); about ``most_labelled`` of them are used. How
-    rare a feature is counts over all documents.
+    rare a feature is counts over all documents. Where ``doc_id`` doesn't tell
+    rows apart, ``row_id`` names a column of numbers to return in its place.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    scored = documents.select(F.col(row_id).cast("long").alias(row_id), "text")
     sample = labelled_texts(texts, labels, most_labelled)
     features = sample.select("text", "label").mapInArrow(_features_of, "label double, counts binary").collect()
     if not features:
-        return texts.select("doc_id", F.lit(0.5).alias("score"))
+        return scored.select(row_id, F.lit(0.5).alias("score"))
     frequency = (
         texts.select("text").mapInArrow(_document_frequency, "feature long, texts long")
         .groupBy("feature").agg(F.sum("texts").alias("texts")).collect()
@@ -152,7 +157,9 @@ def score_quality(
     _, axes = np.linalg.eigh(vectors.T @ vectors)
     axes = np.ascontiguousarray(axes[:, ::-1][:, :dimensions], np.float32)
     known = _unit(vectors @ axes)
-    return texts.mapInArrow(_voter(weights, axes, known, labels_of, neighbours), "doc_id long, score double")
+    return scored.mapInArrow(
+        _voter(weights, axes, known, labels_of, neighbours, row_id), f"{row_id} long, score double"
+    )
 
 
 def _features_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
