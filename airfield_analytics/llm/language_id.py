@@ -139,12 +139,15 @@ def _identifier(samples: dict[str, bytes]):
 def language_samples(labelled: DataFrame, bytes_per_language: int = 16_000) -> dict[str, bytes]:
     """Some text of each language, from passages of distinct documents.
 
-    Documents are chosen by a hash of their text, in a share that gives about
-    three times what is needed, and cut to ``bytes_per_language``.
+    Documents are chosen by a hash of their text, in a share of the distinct
+    texts that gives about three times what is needed, and cut to
+    ``bytes_per_language``. So copies don't crowd out other texts, and short
+    texts are chosen in larger numbers.
     """
     usable = labelled.where("lang <> '' and text rlike '\\\\p{L}'").select("lang", "text")
-    passages = F.greatest(F.lit(1.0), F.least(F.length("text"), F.lit(_SNIPPET)) / _SNIPPET)
-    counts = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.sum(passages).alias("n")).collect()}
+    passages = F.least(F.length("text"), F.lit(_SNIPPET)) / _SNIPPET
+    distinct = usable.select("lang", F.xxhash64("text").alias("text_hash"), passages.alias("passages")).distinct()
+    counts = {r["lang"]: r["n"] for r in distinct.groupBy("lang").agg(F.sum("passages").alias("n")).collect()}
     if not counts:
         return {}
     wanted = 3 * bytes_per_language / _SNIPPET

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from airfield_analytics.llm import bucket_pairs
 from airfield_analytics.llm.chat_snapshots import render_chats
 from airfield_analytics.llm.decontamination import find_benchmark_text
-from airfield_analytics.llm.language_id import identify_languages
+from airfield_analytics.llm.language_id import identify_languages, language_samples
 from airfield_analytics.llm.license_scan import scan_licenses
 from airfield_analytics.llm.near_duplicates import near_duplicate_groups
 from airfield_analytics.llm.packing import pack_documents
@@ -163,6 +163,13 @@ def test_languages_are_told_apart_on_held_out_text(spark):
     assert {r.lang_pred for r in identify_languages(df, df.limit(0)).collect()} == {"und"}
 
 
+def test_language_samples_are_full_despite_copies_and_short_texts(spark, prose):
+    rows = [("copies", prose(1, 90))] * 20_000 + [("copies", prose(i, 90)) for i in range(2, 102)]
+    rows += [("short", prose(i, 5)) for i in range(2000)]
+    samples = language_samples(spark.createDataFrame(rows, "lang string, text string"))
+    assert {lang: len(text) for lang, text in samples.items()} == {"copies": 16_000, "short": 16_000}
+
+
 def test_quality_follows_the_labels_of_similar_text(spark, prose):
     rows = [(i, prose(i, 80) if i % 2 else "!!! $$$ ### " * (20 + i)) for i in range(120)] + [(500, None), (501, "")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
