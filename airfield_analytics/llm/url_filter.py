@@ -4,8 +4,10 @@ Rules decide the urls they fit. Those decisions are also the labelled urls
 from which gradient-boosted trees learn to judge the others by how a url is
 written: length, depth, share of digits, entropy of its characters, number of
 parameters, and how often urls of the same host suffix were blocked. Suffixes
-are counted in one half of the labelled urls and the trees learn from the
-other half, so they don't see a url's own label.
+are counted over all labelled urls. These are dealt into folds, and for a
+labelled url its own fold is left out, so the trees don't see its label.
+Leaving out only the url itself would show it: within a suffix, the blocked
+urls would be those with one blocked url less.
 
 All of it is built from Spark's own functions and its machine-learning
 library.
@@ -32,6 +34,7 @@ ALLOW, BLOCK = "allow", "block"
 FEATURES = (
     "length", "depth", "digits", "entropy", "parameters", "top_blocked", "top_seen", "site_blocked", "site_seen"
 )
+FOLDS = 10  # of the labelled urls
 
 
 @dataclass(frozen=True)
@@ -86,13 +89,23 @@ def _with_features(urls: DataFrame) -> DataFrame:
 
 
 def _suffix_counts(labelled: DataFrame, suffix: str) -> DataFrame:
-    """How many labelled urls a suffix has and how many of them are blocked."""
-    counts = labelled.groupBy(suffix).agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("label")).alias("bad"))
-    return broadcast_if_small(checkpointed(counts.select(
-        suffix,
-        ((F.col("bad") + 1) / (F.col("all") + 2)).alias(f"{suffix}_blocked"),
-        F.log1p("all").alias(f"{suffix}_seen"),
-    )))
+    """How many labelled urls a suffix has and how many of them are blocked, in all and by fold."""
+    folds = labelled.groupBy(suffix, "fold").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("label")).alias("bad"))
+    counts = checkpointed(folds.groupBy(suffix).agg(
+        F.struct(F.sum("all").alias("all"), F.sum("bad").alias("bad")).alias(f"{suffix}_total"),
+        F.map_from_entries(F.collect_list(F.struct("fold", F.struct("all", "bad")))).alias(f"{suffix}_folds"),
+    ))
+    return broadcast_if_small(counts, F.size(f"{suffix}_folds") * 48 + 96)
+
+
+def _with_suffix_features(urls: DataFrame, counts: DataFrame, suffix: str) -> DataFrame:
+    """Adds how often a url's suffix is seen and blocked, outside the url's own ``fold`` if it has one."""
+    own = F.try_element_at(f"{suffix}_folds", F.col("fold"))
+    others = lambda n: F.coalesce(F.col(f"{suffix}_total")[n] - F.coalesce(own[n], F.lit(0)), F.lit(0))
+    return urls.join(counts, suffix, "left").withColumns({
+        f"{suffix}_blocked": (others("bad") + 1) / (others("all") + 2),
+        f"{suffix}_seen": F.log1p(others("all")),
+    }).drop(f"{suffix}_total", f"{suffix}_folds")
 
 
 def judge_urls(
@@ -112,23 +125,21 @@ def judge_urls(
         .agg(F.count("*").alias("n"))
     )
     sizes = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    urls = _with_features(judged)
+    fold = F.pmod(F.xxhash64("url", F.lit("fold")), F.lit(FOLDS))
+    urls = _with_features(judged).withColumn("fold", F.when(F.col("fit").isNotNull(), fold))
     if len(sizes) < 2:
         only = BLOCK if 1.0 in sizes else ALLOW
         scored = urls.withColumn("score", F.lit(1.0 if only == BLOCK else 0.0))
     else:
-        place = F.pmod(F.xxhash64("url"), F.lit(1 << 30))
-        known = _with_features(labelled).withColumn("place", place)
-        counted = known.where("place % 2 = 0")
-        tops, sites = _suffix_counts(counted, "top"), _suffix_counts(counted, "site")
+        known = _with_features(labelled).withColumn("fold", fold)
+        tops, sites = _suffix_counts(known, "top"), _suffix_counts(known, "site")
 
         def assembled(df: DataFrame) -> DataFrame:
-            df = df.join(tops, "top", "left").join(sites, "site", "left")
-            df = df.fillna({"top_blocked": 0.5, "top_seen": 0.0, "site_blocked": 0.5, "site_seen": 0.0})
+            df = _with_suffix_features(_with_suffix_features(df, tops, "top"), sites, "site")
             return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(df)
 
-        share = min(1.0, 2 * most_labelled / sum(sizes.values()))
-        taught = known.where(f"place % 2 = 1 and place <= {int(share * (1 << 30))}")
+        share = min(1.0, most_labelled / sum(sizes.values()))
+        taught = known.where(F.pmod(F.xxhash64("url"), F.lit(1 << 30)) <= int(share * (1 << 30)))
         model = GBTClassifier(
             featuresCol="features", labelCol="label", weightCol="n", maxIter=trees, maxDepth=depth, seed=1
         ).fit(checkpointed(assembled(taught).select("features", "label", F.col("n").cast("double").alias("n"))))

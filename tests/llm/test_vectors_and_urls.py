@@ -54,3 +54,15 @@ def test_rules_and_learnt_verdicts(spark):
     assert (got[len(urls) - 2].verdict, got[len(urls) - 1].verdict) == (BLOCK, ALLOW)
     assert {r.verdict for r in judge_urls(df, ()).collect()} == {ALLOW}
     assert judge_urls(df.limit(0), rules).collect() == []
+
+
+def test_every_labelled_url_counts_for_its_site(spark):
+    # Urls of one site are alike but for their path, so only the site's other urls tell what to do with them.
+    rules = (Rule(BLOCK, "com", "/ads/"), Rule(ALLOW, "com", "/doc/"))
+    urls = [f"http://{'ab'[i % 2]}{i // 2:03}.com/{'ads' if i % 2 else 'doc'}/{j}" for i in range(400) for j in range(3)]
+    sites = [f"http://{'cd'[i % 2]}{i // 2:03}.com" for i in range(100)]
+    urls += [f"{site}/{'ads' if i % 2 else 'doc'}/1" for i, site in enumerate(sites)]  # one labelled url each
+    first = len(urls)
+    df = spark.createDataFrame(list(enumerate(urls + [f"{site}/new/1" for site in sites])), "page_id int, url string")
+    got = {r.page_id: r.verdict for r in judge_urls(df, rules).collect()}
+    assert [got[first + i] for i in range(100)] == [ALLOW, BLOCK] * 50
