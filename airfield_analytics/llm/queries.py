@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airfield_analytics.llm.chat_snapshots import render_chats
+from airfield_analytics.llm.collocations import find_collocations
 from airfield_analytics.llm.decontamination import find_benchmark_text
+from airfield_analytics.llm.filter_audit import FILTERS, audit_filters, failed_filters
 from airfield_analytics.llm.language_id import identify_languages
 from airfield_analytics.llm.license_scan import scan_licenses
+from airfield_analytics.llm.mixing import mix_sources
 from airfield_analytics.llm.near_duplicates import near_duplicate_groups
 from airfield_analytics.llm.packing import pack_documents
 from airfield_analytics.llm.quality import score_quality
@@ -133,3 +136,19 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings."""
     return near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of sources weighted 1, 2, 3 and so on."""
+    return mix_sources(_table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in each of their 120 orders, by language."""
+    failed = failed_filters(_table(spark, data_dir, "documents"))
+    return audit_filters(failed, _table(spark, data_dir, "labels"), dict(zip(FILTERS, "ABCDE")))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language that hold together best."""
+    return find_collocations(_table(spark, data_dir, "documents"))
