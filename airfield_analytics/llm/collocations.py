@@ -38,7 +38,8 @@ _BREAKS[[*b".,;:!?", *range(10, 14)]] = True
 _IN_WORD = ~_BREAKS
 _IN_WORD[[9, 32]] = False
 
-SHARD_BYTES = 24 << 20  # of text in an index
+SHARD_BYTES = 12 << 20  # of text in an index
+_ROWS_AT_ONCE = 1 << 16  # that a task hands to Spark
 _PAIR = np.uint64(0xD1342543DE82EF95)
 _BITMAP = 1 << 15  # bits that Spark's bitmap functions keep together
 _MOST_BITS = 1 << 29
@@ -68,7 +69,8 @@ def _words(block: ta.Block) -> _Words:
     np.cumsum(_BREAKS[block.data], out=breaks[1:])
     joined = np.zeros(len(rows), bool)
     joined[:-1] = (rows[1:] == rows[:-1]) & (breaks[found.starts[1:]] == breaks[found.ends[:-1]])
-    return _Words(ta.mix(found.hashes ^ lang[rows]), joined, rows, found.starts, found.ends)
+    keys = ta.mix(found.hashes ^ lang[rows])
+    return _Words(keys, joined, *(x.astype(np.int32) for x in (rows, found.starts, found.ends)))
 
 
 class PhraseIndex:
@@ -80,17 +82,18 @@ class PhraseIndex:
 
     def __init__(self, blocks: list[ta.Block]):
         parts = [_words(b) for b in blocks]
-        rows = np.cumsum([0, *map(len, blocks)])
-        data = np.cumsum([0, *(len(b.data) for b in blocks)])
+        keys, joined, self._rows, self._starts, self._ends = (
+            np.concatenate([getattr(p, name) for p in parts]) for name in ("keys", "joined", "rows", "starts", "ends")
+        )
+        # Rows and places of words are those of their block.
+        self._block_words = np.cumsum([0, *(len(p.keys) for p in parts)])
+        self._block_rows = np.cumsum([0, *map(len, blocks)])
+        self._block_bytes = np.cumsum([0, *(len(b.data) for b in blocks)])
         self._data = np.concatenate([b.data for b in blocks])
         self._langs = pa.chunked_array([b.rows.column("lang") for b in blocks])
-        self._rows = np.concatenate([p.rows + at for p, at in zip(parts, rows)])
-        self._starts = np.concatenate([p.starts + at for p, at in zip(parts, data)])
-        self._ends = np.concatenate([p.ends + at for p, at in zip(parts, data)])
-        joined = np.concatenate([p.joined for p in parts])
-        self.keys, self._first, ids = np.unique(
-            np.concatenate([p.keys for p in parts]), return_index=True, return_inverse=True
-        )
+        del parts
+        self.keys, self._first, ids = np.unique(keys, return_index=True, return_inverse=True)
+        del keys
         self.counts = np.bincount(ids, minlength=len(self.keys))
         # The shard as one line of ids from 1, with a 0 before and after each piece.
         line = np.zeros(len(ids) + int((~joined).sum()) + 1, np.int64)
@@ -127,17 +130,21 @@ class PhraseIndex:
     def texts(self, words: np.ndarray) -> tuple[pa.Array, pa.Array]:
         """The given words, A-Z lower-cased, and their languages."""
         at = self._first[words]
-        sizes = self._ends[at] - self._starts[at]
+        block = ta.rows_of(at, self._block_words)
+        starts = self._starts[at] + self._block_bytes[block]
+        sizes = (self._ends[at] - self._starts[at]).astype(np.int64)
         offsets = np.concatenate([[0], np.cumsum(sizes)])
-        data = self._data[np.repeat(self._starts[at] - offsets[:-1], sizes) + np.arange(offsets[-1])]
+        data = self._data[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])]
         data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
         texts = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data))
-        return texts.cast(pa.string()), self._langs.take(pa.array(self._rows[at])).combine_chunks()
+        return texts.cast(pa.string()), self._langs.take(pa.array(self._rows[at] + self._block_rows[block])).combine_chunks()
 
     def totals(self) -> tuple[np.ndarray, pa.Array]:
         """Words of each language."""
-        found = pa.table({"lang": self._langs.take(pa.array(self._rows))}).group_by("lang").aggregate([("lang", "count")])
-        return found.column("lang_count").to_numpy(), found.column("lang").combine_chunks()
+        rows = self._rows + np.repeat(self._block_rows[:-1], np.diff(self._block_words))
+        words = pa.array(np.bincount(rows, minlength=len(self._langs)))
+        found = pa.table({"lang": self._langs, "n": words}).group_by("lang").aggregate([("n", "sum")])
+        return found.column("n_sum").to_numpy(), found.column("lang").combine_chunks()
 
 
 def _indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[PhraseIndex]:
@@ -152,14 +159,18 @@ def _indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[PhraseIndex]:
         yield PhraseIndex(waiting)
 
 
+def _in_parts(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (rows.slice(i, _ROWS_AT_ONCE) for i in range(0, len(rows), _ROWS_AT_ONCE))
+
+
 def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Task function: words and pairs of each shard as hashes, with their counts."""
     for index in _indexes(batches):
         first, second, counts = index.pairs()
         hashes = np.concatenate([index.keys, _pair_hash(index.keys[first], index.keys[second])])
-        yield pa.RecordBatch.from_arrays(
+        yield from _in_parts(pa.RecordBatch.from_arrays(
             [pa.array(hashes.view(np.int64)), pa.array(np.concatenate([index.counts, counts]))], ["phrase", "n"]
-        )
+        ))
 
 
 _PHRASES = "first long, second long, third long, word string, lang string, n long"
@@ -182,27 +193,27 @@ def _count_phrases(shared):
                 passed &= (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             return passed
 
-        def rows(counts: np.ndarray, *words: np.ndarray, texts=None, langs=None) -> pa.RecordBatch:
+        def rows(counts: np.ndarray, *words: np.ndarray, texts=None, langs=None) -> Iterator[pa.RecordBatch]:
             n = len(counts)
             columns = [pa.array(keys.view(np.int64)) for keys in words] + [pa.nulls(n, pa.int64())] * (3 - len(words))
             columns += [pa.nulls(n, pa.string()) if c is None else c for c in (texts, langs)]
-            return pa.RecordBatch.from_arrays(
+            return _in_parts(pa.RecordBatch.from_arrays(
                 [*columns, pa.array(counts.astype(np.int64))], ["first", "second", "third", "word", "lang", "n"]
-            )
+            ))
 
         for index in _indexes(batches):
             keys = index.keys
             counts, langs = index.totals()
-            yield rows(counts, langs=langs)
+            yield from rows(counts, langs=langs)
             words = np.flatnonzero(frequent(keys))
             texts, langs = index.texts(words)
-            yield rows(index.counts[words], keys[words], texts=texts, langs=langs)
+            yield from rows(index.counts[words], keys[words], texts=texts, langs=langs)
             first, second, counts = index.pairs()
             pairs = np.flatnonzero(frequent(_pair_hash(keys[first], keys[second])))
-            yield rows(counts[pairs], keys[first[pairs]], keys[second[pairs]])
+            yield from rows(counts[pairs], keys[first[pairs]], keys[second[pairs]])
             first, second, third, counts = index.triples(pairs)
             kept = frequent(_pair_hash(keys[first], keys[second]))
-            yield rows(counts[kept], *(keys[x[kept]] for x in (first, second, third)))
+            yield from rows(counts[kept], *(keys[x[kept]] for x in (first, second, third)))
 
     return count
 
