@@ -38,7 +38,7 @@ _BREAKS[[*b".,;:!?", *range(10, 14)]] = True
 _IN_WORD = ~_BREAKS
 _IN_WORD[[9, 32]] = False
 
-SHARD_BYTES = 12 << 20  # of text in an index
+SHARD_BYTES = 5 << 20  # of text in an index
 _ROWS_AT_ONCE = 1 << 16  # that a task hands to Spark
 _PAIR = np.uint64(0xD1342543DE82EF95)
 _BITMAP = 1 << 15  # bits that Spark's bitmap functions keep together
@@ -94,10 +94,12 @@ class PhraseIndex:
         del parts
         self.keys, self._first, ids = np.unique(keys, return_index=True, return_inverse=True)
         del keys
-        self.counts = np.bincount(ids, minlength=len(self.keys))
+        ids += 1
+        self.counts = np.bincount(ids)[1:]
         # The shard as one line of ids from 1, with a 0 before and after each piece.
         line = np.zeros(len(ids) + int((~joined).sum()) + 1, np.int64)
-        line[1 + np.arange(len(ids)) + np.cumsum(~joined) - ~joined] = ids + 1
+        line[1 + np.arange(len(ids)) + np.cumsum(~joined) - ~joined] = ids
+        del ids
         places = np.flatnonzero(line)
         self._size = len(self.keys) + 1
         pairs = line[places] * self._size + line[np.minimum(places + 1, len(line) - 1)]
@@ -263,7 +265,7 @@ def find_collocations(documents: DataFrame, least: int = 10, covered: int = 50,
     frequent = checkpointed(hashed.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("phrase"))
     shared = documents.sparkSession.sparkContext.broadcast(_bit_filter(frequent))
     found = stored(
-        texts.mapInArrow(_count_phrases(shared), _PHRASES)
+        texts.mapInArrow(_count_phrases(shared), _PHRASES).repartition("first", "second", "third", "lang")
         .groupBy("first", "second", "third", "word", "lang").agg(F.sum("n").alias("n"))
         .where((F.col("n") >= least) | F.col("first").isNull())
     )
