@@ -8,10 +8,11 @@ the intervals of phrases extended to the right, and the words before its
 places count the phrases extended to the left. So every phrase of up to three
 words is counted without a list of all phrases. Spark adds up the shards.
 
-Few phrases are frequent, and a phrase is only if its parts are. A first pass
-counts words and pairs as hashes; those that are frequent go into a bit filter
-of limited size, which is sent to all tasks. The second pass extends only
-intervals that pass it. The filter may let through rare phrases, which cost a
+Few phrases are frequent, and a phrase is only if its parts are. So three
+passes go over the texts. The first counts words and pairs as hashes, the second
+those phrases of three words whose pairs are frequent, and the third hands over
+the words of what turned out to be frequent. What is frequent goes to all tasks
+as a bit filter of limited size. It may let through rare phrases, which cost a
 little and are dropped by their exact counts, but never holds back a frequent
 one. On a corpus too large for the filter more phrases are counted, not fewer.
 
@@ -43,6 +44,7 @@ _ROWS_AT_ONCE = 1 << 16  # that a task hands to Spark
 _PAIR = np.uint64(0xD1342543DE82EF95)
 _BITMAP = 1 << 15  # bits that Spark's bitmap functions keep together
 _MOST_BITS = 1 << 29
+_MOST_SEEN = 1 << 22
 _SPREAD = 64  # tasks that share the ranking of a language
 
 
@@ -91,6 +93,7 @@ class PhraseIndex:
         self._block_bytes = np.cumsum([0, *(len(b.data) for b in blocks)])
         self._data = np.concatenate([b.data for b in blocks])
         self._langs = pa.chunked_array([b.rows.column("lang") for b in blocks])
+        self._lang_keys = np.concatenate([b.rows.column("lang_key").to_numpy().view(np.uint64) for b in blocks])
         del parts
         self.keys, self._first, ids = np.unique(keys, return_index=True, return_inverse=True)
         del keys
@@ -129,6 +132,12 @@ class PhraseIndex:
         pair, before = np.divmod(found, self._size)
         return before - 1, self._pair[0][pair], self._pair[1][pair], counts
 
+    def totals(self) -> tuple[np.ndarray, np.ndarray]:
+        """The key of each language and its number of words."""
+        rows = self._rows + np.repeat(self._block_rows[:-1], np.diff(self._block_words))
+        langs, lang = np.unique(self._lang_keys, return_inverse=True)
+        return langs, np.bincount(lang[rows], minlength=len(langs))
+
     def texts(self, words: np.ndarray) -> tuple[pa.Array, pa.Array]:
         """The given words, A-Z lower-cased, and their languages."""
         at = self._first[words]
@@ -141,13 +150,6 @@ class PhraseIndex:
         texts = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data))
         return texts.cast(pa.string()), self._langs.take(pa.array(self._rows[at] + self._block_rows[block])).combine_chunks()
 
-    def totals(self) -> tuple[np.ndarray, pa.Array]:
-        """Words of each language."""
-        rows = self._rows + np.repeat(self._block_rows[:-1], np.diff(self._block_words))
-        words = pa.array(np.bincount(rows, minlength=len(self._langs)))
-        found = pa.table({"lang": self._langs, "n": words}).group_by("lang").aggregate([("n", "sum")])
-        return found.column("n_sum").to_numpy(), found.column("lang").combine_chunks()
-
 
 def _indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[PhraseIndex]:
     waiting, size = [], 0
@@ -165,61 +167,106 @@ def _in_parts(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (rows.slice(i, _ROWS_AT_ONCE) for i in range(0, len(rows), _ROWS_AT_ONCE))
 
 
-def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task function: words and pairs of each shard as hashes, with their counts."""
+def _counted(hashes: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    columns = [pa.array(hashes.view(np.int64)), pa.array(counts.astype(np.int64))]
+    return _in_parts(pa.RecordBatch.from_arrays(columns, ["phrase", "n"]))
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task function: words and pairs of each shard as hashes, and all words under their language's key."""
     for index in _indexes(batches):
+        yield from _counted(*index.totals())
+        yield from _counted(index.keys, index.counts)
         first, second, counts = index.pairs()
-        hashes = np.concatenate([index.keys, _pair_hash(index.keys[first], index.keys[second])])
-        yield from _in_parts(pa.RecordBatch.from_arrays(
-            [pa.array(hashes.view(np.int64)), pa.array(np.concatenate([index.counts, counts]))], ["phrase", "n"]
-        ))
+        yield from _counted(_pair_hash(index.keys[first], index.keys[second]), counts)
 
 
-_PHRASES = "first long, second long, third long, word string, lang string, n long"
+class _BitFilter:
+    """Tells which hashes may belong to a frequent phrase."""
 
+    def __init__(self, data: bytes):
+        self._bits = np.frombuffer(data, np.uint8)
 
-def _count_phrases(shared):
-    """Task function: the phrases of each shard that may be frequent.
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        passed, within = np.ones(len(hashes), bool), np.uint64(8 * len(self._bits) - 1)
+        for at in (hashes & within, (hashes >> np.uint64(32)) & within):
+            passed &= (self._bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        return passed
 
-    A word has its text and language; the row without any word has the number
-    of all words of its language.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(shared.value, np.uint8)
-        within = np.uint64(8 * len(bits) - 1)
-
-        def frequent(hashes: np.ndarray) -> np.ndarray:
-            passed = np.ones(len(hashes), bool)
-            for at in (hashes & within, (hashes >> np.uint64(32)) & within):
-                passed &= (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            return passed
-
-        def rows(counts: np.ndarray, *words: np.ndarray, texts=None, langs=None) -> Iterator[pa.RecordBatch]:
-            n = len(counts)
-            columns = [pa.array(keys.view(np.int64)) for keys in words] + [pa.nulls(n, pa.int64())] * (3 - len(words))
-            columns += [pa.nulls(n, pa.string()) if c is None else c for c in (texts, langs)]
-            return _in_parts(pa.RecordBatch.from_arrays(
-                [*columns, pa.array(counts.astype(np.int64))], ["first", "second", "third", "word", "lang", "n"]
-            ))
+def _frequent_parts(index: PhraseIndex, frequent: _BitFilter) -> tuple[np.ndarray, ...]:
+    """Pairs that pass the filter, as in ``pairs()``, and phrases around them that do: hash, first and last pair, count."""
+    first, second, _ = index.pairs()
+    hashes = _pair_hash(index.keys[first], index.keys[second])
+    pairs = np.flatnonzero(frequent(hashes))
+    before, first, second, counts = index.triples(pairs)
+    head, tail = (_pair_hash(index.keys[x], index.keys[y]) for x, y in ((before, first), (first, second)))
+    kept = frequent(head)
+    head, tail, counts = head[kept], tail[kept], counts[kept]
+    return pairs, hashes[pairs], _pair_hash(head, tail), head, tail, counts
+
 
+def _count_triples(shared):
+    """Task function: the phrases of three words of each shard that have frequent pairs, as hashes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = _BitFilter(shared.value)
         for index in _indexes(batches):
-            keys = index.keys
-            counts, langs = index.totals()
-            yield from rows(counts, langs=langs)
-            words = np.flatnonzero(frequent(keys))
-            texts, langs = index.texts(words)
-            yield from rows(index.counts[words], keys[words], texts=texts, langs=langs)
-            first, second, counts = index.pairs()
-            pairs = np.flatnonzero(frequent(_pair_hash(keys[first], keys[second])))
-            yield from rows(counts[pairs], keys[first[pairs]], keys[second[pairs]])
-            first, second, third, counts = index.triples(pairs)
-            kept = frequent(_pair_hash(keys[first], keys[second]))
-            yield from rows(counts[kept], *(keys[x[kept]] for x in (first, second, third)))
+            _, _, hashes, _, _, counts = _frequent_parts(index, frequent)
+            yield from _counted(hashes, counts)
 
     return count
 
 
+class _Seen:
+    """Hashes that a task has handed over before; forgotten when they get many."""
+
+    def __init__(self):
+        self._hashes = np.zeros(0, np.uint64)
+
+    def new(self, hashes: np.ndarray) -> np.ndarray:
+        """Positions of the hashes not seen yet, which are seen from now on."""
+        fresh = np.flatnonzero(~np.isin(hashes, self._hashes))
+        if len(self._hashes) > _MOST_SEEN:
+            self._hashes = self._hashes[:0]
+        self._hashes = np.concatenate([self._hashes, hashes[fresh]])
+        return fresh
+
+
+_NAMES = "phrase long, size int, head long, tail long, word string, lang string"
+
+
+def _name_phrases(shared):
+    """Task function: what the frequent phrases consist of, once for each task.
+
+    Words have their text and language, longer phrases the hashes of what is
+    left without their last word (``head``) and without their first (``tail``).
+    """
+
+    def rows(size: int, hashes: np.ndarray, *parts: pa.Array) -> Iterator[pa.RecordBatch]:
+        n = len(hashes)
+        texts = [pa.nulls(n, pa.int64())] * 2 + list(parts) if size == 1 else list(parts) + [pa.nulls(n, pa.string())] * 2
+        columns = [pa.array(hashes.view(np.int64)), pa.array(np.full(n, size, np.int32)), *texts]
+        return _in_parts(pa.RecordBatch.from_arrays(columns, ["phrase", "size", "head", "tail", "word", "lang"]))
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, seen = _BitFilter(shared.value), _Seen()
+        for index in _indexes(batches):
+            words = np.flatnonzero(frequent(index.keys))
+            words = words[seen.new(index.keys[words])]
+            yield from rows(1, index.keys[words], *index.texts(words))
+            first, second, _ = index.pairs()
+            pairs, pair, hashes, head, tail, _ = _frequent_parts(index, frequent)
+            new = seen.new(pair)
+            parts = (index.keys[x[pairs[new]]].view(np.int64) for x in (first, second))
+            yield from rows(2, pair[new], *map(pa.array, parts))
+            kept = np.flatnonzero(frequent(hashes))
+            new = kept[seen.new(hashes[kept])]
+            yield from rows(3, hashes[new], *(pa.array(x[new].view(np.int64)) for x in (head, tail)))
+
+    return name
+
+
 def _bit_filter(phrases: DataFrame) -> bytes:
     """Two bits for each hash in ``phrase``, in a filter of at most ``_MOST_BITS``."""
     size = _BITMAP
@@ -260,41 +307,36 @@ def find_collocations(documents: DataFrame, least: int = 10, covered: int = 50,
     """
     lang = F.coalesce("lang", F.lit("und"))
     texts = documents.select("text", lang.alias("lang"), F.xxhash64(lang).alias("lang_key"))
-    # A shard's rows are distinct, so adding up before the shuffle would gain nothing.
-    hashed = texts.mapInArrow(_count_hashes, "phrase long, n long").repartition("phrase")
-    frequent = checkpointed(hashed.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("phrase"))
-    shared = documents.sparkSession.sparkContext.broadcast(_bit_filter(frequent))
-    found = stored(
-        texts.mapInArrow(_count_phrases(shared), _PHRASES).repartition("first", "second", "third", "lang")
-        .groupBy("first", "second", "third", "word", "lang").agg(F.sum("n").alias("n"))
-        .where((F.col("n") >= least) | F.col("first").isNull())
+    spark = documents.sparkSession
+
+    def counted(task) -> DataFrame:
+        # A shard's rows are distinct, so adding up before the shuffle would gain nothing.
+        rows = texts.mapInArrow(task, "phrase long, n long").repartition("phrase")
+        return stored(rows.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+
+    counts = counted(_count_pairs)
+    counts = counts.union(counted(_count_triples(spark.sparkContext.broadcast(_bit_filter(counts)))))
+    shared = spark.sparkContext.broadcast(_bit_filter(counts))
+    named = stored(
+        texts.mapInArrow(_name_phrases(shared), _NAMES).repartition("phrase").distinct().join(counts, "phrase")
     )
-    words = checkpointed(found.where("word is not null").select(F.col("first").alias("key"), "word", "lang", "n"))
+    words = checkpointed(named.where("size = 1").select("phrase", "word", "lang", "n"))
     words = broadcast_if_small(words, F.length("word") + 64)
     pairs = stored(
-        found.where("second is not null and third is null").select("first", "second", F.col("n").alias("a"))
-        .join(words.select(F.col("key").alias("first"), "lang", F.col("word").alias("word1"), F.col("n").alias("l")), "first")
-        .join(words.select(F.col("key").alias("second"), F.col("word").alias("word2"), F.col("n").alias("r")), "second")
+        named.where("size = 2").select("phrase", "head", "tail", F.col("n").alias("a"))
+        .join(words.select(F.col("phrase").alias("head"), "lang", F.col("word").alias("word1"), F.col("n").alias("l")), "head")
+        .join(words.select(F.col("phrase").alias("tail"), F.col("word").alias("word2"), F.col("n").alias("r")), "tail")
     )
     triples = stored(
-        found.where("third is not null").select("first", "second", "third", F.col("n").alias("a"))
-        .join(pairs.select("first", "second", "lang", "word1", "word2", F.col("l").alias("l1"), F.col("a").alias("l2")), ["first", "second"])
-        .join(
-            pairs.select(
-                F.col("first").alias("second"), F.col("second").alias("third"), F.col("word2").alias("word3"),
-                F.col("a").alias("r1"), F.col("r").alias("r2"),
-            ),
-            ["second", "third"],
-        )
+        named.where("size = 3").select("head", "tail", F.col("n").alias("a"))
+        .join(pairs.select(F.col("phrase").alias("head"), "lang", "word1", "word2", F.col("l").alias("l1"), F.col("a").alias("l2")), "head")
+        .join(pairs.select(F.col("phrase").alias("tail"), F.col("word2").alias("word3"), F.col("a").alias("r1"), F.col("r").alias("r2")), "tail")
     )
     around = lambda part: 100 * F.col("a") >= covered * F.col(part)
-    inside = (
-        triples.where(around("l2")).select("first", "second")
-        .union(triples.where(around("r1")).select("second", "third")).distinct()
-    )
+    inside = triples.where(around("l2")).select("head").union(triples.where(around("r1")).select("tail")).toDF("phrase").distinct()
     cut = lambda k: F.struct(_score("a", f"l{k}", f"r{k}").alias("score"), F.lit(k).alias("k"), F.col(f"l{k}").alias("l"), F.col(f"r{k}").alias("r"))
     phrases = (
-        pairs.join(inside, ["first", "second"], "left_anti")
+        pairs.join(inside, "phrase", "left_anti")
         .select("lang", F.concat_ws(" ", "word1", "word2").alias("phrase"), "a", "l", "r", _score("a", "l", "r").alias("score"))
         .union(
             triples.withColumn("cut", F.least(cut(1), cut(2)))
@@ -305,5 +347,5 @@ def find_collocations(documents: DataFrame, least: int = 10, covered: int = 50,
     part = F.pmod(F.xxhash64("phrase"), F.lit(_SPREAD))
     ranked = phrases.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*best))).where(F.col("rank") <= top)
     ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best)).cast("long"))
-    totals = found.where("first is null").select("lang", "n")
-    return ranked.where(F.col("rank") <= top).join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    ranked = ranked.where(F.col("rank") <= top).withColumn("lang_key", F.xxhash64("lang"))
+    return ranked.join(counts.toDF("lang_key", "n"), "lang_key").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
