@@ -2,6 +2,7 @@
 
 from airfield_analytics.sources.loaders import (
     RejectedRowsError,
+    UnfinishedLoadError,
     airport_edits,
     airports,
     countries,
@@ -25,6 +26,7 @@ from airfield_analytics.sources.raw import (
 __all__ = [
     "MissingHeaderError",
     "RejectedRowsError",
+    "UnfinishedLoadError",
     "airport_edits",
     "airports",
     "countries",

@@ -17,6 +17,10 @@ The source is read once, however large; the quarantine columns are null on
 valid rows and cost next to nothing in Parquet. ``strict=True`` fails the
 load when any row is rejected, after the quarantine has been written so
 that every violation can be inspected; it therefore needs ``out_dir``. ``out_dir`` must not exist yet.
+
+A load that finished, and was accepted if it was strict, leaves a marker in
+``out_dir``. Without it the folder may hold part of a table, or one with
+rejected rows where none were allowed, and jobs don't use it.
 """
 
 from __future__ import annotations
@@ -36,7 +40,7 @@ from airfield_analytics.operators.validate import (
     violation_messages,
 )
 from airfield_analytics.schemas import AIRPORTS, COUNTRIES, RUNWAYS, TableSpec, require_headers
-from airfield_analytics.sources.raw import path_exists, read_table
+from airfield_analytics.sources.raw import create_marker, path_exists, read_table, table_exists
 
 # Reference SQL for the typed tables (DuckDB dialect, over the raw tables).
 LOAD_COUNTRIES_SQL = sql_valid_rows(COUNTRIES)
@@ -45,12 +49,17 @@ LOAD_RUNWAYS_SQL = sql_valid_rows(RUNWAYS)
 
 REJECTED = "rejected"
 RAW = "raw"
+ACCEPTED = "_ACCEPTED"  # Spark skips names that begin with an underscore
 
 
 class RejectedRowsError(ValueError):
     """Strict loading found rows that break the table's rules."""
 
 
+class UnfinishedLoadError(ValueError):
+    """A loaded table's folder was never finished or accepted, and there is no raw table to read instead."""
+
+
 def _raise_if_rejected(rejected: DataFrame, table: str, where: str) -> None:
     """Fail with the number of rows per broken rule, if there are any."""
     rule = F.substring_index("violation", ": ", 1)  # what follows is the row's own value
@@ -95,6 +104,7 @@ def load_table(
     spark = raw.sparkSession
     if strict:
         _raise_if_rejected(read_quarantine(spark, out_dir, spec), spec.name, out_dir)
+    create_marker(spark, f"{out_dir}/{ACCEPTED}")
     return read_loaded(spark, out_dir, spec)
 
 
@@ -158,11 +168,15 @@ def _typed(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """A table that ``load_table`` wrote to ``<name>.loaded``, or else the valid raw rows.
 
     The written table needs no more checks, so a job reads only the columns
-    that it uses.
+    that it uses. A load that is unfinished or was not accepted is left alone.
     """
     loaded = f"{data_dir.rstrip('/')}/{spec.name}.loaded"
-    if path_exists(spark, loaded):
+    if path_exists(spark, f"{loaded}/{ACCEPTED}"):
         return read_loaded(spark, loaded, spec)
+    if path_exists(spark, loaded) and not table_exists(spark, data_dir, spec.name):
+        raise UnfinishedLoadError(
+            f"{loaded} has no {ACCEPTED} file: its load did not finish or was rejected. Load the table again to another folder"
+        )
     return valid_rows(read_table(spark, data_dir, spec.name), spec)
 
 

@@ -13,11 +13,13 @@ from airfield_analytics.schemas import MissingHeaderError, require_headers
 
 __all__ = [
     "MissingHeaderError",
+    "create_marker",
     "is_folder",
     "path_exists",
     "read_table",
     "require_headers",
     "scan_csv",
+    "table_exists",
     "table_path",
     "write_csv",
 ]
@@ -28,6 +30,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _csv_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.csv"
+
+
 def _file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -50,12 +56,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a folder has the raw table ``name``, as Parquet or CSV."""
+    return any(path_exists(spark, p) for p in (table_path(data_dir, name), _csv_path(data_dir, name)))
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, on the path's Hadoop file system."""
+    fs, hadoop_path = _file_system(spark, path)
+    fs.create(hadoop_path, False).close()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``<name>.parquet`` or else ``<name>.csv`` in a folder."""
     path = table_path(data_dir, name)
-    csv = f"{path.removesuffix('.parquet')}.csv"
-    if not path_exists(spark, path) and path_exists(spark, csv):
-        return scan_csv(spark, csv)
+    if not path_exists(spark, path) and path_exists(spark, _csv_path(data_dir, name)):
+        return scan_csv(spark, _csv_path(data_dir, name))
     return spark.read.parquet(path)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airfield_analytics.operators import aggregates, edits
 from airfield_analytics.sources import airport_edits, runways
-from conftest import raw_edits
+from table_rows import raw_edits
 
 T0 = dt.datetime(2026, 1, 1, 0, 0, 0)
 
@@ -144,7 +144,7 @@ def _apply_brute_force(airport_rows, edit_rows):
 
 
 def test_apply_edits_equals_a_sequential_replay(spark):
-    from conftest import airport, raw_airports
+    from table_rows import airport, raw_airports
 
     airport_rows = [airport(1, "A1", "AA"), airport(1, "A1", "AA"), airport(2, "A2", "BB"),
                     airport(3, "A3", "CC"), airport(4, "A4", "DD"), airport(5, "A5", "EE")]

@@ -13,12 +13,13 @@ from airfield_analytics.schemas import AIRPORTS, COUNTRIES, RUNWAYS
 from airfield_analytics.sources import (
     MissingHeaderError,
     RejectedRowsError,
+    UnfinishedLoadError,
     load_table,
     read_quarantine,
     scan_csv,
     write_csv,
 )
-from conftest import airport, country, raw_airports, raw_countries, raw_runways, runway
+from table_rows import airport, country, raw_airports, raw_countries, raw_runways, runway
 
 
 def _one_col(spark, values):
@@ -228,3 +229,38 @@ def test_rules_follow_the_source_types_when_reused(spark):
             validate.violation_messages(bad, COUNTRIES).alias("m")
         ).collect()
         assert [r.m for r in msgs] == [["id is not a number: x9"]]
+
+
+def test_jobs_use_only_loads_that_finished_and_were_accepted(spark, tmp_path):
+    from airfield_analytics import jobs
+    from airfield_analytics.sources.loaders import runways
+
+    good, bad = runway(1, "A1", le_ident="09"), runway(2, "A1", le_ident="27", lighted=None)
+    counts = lambda folder: {tuple(r) for r in jobs.runway_ident_counts(spark, str(folder)).collect()}
+    raw = raw_runways(spark, [good, bad, runway(3, None)])
+    raw.write.parquet(f"{tmp_path}/runways.parquet")
+    want = counts(tmp_path)
+    assert want
+
+    # A folder that a load only began: the raw table counts.
+    begun, rejected, done = tmp_path / "begun", tmp_path / "rejected", tmp_path / "done"
+    for folder in (begun, rejected, done):
+        raw.write.parquet(f"{folder}/runways.parquet")
+    os.makedirs(begun / "runways.loaded")
+    assert counts(begun) == want
+
+    # A strict load that failed leaves its rows and the quarantine, but jobs don't use them.
+    with pytest.raises(RejectedRowsError):
+        load_table(raw, RUNWAYS, out_dir=f"{rejected}/runways.loaded", strict=True)
+    assert counts(rejected) == want
+    assert runways(spark, str(rejected)).inputFiles() == spark.read.parquet(f"{rejected}/runways.parquet").inputFiles()
+
+    # One that finished is used, in place of the raw table.
+    load_table(raw, RUNWAYS, out_dir=f"{done}/runways.loaded")
+    assert counts(done) == want
+    assert all("runways.loaded" in f for f in runways(spark, str(done)).inputFiles())
+
+    # Without the raw table, an unfinished load is an error, not an empty result.
+    os.makedirs(tmp_path / "alone" / "runways.loaded")
+    with pytest.raises(UnfinishedLoadError, match="runways.loaded"):
+        runways(spark, f"{tmp_path}/alone")

@@ -10,7 +10,7 @@ from airfield_analytics.functions import case_fold, case_variants, fold_table, f
 from airfield_analytics.operators import lookup
 from airfield_analytics.schemas import COUNTRIES
 from airfield_analytics.sources import load_table
-from conftest import country, raw_countries
+from table_rows import country, raw_countries
 
 SAMPLES = ["İ", "I", "ı", "i", "ς", "σ", "Σ", "ß", "ẞ", "ſ", "s", "S", "K", "k", "K",
            "Å", "å", "Å", "µ", "μ", "Ǆ", "ǅ", "ǆ", "é", "É", "ё", "Ё", "a", "Ω", "ω", "Ω"]
@@ -121,7 +121,7 @@ def test_collisions_brute_force_on_odd_countries(spark, odd):
 
 
 def test_airports_of_a_country_match_code_ignoring_case(spark):
-    from conftest import airport, raw_airports
+    from table_rows import airport, raw_airports
     from airfield_analytics.schemas import AIRPORTS
 
     a = load_table(

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from airfield_analytics.operators import aggregates, edits, topk
 from airfield_analytics.schemas import AIRPORTS, COUNTRIES, RUNWAYS
 from airfield_analytics.sources import load_table
-from conftest import (
+from table_rows import (
     airport,
     country,
     raw_airports,

@@ -8,7 +8,7 @@ from airfield_analytics import jobs
 from airfield_analytics.operators import aggregates, edits, quality, topk
 from airfield_analytics.sources import loaders
 from airfield_analytics.streaming import edit_feed, runway_counts
-from conftest import assert_same_rows
+from table_rows import assert_same_rows
 
 CASES = [
     ("late_edits", jobs.late_edits, edits.LATE_EDITS_SQL),
@@ -68,7 +68,7 @@ def test_job_matches_reference_sql_at_sf001(spark, sf001, name, job, sql):
 def test_country_query_ids_match_reference_sql(spark, request, folder):
     from collections import Counter
 
-    from conftest import duck_rows
+    from table_rows import duck_rows
 
     data_dir = request.getfixturevalue(folder)
     got = Counter(
@@ -82,7 +82,7 @@ def test_country_query_ids_match_reference_sql(spark, request, folder):
 
 @pytest.mark.parametrize("folder", ["odd", "sf001"])
 def test_rejected_rows_match_reference_sql(spark, request, folder):
-    from conftest import duck_rows
+    from table_rows import duck_rows
 
     data_dir = request.getfixturevalue(folder)
     got = {(r.table, r.id) for r in jobs.validate_tables(spark, data_dir).collect()}
@@ -94,7 +94,7 @@ def test_rejected_rows_match_reference_sql(spark, request, folder):
 def test_airports_with_runways_ids_match_reference_sql(spark, request, folder):
     from collections import Counter
 
-    from conftest import duck_rows
+    from table_rows import duck_rows
 
     data_dir = request.getfixturevalue(folder)
     got = Counter(

@@ -8,7 +8,7 @@ from airfield_analytics.operators import aggregates, joins, topk
 from airfield_analytics.plans import country_query, report, report_sections
 from airfield_analytics.schemas import AIRPORTS, COUNTRIES, RUNWAYS
 from airfield_analytics.sources import load_table
-from conftest import airport, country, raw_airports, raw_countries, raw_runways, runway
+from table_rows import airport, country, raw_airports, raw_countries, raw_runways, runway
 
 
 @pytest.fixture(scope="module")

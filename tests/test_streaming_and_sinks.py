@@ -138,7 +138,7 @@ def test_materialized_country_results_equal_fresh_queries(spark, sf0001, tmp_dir
 def test_stored_country_results_for_unusual_codes(spark, tmp_dir):
     from airfield_analytics.schemas import AIRPORTS, COUNTRIES
     from airfield_analytics.sources import load_table
-    from conftest import airport, country, raw_airports, raw_countries, raw_runways, runway
+    from table_rows import airport, country, raw_airports, raw_countries, raw_runways, runway
 
     c = load_table(raw_countries(spark, [
         country(1, "ÜX", "Umlaut Land"),  # folded key has a non-ASCII letter
@@ -200,7 +200,7 @@ def test_uncommitted_batch_attempts_are_not_read(spark, tmp_dir):
 
 def test_airports_after_edits_stream_equals_batch_after_each_restart(spark, tmp_dir):
     from airfield_analytics.operators.edits import apply_edits
-    from conftest import airport, raw_airports
+    from table_rows import airport, raw_airports
 
     base = raw_airports(spark, [airport(1, "A1", "AA"), airport(2, "A2", "BB"),
                                 airport(3, "A3", "CC")])
