@@ -14,7 +14,9 @@ no conversation and are left out. Equal turn numbers go by role, then text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airfield_analytics.llm.components import checkpointed
@@ -63,6 +65,15 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
     )
 
 
+def _without_markers(text: Column, markers: tuple[str, ...]) -> Column:
+    """``text`` without the markers; those that their removal would put together are broken by a space."""
+    for marker in markers:
+        text = F.replace(text, F.lit(marker))
+    for marker in markers:
+        text = F.regexp_replace(text, f"({re.escape(marker[0])})(?={re.escape(marker[1:])})", "$1 ")
+    return text
+
+
 def render_chats(
     conversations: DataFrame, begin: str = "<|im_start|>", end: str = "<|im_end|>"
 ) -> DataFrame:
@@ -70,9 +81,13 @@ def render_chats(
 
     Returns ``conv_id``, ``n_turns`` and ``chat``, in which every turn reads
     ``<begin>role``, a line break, its text, ``<end>`` and a line break.
-    Markers that stand in a role or text are taken out of it.
+    Markers that stand in a role or text are taken out of it, so only those
+    written here begin and end a turn. A marker has two characters or more and
+    no white space.
     """
-    clean = lambda c: F.replace(F.replace(c, F.lit(begin)), F.lit(end))
+    if any(len(m) < 2 or re.search(r"\s", m) for m in (begin, end)):
+        raise ValueError("a marker needs two characters or more and no white space")
+    clean = lambda c: _without_markers(c, (begin, end))
     return maximal_conversations(conversations).select(
         "conv_id",
         F.size("turns").alias("n_turns"),

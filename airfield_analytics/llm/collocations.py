@@ -222,14 +222,15 @@ class _Seen:
     """Hashes that a task has handed over before; forgotten when they get many."""
 
     def __init__(self):
-        self._hashes = np.zeros(0, np.uint64)
+        self._hashes = np.zeros(1, np.uint64)  # sorted
 
     def new(self, hashes: np.ndarray) -> np.ndarray:
         """Positions of the hashes not seen yet, which are seen from now on."""
-        fresh = np.flatnonzero(~np.isin(hashes, self._hashes))
         if len(self._hashes) > _MOST_SEEN:
-            self._hashes = self._hashes[:0]
-        self._hashes = np.concatenate([self._hashes, hashes[fresh]])
+            self._hashes = self._hashes[:1]
+        at = np.minimum(np.searchsorted(self._hashes, hashes), len(self._hashes) - 1)
+        fresh = np.flatnonzero(self._hashes[at] != hashes)
+        self._hashes = np.sort(np.concatenate([self._hashes, hashes[fresh]]))
         return fresh
 
 
