@@ -14,12 +14,12 @@ table gives an empty result.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,90 +29,160 @@ from airfield_analytics.llm import text_arrays as ta
 from airfield_analytics.llm.components import broadcast_if_small, checkpointed
 from airfield_analytics.session import new_run_dir
 
-#: A word with the spaces before it. The tokenizer never joins a character
-#: with a space that follows, so texts may be cut there.
-_UNITS = re.compile(r"[ \n]*[^ \n]+|[ \n]+").findall
-#: Other white space, with which that doesn't hold.
-_OTHER_SPACE = re.compile("[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]").search
+#: White space with which a text can't be cut into words: the tokenizer may
+#: join such a character with a space that follows.
+_OTHER_SPACE = r"[\t\x0b-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_LONG = 64  # bytes of a word that is not remembered
+_SPACES = np.isin(np.arange(256), [10, 32])
 
 
 class ByteLevelEncoder:
     """Ids of texts by a byte-level BPE tokenizer that cuts texts at spaces.
 
-    Most of a corpus is words seen before, so the ids of up to ``remembered``
-    words are kept; what they are doesn't depend on it.
+    A word with the spaces before it has the same ids everywhere, and most of a
+    corpus is words seen before. So the words of a block are looked up by their
+    hashes, all at once, and only new ones are tokenized. Every word's bytes
+    are compared with those that its ids came from. Up to ``remembered`` bytes
+    of words are kept; what the ids are doesn't depend on it.
     """
 
-    def __init__(self, tokenizer_json: str, remembered: int = 500_000):
+    def __init__(self, tokenizer_json: str, end_id: int, remembered: int = 8 << 20):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         size = self._tokenizer.get_vocab_size()
-        self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self.dtype = np.dtype("<u2" if max(size, end_id + 1) <= 1 << 16 else "<u4")
         # Each character of a byte-level token stands for a byte.
         self._lengths = np.zeros(size, np.int64)
         for token, i in self._tokenizer.get_vocab().items():
             self._lengths[i] = len(token)
-        self._known: dict[str, bytes] = {}
-        self._remembered = remembered
+        self._end_id, self._remembered = end_id, remembered
+        self._forget()
 
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+    def _forget(self) -> None:
+        self._hashes = np.zeros(0, np.uint64)  # sorted, with the word of each
+        self._words = np.zeros(0, np.int64)
+        # Word 0 stands for the end of a text.
+        self._bytes, self._byte_ends = np.zeros(0, np.uint8), np.zeros(1, np.int64)
+        self._ids, self._id_ends = np.array([self._end_id], self.dtype), np.ones(1, np.int64)
+
+    def _tokenized(self, texts: list[str]) -> list[np.ndarray]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.dtype) for x in found]
 
-    def _learn(self, units: list[str]) -> None:
-        """Encode new words, many in one text where a word may follow another."""
-        joined = [u for u in units if u[0] in " \n" and not u.isspace()]
-        alone = [u for u in units if not (u[0] in " \n" and not u.isspace())]
-        self._known.update((u, ids.tobytes()) for u, ids in zip(alone, self._ids(alone)))
+    def _ids_of(self, words: list[bytes], alone: np.ndarray) -> list[np.ndarray]:
+        """Ids of new words, many in one text unless they must stand alone."""
+        ids: list[np.ndarray] = [None] * len(words)
+        single, joined = np.flatnonzero(alone), np.flatnonzero(~alone)
+        for i, found in zip(single, self._tokenized([words[i].decode() for i in single])):
+            ids[i] = found
         groups = [joined[i : i + 200] for i in range(0, len(joined), 200)]
-        for group, ids in zip(groups, self._ids(["".join(g) for g in groups])):
-            at = np.searchsorted(
-                np.cumsum(self._lengths[ids]), np.cumsum([len(u.encode()) for u in group])
-            ) + 1
-            data, width = ids.tobytes(), self.dtype.itemsize
-            for unit, begin, end in zip(group, [0, *at[:-1].tolist()], at.tolist()):
-                self._known[unit] = data[begin * width : end * width]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The packed ids of each text."""
-        if len(self._known) > self._remembered:
-            self._known.clear()
-        plain = [i for i, t in enumerate(texts) if not _OTHER_SPACE(t)]
-        units = {i: _UNITS(texts[i]) for i in plain}
-        self._learn(list(set().union(*units.values()).difference(self._known)))
-        other = [i for i in range(len(texts)) if i not in units]
-        whole = dict(zip(other, self._ids([texts[i] for i in other])))
-        known = self._known.__getitem__
-        return [
-            b"".join(map(known, units[i])) if i in units else whole[i].tobytes() for i in range(len(texts))
-        ]
+        for group, found in zip(groups, self._tokenized([b"".join(words[i] for i in g).decode() for g in groups])):
+            ends = np.searchsorted(np.cumsum(self._lengths[found]), np.cumsum([len(words[i]) for i in group])) + 1
+            for i, part in zip(group, np.split(found, ends[:-1])):
+                ids[i] = part
+        return ids
+
+    def _add(self, words: list[bytes], ids: list[np.ndarray]) -> np.ndarray:
+        """Appends words and their ids; returns the words' numbers."""
+        ends = lambda known, parts: np.concatenate([known, known[-1] + np.cumsum([len(x) for x in parts], dtype=np.int64)])
+        first = len(self._byte_ends)
+        self._bytes = np.concatenate([self._bytes, np.frombuffer(b"".join(words), np.uint8)])
+        self._ids = np.concatenate([self._ids, *ids])
+        self._byte_ends, self._id_ends = ends(self._byte_ends, words), ends(self._id_ends, ids)
+        return np.arange(first, len(self._byte_ends))
+
+    def _look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        """The number of each word, after learning the new ones."""
+        hashes, at, same = np.unique(ta.RollingHash(data).of(starts, ends), return_index=True, return_inverse=True)
+        words = np.zeros(len(hashes), np.int64)
+        place = np.searchsorted(self._hashes, hashes)
+        known = np.zeros(len(hashes), bool)
+        inside = place < len(self._hashes)
+        known[inside] = self._hashes[place[inside]] == hashes[inside]
+        words[known] = self._words[place[known]]
+        # Short words first: they are kept, the others only for this block.
+        new = np.flatnonzero(~known)
+        long = (ends - starts)[at[new]] > _LONG
+        new = np.concatenate([new[~long], new[long]])
+        if len(new):
+            first, last = starts[at[new]], ends[at[new]]
+            texts = [data[a:b].tobytes() for a, b in zip(first, last)]
+            alone = whole[at[new]] | ~_SPACES[data[first]] | _SPACES[data[last - 1]]
+            words[new] = self._add(texts, self._ids_of(texts, alone))
+            kept = new[: int((~long).sum())]
+            self._hashes = np.insert(self._hashes, place[kept], hashes[kept])
+            self._words = np.insert(self._words, place[kept], words[kept])
+            self._kept = len(self._byte_ends) - int(long.sum())
+        return words[same]
+
+    def _drop_long(self, kept: int) -> None:
+        self._byte_ends, self._id_ends = self._byte_ends[:kept], self._id_ends[:kept]
+        self._bytes, self._ids = self._bytes[: self._byte_ends[-1]], self._ids[: self._id_ends[-1]]
+
+    def _same_bytes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: np.ndarray) -> bool:
+        sizes, first = ends - starts, self._byte_ends[words - 1]
+        if (self._byte_ends[words] - first != sizes).any():
+            return False
+        # The words fill the block without a gap.
+        return bool((self._bytes[np.repeat(first - starts, sizes) + np.arange(len(data))] == data).all())
+
+    def encode(self, block: ta.Block) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a block, each closed by the end id, and how many each has."""
+        data, offsets = block.data, block.offsets
+        if len(self._bytes) > self._remembered:
+            self._forget()
+        texts = block.rows.column("text")
+        whole = pc.fill_null(pc.match_substring_regex(texts, _OTHER_SPACE), False).to_numpy(zero_copy_only=False)
+        filled = np.diff(offsets) > 0
+        begins = np.zeros(len(data), bool)
+        space = _SPACES[data]
+        begins[1:] = space[1:] & ~space[:-1]
+        for i in np.flatnonzero(whole):
+            begins[offsets[i] : offsets[i + 1]] = False
+        begins[offsets[:-1][filled]] = True
+        starts = np.flatnonzero(begins)
+        ends = np.append(starts[1:], len(data))[: len(starts)]
+        self._kept = len(self._byte_ends)
+        words = self._look_up(data, starts, ends, whole[ta.rows_of(starts, offsets)])
+        if not self._same_bytes(data, starts, ends, words):  # two words with one hash
+            ids = self._tokenized([t or "" for t in texts.to_pylist()])
+            self._forget()
+            return np.concatenate([np.append(x, self.dtype.type(self._end_id)) for x in ids]), np.array([len(x) + 1 for x in ids])
+        closes = np.searchsorted(starts, offsets[1:])
+        words = np.insert(words, closes, 0)
+        begin = np.where(words > 0, self._id_ends[words - 1], 0)
+        sizes = self._id_ends[words] - begin
+        total = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self._ids[np.repeat(begin - total[:-1], sizes) + np.arange(total[-1])]
+        self._drop_long(self._kept)
+        text_ends = total[closes + np.arange(1, len(closes) + 1)]
+        return ids, np.diff(text_ends, prepend=0)
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> ByteLevelEncoder:
+def _encoder(tokenizer_json: str, end_id: int) -> ByteLevelEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    return ByteLevelEncoder(tokenizer_json)
+    return ByteLevelEncoder(tokenizer_json, end_id)
 
 
 def _tokenize(shared, end_id: int):
     """Task function: each document's ids and its place in this task's share."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
-        end = np.array([end_id], encoder.dtype).tobytes()
+        encoder = _encoder(shared.value, end_id)
         share, before = TaskContext.get().partitionId(), 0
         for block in ta.blocks(batches):
-            texts = [t or "" for t in block.rows.column("text").to_pylist()]
-            ids = [x + end for x in encoder.encode(texts)]
-            counts = np.array([len(x) for x in ids], np.int64) // encoder.dtype.itemsize
-            places = before + np.cumsum(counts) - counts
-            before += int(counts.sum())
+            ids, counts = encoder.encode(block)
+            ends = np.concatenate([[0], np.cumsum(counts)])
+            places = before + ends[:-1]
+            before += int(ends[-1])
+            ends = (ends * encoder.dtype.itemsize).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.full(len(ids), share, np.int32)),
+                    pa.array(np.full(len(block), share, np.int32)),
                     pa.array(places),
                     block.rows.column("doc_id").cast(pa.int64()),
                     pa.array(counts),
-                    pa.array(ids, pa.binary()),
+                    pa.Array.from_buffers(pa.binary(), len(block), [None, pa.py_buffer(ends), pa.py_buffer(ids)]),
                 ],
                 ["share", "place", "doc_id", "doc_tokens", "doc_ids"],
             )

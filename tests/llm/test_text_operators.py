@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -10,13 +11,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airfield_analytics.llm import bucket_pairs
+from airfield_analytics.llm import bucket_pairs, text_arrays
 from airfield_analytics.llm.chat_snapshots import render_chats
 from airfield_analytics.llm.decontamination import find_benchmark_text
 from airfield_analytics.llm.language_id import identify_languages, language_samples
 from airfield_analytics.llm.license_scan import scan_licenses
 from airfield_analytics.llm.near_duplicates import near_duplicate_groups
-from airfield_analytics.llm.packing import pack_documents
+from airfield_analytics.llm.packing import ByteLevelEncoder, pack_documents
 from airfield_analytics.llm.quality import score_quality
 from airfield_analytics.llm.repeated_spans import remove_repeated_spans, without_repeated_spans
 
@@ -128,6 +129,29 @@ def test_license_phrases_and_notices(documents):
                    4: got[4], 6: [("cc-by-nc", 0, True), ("cc-by-nc", 3, True)]}
 
 
+@pytest.mark.parametrize("how", ["usual", "forgetful", "equal hashes"])
+def test_ids_do_not_depend_on_what_is_remembered(prose, how, monkeypatch):
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    if how == "equal hashes":
+        monkeypatch.setattr(text_arrays.RollingHash, "of", lambda self, a, b: (b - a).astype(np.uint64))
+    rng = random.Random(5)
+    parts = [" ", "  ", "\n", "\t", "\u3000", "it's", "x", "日本語", "é", "word" * 30, "…", "12", "%", "\u2028", "\x85", "\r\n", prose(1, 3)]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.choice([0, 1, 5, 60]))) for _ in range(600)]
+    texts += ["nospace" * 3000, None, "", " ", "a" * 300 + " b", " " * 1000]
+    with open(path, encoding="utf-8") as f:
+        encoder = ByteLevelEncoder(f.read(), 1, 200 if how == "forgetful" else 8 << 20)
+    got = []
+    for block in text_arrays.blocks(iter(pa.record_batch({"text": pa.array(texts[i : i + 100] * 2)}) for i in range(0, len(texts), 100))):
+        ids, counts = encoder.encode(block)
+        got += [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
+    doubled = [t for i in range(0, len(texts), 100) for t in texts[i : i + 100] * 2]
+    assert got == [tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for t in doubled]
+
+
 def test_packing_round_trip(documents, prose):
     from tokenizers import Tokenizer
 
