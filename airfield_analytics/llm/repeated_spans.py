@@ -111,14 +111,26 @@ def _listed_windows(block: ta.Block, length: int) -> tuple[np.ndarray, np.ndarra
     return numbers, copies
 
 
+_CODE = 8  # bytes that stand for a word
+
+
+def _word_codes(block: ta.Block) -> ta.Block:
+    """The block with each word's hash in place of its text."""
+    found = ta.words(block, ta.NOT_SPACE)
+    return ta.Block(block.rows, found.hashes.view(np.uint8), found.first * _CODE)
+
+
 _RUNS = "text_key long, first int, last int, until int, sample long, content long, copies long"
 
 
-def _run_finder(length: int, sample: int):
-    """Task function: the runs of windows of each text, or of its listed ``runs``."""
+def _run_finder(length: int, sample: int, by_words: bool):
+    """Task function: the runs of windows of each text, or of its listed ``runs``.
+
+    ``by_words`` looks at word codes in place of the texts' bytes.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in ta.blocks(batches):
+        for block in map(_word_codes, ta.blocks(batches)) if by_words else ta.blocks(batches):
             keys = block.rows.column("text_key").to_numpy(zero_copy_only=False)
             numbers, copies = _listed_windows(block, length)
             for begin in range(0, max(0, len(block.data) - length + 1), _PIECE):
@@ -171,20 +183,6 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-_CODE = 8  # bytes that stand for a word
-
-
-def _encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task function: each text with its words as codes of ``_CODE`` ASCII characters."""
-    shifts = np.arange(_CODE, dtype=np.uint64) * np.uint64(7)
-    for block in ta.blocks(batches):
-        found = ta.words(block, ta.NOT_SPACE)
-        codes = (found.hashes[:, None] >> shifts & np.uint64(127)).astype(np.uint8)
-        ends = (found.first * _CODE).astype(np.int64)
-        texts = pa.LargeStringArray.from_buffers(len(block), pa.py_buffer(ends), pa.py_buffer(codes.ravel()))
-        yield pa.RecordBatch.from_arrays([block.rows.column("text_key"), texts.cast(pa.string())], ["text_key", "text"])
-
-
 def _decode_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Task function: the bytes of each text that its ``spans`` of word codes stand for."""
     for block in ta.blocks(batches):
@@ -213,15 +211,16 @@ def _merged(found: DataFrame) -> DataFrame:
     )
 
 
-def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
+def repeated_spans(texts: DataFrame, length: int, by_words: bool = False) -> DataFrame:
     """``text_key, spans`` of the texts that hold repeated strings.
 
     ``texts`` has ``text_key`` and ``text``; spans are maximal, sorted runs of
     bytes from ``start`` to ``end`` (excluded) that repeated strings cover.
+    ``by_words`` measures all of them in word codes of ``_CODE`` bytes.
     """
     found, wanted = [], texts
     for sample in _sample_lengths(length):
-        runs = stored(wanted.mapInArrow(_run_finder(length, sample), _RUNS))
+        runs = stored(wanted.mapInArrow(_run_finder(length, sample, by_words), _RUNS))
         repeated = checkpointed(
             runs.groupBy("sample")
             .agg(F.sum("copies").alias("n"), (F.min("content") != F.max("content")).alias("mixed"))
@@ -261,8 +260,7 @@ def repeated_passages(texts: DataFrame, words: int) -> DataFrame:
     Words end at white space and are compared with A-Z lower-cased; the white
     space between them may differ.
     """
-    codes = texts.mapInArrow(_encode_words, "text_key long, text string")
-    spans = checkpointed(repeated_spans(codes, words * _CODE))
+    spans = checkpointed(repeated_spans(texts, words * _CODE, by_words=True))
     return texts.join(broadcast_if_small(spans, F.size("spans") * 16 + 64), "text_key").mapInArrow(
         _decode_spans, "text_key long, start int, end int"
     )

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -41,7 +41,7 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
         known = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
         known[0] = 1
         known = np.multiply.accumulate(known)
-        if n <= 4 * BLOCK_BYTES:
+        if n <= 16 * BLOCK_BYTES:
             _powers[int(base)] = known
     return known[:n]
 
