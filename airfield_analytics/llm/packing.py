@@ -68,26 +68,20 @@ class ByteLevelEncoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.dtype) for x in found]
 
-    def _ids_of(self, words: list[bytes], alone: np.ndarray) -> list[np.ndarray]:
-        """Ids of new words, many in one text unless they must stand alone."""
-        ids: list[np.ndarray] = [None] * len(words)
-        single, joined = np.flatnonzero(alone), np.flatnonzero(~alone)
-        for i, found in zip(single, self._tokenized([words[i].decode() for i in single])):
-            ids[i] = found
-        groups = [joined[i : i + 200] for i in range(0, len(joined), 200)]
-        for group, found in zip(groups, self._tokenized([b"".join(words[i] for i in g).decode() for g in groups])):
-            ends = np.searchsorted(np.cumsum(self._lengths[found]), np.cumsum([len(words[i]) for i in group])) + 1
-            for i, part in zip(group, np.split(found, ends[:-1])):
-                ids[i] = part
-        return ids
-
-    def _add(self, words: list[bytes], ids: list[np.ndarray]) -> np.ndarray:
-        """Appends words and their ids; returns the words' numbers."""
-        ends = lambda known, parts: np.concatenate([known, known[-1] + np.cumsum([len(x) for x in parts], dtype=np.int64)])
+    def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, alone: np.ndarray) -> np.ndarray:
+        """Tokenizes new words, many in one text unless they must stand alone; returns their numbers."""
+        sizes = ends - starts
+        last = np.cumsum(sizes)
+        line = data[np.repeat(starts - last + sizes, sizes) + np.arange(last[-1])]
+        cut = alone | (np.arange(len(alone)) % 200 == 0)
+        cut[1:] |= alone[:-1]
+        text, bounds = line.tobytes(), [*(last - sizes)[cut].tolist(), len(line)]
+        ids = np.concatenate(self._tokenized([text[a:b].decode() for a, b in zip(bounds, bounds[1:])]))
+        id_ends = np.searchsorted(np.cumsum(self._lengths[ids]), last) + 1
         first = len(self._byte_ends)
-        self._bytes = np.concatenate([self._bytes, np.frombuffer(b"".join(words), np.uint8)])
-        self._ids = np.concatenate([self._ids, *ids])
-        self._byte_ends, self._id_ends = ends(self._byte_ends, words), ends(self._id_ends, ids)
+        self._byte_ends = np.concatenate([self._byte_ends, len(self._bytes) + last])
+        self._id_ends = np.concatenate([self._id_ends, len(self._ids) + id_ends])
+        self._bytes, self._ids = np.concatenate([self._bytes, line]), np.concatenate([self._ids, ids])
         return np.arange(first, len(self._byte_ends))
 
     def _look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, whole: np.ndarray) -> np.ndarray:
@@ -105,9 +99,8 @@ class ByteLevelEncoder:
         new = np.concatenate([new[~long], new[long]])
         if len(new):
             first, last = starts[at[new]], ends[at[new]]
-            texts = [data[a:b].tobytes() for a, b in zip(first, last)]
             alone = whole[at[new]] | ~_SPACES[data[first]] | _SPACES[data[last - 1]]
-            words[new] = self._add(texts, self._ids_of(texts, alone))
+            words[new] = self._learn(data, first, last, alone)
             kept = new[: int((~long).sum())]
             self._hashes = np.insert(self._hashes, place[kept], hashes[kept])
             self._words = np.insert(self._words, place[kept], words[kept])
