@@ -14,12 +14,14 @@ to store.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airfield_analytics import functions as fn
 from airfield_analytics import sinks, streaming
-from airfield_analytics.operators import aggregates, edits, joins, lookup, quality, topk, validate
+from airfield_analytics.operators import aggregates, edits, history, joins, lookup, nearest, quality, similar, topk, validate
 from airfield_analytics.plans.country_query import country_query as _country_query
 from airfield_analytics.plans.report import report as _report
 from airfield_analytics.schemas import AIRPORTS, COUNTRIES, RUNWAYS
@@ -31,6 +33,7 @@ from airfield_analytics.streaming.sources import table_stream_source
 DEFAULT_CODE = "us"
 DEFAULT_NAME = "union of meridian states"
 DEFAULT_K = 10
+DEFAULT_MOMENT = "2026-04-01T00:00:00+00:00"
 
 # -- reference SQL for the flat views below (DuckDB dialect, raw tables) ------------
 
@@ -416,6 +419,26 @@ def airports_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def runways_as_of_edit(spark: SparkSession, data_dir: str, at: str = DEFAULT_MOMENT) -> DataFrame:
+    """Runways with their airport's record as the edit feed had left it at ``at`` (ISO 8601)."""
+    return history.runways_as_of(
+        loaders.runways(spark, data_dir),
+        read_table(spark, data_dir, "airports"),
+        loaders.airport_edits(spark, data_dir),
+        datetime.datetime.fromisoformat(at),
+    )
+
+
+def nearest_airports(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` nearest other airports of every airport."""
+    return nearest.nearest_airports(loaders.airports(spark, data_dir), k)
+
+
+def similar_airport_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names in one country that at most two letter edits turn into each other."""
+    return similar.similar_names(loaders.airports(spark, data_dir))
+
+
 # -- data quality across tables ---------------------------------------------------
 
 
@@ -541,3 +564,18 @@ def stream_airports_after_edits(
         glob=glob,
         max_files_per_trigger=files_per_batch,
     )
+
+
+def stream_edit_conflicts(
+    spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Edits that overwrite one of the same airport before it had arrived."""
+    run = new_run_dir(spark, "stream_edit_conflicts")
+    return streaming.run_edit_conflicts(
+        spark,
+        table_stream_source(spark, data_dir, "airport_edits"),
+        table_stream_source(spark, data_dir, "edit_receipts"),
+        f"{run}/out",
+        f"{run}/checkpoint",
+        max_files_per_trigger=files_per_batch,
+    )

@@ -5,6 +5,8 @@ from airfield_analytics.streaming.edit_feed import (
     hourly_edit_count_stream,
     latest_edit_stream,
     run_airports_after_edits,
+    received_edit_stream,
+    run_edit_conflicts,
     run_edit_dedup,
     run_hourly_edit_counts,
 )
@@ -26,6 +28,8 @@ __all__ = [
     "run_airports_after_edits",
     "publish_counts",
     "read_current_counts",
+    "received_edit_stream",
+    "run_edit_conflicts",
     "run_edit_dedup",
     "run_hourly_edit_counts",
     "run_runway_ident_counts",

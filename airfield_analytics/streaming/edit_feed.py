@@ -18,6 +18,11 @@ edits arrive (one state row per airport) and publishes the airports whose
 winning edit changed after each batch; ``run_airports_after_edits`` merges
 the published edits onto a base airports table, which after the whole feed
 equals the batch ``operators.edits.apply_edits``.
+
+``received_edit_stream`` brings edits and their receipts together, whichever
+comes first: the state store keeps one small row per edit, with its first time
+of receipt. ``run_edit_conflicts`` publishes the edits that changed after each
+batch and finds the conflicts among all published so far.
 """
 
 from __future__ import annotations
@@ -30,6 +35,7 @@ from airfield_analytics.operators.edits import (
     latest_edits,
     merge_latest_edits,
 )
+from airfield_analytics.operators.history import EDIT_CONFLICTS_SQL, edit_conflicts
 from airfield_analytics.streaming import changelog
 from airfield_analytics.streaming.sources import file_stream
 
@@ -37,6 +43,7 @@ from airfield_analytics.streaming.sources import file_stream
 STREAM_EDIT_DEDUP_SQL = "SELECT DISTINCT ON (edit_id) * FROM airport_edits"
 # Reference SQL: after the whole feed, the streamed table equals the batch one.
 STREAM_AIRPORTS_AFTER_EDITS_SQL = AIRPORTS_AFTER_EDITS_SQL
+STREAM_EDIT_CONFLICTS_SQL = EDIT_CONFLICTS_SQL
 
 
 def edit_dedup_stream(edits: DataFrame) -> DataFrame:
@@ -133,3 +140,45 @@ def run_airports_after_edits(
     query.awaitTermination()
     latest = changelog.latest_changes(spark, out_dir, winners.schema, ["id"])
     return merge_latest_edits(airports, latest)
+
+
+def received_edit_stream(edits: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Streaming ``edit_id, id, edited_at, received_at``: each edit with its first time of receipt.
+
+    Copies change nothing, and neither does the order in which rows arrive. An
+    edit of which only receipts arrived so far has no ``id``.
+    """
+    missing = lambda kind: F.lit(None).cast(kind)
+    made = edits.select("edit_id", "id", "edited_at", missing("timestamp").alias("received_at"))
+    received = receipts.select("edit_id", missing("long").alias("id"), missing("timestamp").alias("edited_at"), "received_at")
+    return (
+        made.union(received).groupBy("edit_id")
+        .agg(F.max("id").alias("id"), F.max("edited_at").alias("edited_at"), F.min("received_at").alias("received_at"))
+    )
+
+
+def run_edit_conflicts(
+    spark: SparkSession,
+    edit_source: tuple[str, str],
+    receipt_source: tuple[str, str],
+    out_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Process every edit and receipt file now present; return all conflicts so far.
+
+    A source is a folder and a pattern of file names. A rerun with the same
+    folders processes only newly arrived files. See ``edit_conflicts``.
+    """
+    edits, receipts = (file_stream(spark, *source, max_files_per_trigger) for source in (edit_source, receipt_source))
+    received = received_edit_stream(edits, receipts)
+    query = (
+        received.writeStream.outputMode("update")
+        .foreachBatch(changelog.publisher(out_dir))
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    latest = changelog.latest_changes(spark, out_dir, received.schema, ["edit_id"])
+    return edit_conflicts(latest.where("id is not null"))

@@ -118,7 +118,7 @@ def normalized(rows):
 def duck_rows(data_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("countries", "airports", "runways", "airport_edits"):
+    for t in ("countries", "airports", "runways", "airport_edits", "edit_receipts"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     res = con.execute(sql)
     return [c[0] for c in res.description], res.fetchall()

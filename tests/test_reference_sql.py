@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from airfield_analytics import jobs
-from airfield_analytics.operators import aggregates, edits, quality, topk
+from airfield_analytics.operators import aggregates, edits, history, nearest, quality, topk
 from airfield_analytics.sources import loaders
 from airfield_analytics.streaming import edit_feed, runway_counts
 from table_rows import assert_same_rows
@@ -45,6 +45,9 @@ CASES = [
      edit_feed.STREAM_AIRPORTS_AFTER_EDITS_SQL),
     ("stream_runway_ident_counts", jobs.stream_runway_ident_counts,
      runway_counts.STREAM_RUNWAY_IDENT_COUNTS_SQL),
+    ("stream_edit_conflicts", jobs.stream_edit_conflicts, edit_feed.STREAM_EDIT_CONFLICTS_SQL),
+    ("nearest_airports", jobs.nearest_airports, nearest.NEAREST_AIRPORTS_SQL),
+    ("runways_as_of_edit", jobs.runways_as_of_edit, history.RUNWAYS_AS_OF_EDIT_SQL),
 ]
 
 
@@ -57,7 +60,8 @@ def test_job_matches_reference_sql_on_odd_tables(spark, odd, name, job, sql):
     "name,job,sql",
     [c for c in CASES if c[0] in ("load_runways", "late_edits", "surfaces_per_country",
                                   "common_runway_idents", "most_airports", "stale_airport_refs",
-                                  "airports_after_edits")],
+                                  "airports_after_edits", "stream_edit_conflicts",
+                                  "nearest_airports", "runways_as_of_edit")],
     ids=lambda c: c if isinstance(c, str) else "",
 )
 def test_job_matches_reference_sql_at_sf001(spark, sf001, name, job, sql):
