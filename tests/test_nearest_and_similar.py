@@ -17,7 +17,7 @@ def _distance(a, b):
     return round(2 * EARTH_RADIUS_KM * math.asin(min(1, math.dist(place(a), place(b)) / 2)), 6)
 
 
-@pytest.mark.parametrize("crowded", [nearest.CROWDED, 3])
+@pytest.mark.parametrize("crowded", [nearest.CROWDED, 40])
 def test_nearest_airports_equal_all_distances(spark, monkeypatch, crowded):
     monkeypatch.setattr(nearest, "CROWDED", crowded)
     rng = random.Random(1)
