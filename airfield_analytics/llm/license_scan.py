@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airfield_analytics.llm import text_arrays as ta
@@ -49,6 +49,12 @@ NOTICES = (
     Template("lgpl", "licensed under the gnu lesser general public license"),
     Template("mpl-2", "subject to the terms of the mozilla public license version 2"),
     Template("cc-by-sa", "licensed under a creative commons attribution sharealike license"),
+    Template("gpl", "this program is free software you can redistribute it and or modify it under the terms of the "
+             "gnu general public license as published by the free software foundation"),
+    Template("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the "
+             "gnu lesser general public license as published by the free software foundation"),
+    Template("apache-2", "licensed under the apache license version 2 0 the license you may not use this file "
+             "except in compliance with the license"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this "
              "software and associated documentation files"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are "
@@ -96,7 +102,9 @@ def scan_licenses(
     Words are runs of letters, digits and characters beyond ASCII, with A-Z
     lower-cased. A notice counts if its span covers at least ``least_cover``
     of the template's three-word hashes on diagonals at most ``most_shift``
-    apart. Templates need three words or more.
+    apart, or if a word added within it explains what is missing. Where notices
+    overlap that resemble each other, the one that covers more of its template
+    stays. Templates need three words or more.
 
     Returns ``doc_id``, ``n_words`` and ``spans``: for each notice its
     ``label``, whether it is an ``exact`` phrase, its ``first`` word (from 0),
@@ -130,6 +138,16 @@ def scan_licenses(
     # An exact phrase needs a diagonal of its own, so only notices are merged.
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal", 1, -(1 << 40)).over(along) > most_shift)
+    # An added word breaks all hashes across it but leaves at least one whole.
+    size = F.col("size")
+    least = F.least(F.lit(least_cover), F.greatest(size - GRAM + 1, F.lit(1)) / size)
+    in_text = Window.partitionBy("row", "exact").orderBy("first", "end", "template")
+
+    def beaten(neighbour) -> Column:
+        """Whether the span before or after this one overlaps it and fits its own template better."""
+        first, end, covers = (neighbour(c).over(in_text) for c in ("first", "end", "covers"))
+        return F.coalesce((first < F.col("end")) & (end > F.col("first")) & (covers > F.col("covers")), F.lit(False))
+
     spans = (
         diagonals.withColumn("apart", apart.cast("int"))
         .withColumn("merged", F.sum("apart").over(along))
@@ -137,9 +155,11 @@ def scan_licenses(
         .agg(
             F.first("label").alias("label"), F.first("exact").alias("exact"),
             F.min("first").alias("first"), (F.max("last") + GRAM).alias("end"),
-            F.least(F.lit(1.0), F.sum("votes") / F.first("size")).alias("covers"),
+            F.least(F.lit(1.0), F.sum("votes") / F.first("size")).alias("covers"), F.first("size").alias("size"),
         )
-        .where(F.col("covers") >= F.when(F.col("exact"), 1.0).otherwise(least_cover))
+        .where(F.col("covers") >= F.when(F.col("exact"), 1.0).otherwise(least))
+        .withColumn("beaten", beaten(F.lag) | beaten(F.lead))
+        .where(F.col("exact") | ~F.col("beaten"))
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("first", "end", "label", "exact", "covers"))).alias("spans"))
     )

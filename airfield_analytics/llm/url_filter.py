@@ -1,11 +1,12 @@
 """URL filtering: host and path rules first, boosted trees for the rest.
 
-Rules decide the urls they fit. Those decisions are also the labelled urls
-from which gradient-boosted trees learn to judge the others by how a url is
-written: length, depth, share of digits, entropy of its characters, number of
-parameters, and how often urls of the same host suffix were blocked. Suffixes
-are counted over all labelled urls. These are dealt into folds, and for a
-labelled url its own fold is left out, so the trees don't see its label.
+Rules decide the urls they fit. Gradient-boosted trees judge the others by how
+a url is written, as learnt from labelled urls. Where there are none, the
+rules' own decisions take their place. The trees see a url's length, depth,
+share of digits, entropy of its characters and number of parameters, and how
+often urls of the same host suffix were blocked. Suffixes are counted over all
+labelled urls. Where rules gave the labels, these are dealt into folds, and for
+a labelled url its own fold is left out, so the trees don't see its label.
 Leaving out only the url itself would show it: within a suffix, the blocked
 urls would be those with one blocked url less.
 
@@ -109,24 +110,34 @@ def _with_suffix_features(urls: DataFrame, counts: DataFrame, suffix: str) -> Da
 
 
 def judge_urls(
-    pages: DataFrame, rules: tuple[Rule, ...], most_labelled: int = 20_000, trees: int = 12, depth: int = 4
+    pages: DataFrame,
+    rules: tuple[Rule, ...],
+    labels: DataFrame | None = None,
+    most_labelled: int = 20_000,
+    trees: int = 12,
+    depth: int = 4,
 ) -> DataFrame:
     """A verdict for every url of ``pages`` (``page_id``, ``url``).
 
-    The trees learn from about ``most_labelled`` distinct urls that rules
-    decided, picked by a hash. Returns ``page_id``, ``host``, ``path``,
+    The trees learn from ``labels``: ``url`` and ``blocked`` (whether the url is
+    to be blocked; rows without it are left out). Without ``labels`` they learn
+    from the urls that rules decided, and then only say which of these a url
+    resembles. About ``most_labelled`` distinct urls are used, picked by a hash. Returns ``page_id``, ``host``, ``path``,
     ``rule`` (the longest rule that fits, or null), ``verdict`` and ``score``
     (how likely the trees find it that the url is to be blocked).
     """
     judged = with_host_and_path(pages.select("page_id", "url")).withColumn("fit", _rule(rules))
+    if labels is None:
+        taught = judged.where("fit is not null").withColumn("blocked", F.col("fit.verdict") == BLOCK)
+    else:
+        taught = with_host_and_path(labels.where("blocked is not null").select("url", "blocked"))
     labelled = checkpointed(
-        judged.where("fit is not null")
-        .groupBy("url", "host", "path", (F.col("fit.verdict") == BLOCK).cast("double").alias("label"))
+        taught.groupBy("url", "host", "path", F.col("blocked").cast("boolean").cast("double").alias("label"))
         .agg(F.count("*").alias("n"))
     )
     sizes = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
     fold = F.pmod(F.xxhash64("url", F.lit("fold")), F.lit(FOLDS))
-    urls = _with_features(judged).withColumn("fold", F.when(F.col("fit").isNotNull(), fold))
+    urls = _with_features(judged).withColumn("fold", F.when(F.col("fit").isNotNull() & F.lit(labels is None), fold))
     if len(sizes) < 2:
         only = BLOCK if 1.0 in sizes else ALLOW
         scored = urls.withColumn("score", F.lit(1.0 if only == BLOCK else 0.0))

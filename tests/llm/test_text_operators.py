@@ -15,7 +15,7 @@ from airfield_analytics.llm import bucket_pairs, text_arrays
 from airfield_analytics.llm.chat_snapshots import render_chats
 from airfield_analytics.llm.decontamination import find_benchmark_text
 from airfield_analytics.llm.language_id import identify_languages, language_samples
-from airfield_analytics.llm.license_scan import scan_licenses
+from airfield_analytics.llm.license_scan import NOTICES, scan_licenses
 from airfield_analytics.llm.near_duplicates import near_duplicate_groups
 from airfield_analytics.llm.packing import ByteLevelEncoder, pack_documents
 from airfield_analytics.llm.quality import score_quality
@@ -126,7 +126,23 @@ def test_license_phrases_and_notices(documents):
             (4, "this is licensed under the new GNU General Public License"), (5, "under mit the license"), (6, "cc by nc cc by nc")]
     got = {r.doc_id: [(s.label, s.first, s.exact) for s in r.spans] for r in scan_licenses(documents(rows)).collect()}
     assert got == {1: [("mit", 1, True), ("mit", 5, True)], 2: [("apache-2", 0, True)], 3: [], 5: [],
-                   4: got[4], 6: [("cc-by-nc", 0, True), ("cc-by-nc", 3, True)]}
+                   4: [("gpl", 2, False)], 6: [("cc-by-nc", 0, True), ("cc-by-nc", 3, True)]}
+
+
+def test_notices_survive_a_word_more_and_long_ones_a_word_less(documents):
+    rows, want = [], {}
+    for t in NOTICES:
+        words = t.text.split()
+        middle = len(words) // 2
+        texts = [t.text, " ".join(words[:middle] + ["very"] + words[middle:])] if len(words) > 3 else [t.text]
+        if len(words) > 18:
+            texts.append(" ".join(words[:middle] + words[middle + 1 :]))
+        for text in texts:
+            want[len(rows)] = (t.label, 2)
+            rows.append((len(rows), f"so it, {text.upper()}. and on"))
+    got = {r.doc_id: {(s.label, s.first) for s in r.spans if not s.exact} for r in scan_licenses(documents(rows)).collect()}
+    assert {i: {label for label, _ in found} for i, found in got.items()} == {i: {label} for i, (label, _) in want.items()}
+    assert all(expected in got[i] for i, expected in want.items())
 
 
 @pytest.mark.parametrize("how", ["usual", "forgetful", "equal hashes"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from airfield_analytics.llm.components import connected_components
 from airfield_analytics.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
@@ -66,3 +67,19 @@ def test_every_labelled_url_counts_for_its_site(spark):
     df = spark.createDataFrame(list(enumerate(urls + [f"{site}/new/1" for site in sites])), "page_id int, url string")
     got = {r.page_id: r.verdict for r in judge_urls(df, rules).collect()}
     assert [got[first + i] for i in range(100)] == [ALLOW, BLOCK] * 50
+
+
+def test_trees_learn_from_given_labels(spark):
+    rng = np.random.default_rng(6)
+    urls = []
+    for i in range(1200):  # bad ones have long numbers or many parameters, wherever they are
+        bad = i % 3 == 0
+        tail = f"{rng.integers(10**12, 10**13)}?" + "&".join(f"p{j}={j}" for j in range(rng.integers(3, 7))) if bad else "page/about"[: rng.integers(4, 10)]
+        urls.append((i, f"http://site{rng.integers(300)}.{rng.choice(['net', 'org', 'com'])}/{tail}", bool(bad)))
+    df = spark.createDataFrame([(*u, "x", 1.0) for u in urls], "page_id int, url string, blocked boolean, host string, label double")
+    labels = df.where("page_id % 2 = 0").union(df.limit(3).withColumn("blocked", F.lit(None).cast("boolean")))
+    rules = (Rule(ALLOW, "net", "/"),)
+    got = {r.page_id: r for r in judge_urls(df, rules, labels).collect()}
+    held_out = [(got[i].verdict == BLOCK) == bad for i, url, bad in urls if i % 2 and ".net/" not in url]
+    assert len(got) == len(urls) and np.mean(held_out) > 0.97
+    assert all((got[i].verdict, got[i].rule) == (ALLOW, "net/") for i, url, _ in urls if ".net/" in url)
