@@ -277,7 +277,7 @@ def near_duplicate_groups(
     Documents are linked when the sets of their ``shingle_words``-word
     shingles (words end at white space, A-Z lower-cased) have a Jaccard
     similarity of at least ``similarity``. With the default bands a pair
-    right at 0.8 is missed with a probability of 3 in a million.
+    right at 0.8 is missed with a probability of about 13 in a million.
 
     Returns ``doc_id``, ``n_shingles`` (size of the set), ``component_id``
     (the smallest doc_id reachable by links, itself included) and ``kept``
