@@ -8,7 +8,7 @@ import pytest
 
 from airfield_analytics.__main__ import _jobs
 
-TABLES = ("countries", "airports", "runways", "airport_edits")
+TABLES = ("countries", "airports", "runways", "airport_edits", "edit_receipts")
 
 
 @pytest.fixture(scope="module")
