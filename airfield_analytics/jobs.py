@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from airfield_analytics import functions as fn
 from airfield_analytics import sinks, streaming
-from airfield_analytics.operators import aggregates, edits, history, joins, lookup, nearest, quality, similar, topk, validate
+from airfield_analytics.operators import aggregates, edits, history, joins, lookup, nearest, quality, quantiles, search, similar, topk, validate
 from airfield_analytics.plans.country_query import country_query as _country_query
 from airfield_analytics.plans.report import report as _report
 from airfield_analytics.schemas import AIRPORTS, COUNTRIES, RUNWAYS
@@ -33,6 +33,7 @@ from airfield_analytics.streaming.sources import table_stream_source
 DEFAULT_CODE = "us"
 DEFAULT_NAME = "union of meridian states"
 DEFAULT_K = 10
+DEFAULT_SEARCH = "Old Seaplane Base"
 DEFAULT_MOMENT = "2026-04-01T00:00:00+00:00"
 
 # -- reference SQL for the flat views below (DuckDB dialect, raw tables) ------------
@@ -439,6 +440,44 @@ def similar_airport_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar.similar_names(loaders.airports(spark, data_dir))
 
 
+def airport_search(spark: SparkSession, data_dir: str, text: str = DEFAULT_SEARCH, k: int = DEFAULT_K) -> DataFrame:
+    """The ``k`` airports whose names and keywords fit ``text`` best.
+
+    Writes the index first. To search often, write it once with
+    ``operators.search.write_search_index`` and keep it.
+    """
+    airports = loaders.airports(spark, data_dir)
+    index = new_run_dir(spark, "airport_search")
+    search.write_search_index(airports, index)
+    return search.airport_search(airports, index, text, k)
+
+
+def runway_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles of runway length in each country, from a stored sketch of the runways table.
+
+    To keep them current, store each delivery of runways as a part of its own
+    with ``operators.quantiles.add_runway_lengths``.
+    """
+    parts = new_run_dir(spark, "runway_length_quantiles")
+    quantiles.add_runway_lengths(loaders.runways(spark, data_dir), loaders.airports(spark, data_dir), parts, "first")
+    return quantiles.runway_length_quantiles(spark, parts)
+
+
+def counts_kept_by_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports per country, brought up to date by what the edits change."""
+    airports = read_table(spark, data_dir, "airports")
+    counts = (
+        airports.select("id", "iso_country").dropDuplicates(["id"])
+        .groupBy("iso_country").agg(F.count("*").alias("airports"))
+    )
+    return edits.apply_country_changes(counts, edits.country_changes(airports, loaders.airport_edits(spark, data_dir)))
+
+
+def edit_bursts(spark: SparkSession, data_dir: str, pause_hours: int = 24) -> DataFrame:
+    """Runs of edits to one airport with less than ``pause_hours`` between them."""
+    return history.edit_bursts(loaders.airport_edits(spark, data_dir), pause_hours)
+
+
 # -- data quality across tables ---------------------------------------------------
 
 

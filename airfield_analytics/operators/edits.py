@@ -33,6 +33,18 @@ SELECT {_AIRPORT_COLUMNS}, edit_id, edited_at
 FROM latest WHERE lower(change) = 'upsert'
 """
 
+# Reference SQL (DuckDB dialect): airports per country counted anew, before and after the feed.
+COUNTS_KEPT_BY_EDITS_SQL = f"""
+WITH n AS (
+  SELECT iso_country, count(DISTINCT id) AS before, 0 AS after FROM airports GROUP BY iso_country
+  UNION ALL
+  SELECT iso_country, 0, count(*) FROM ({AIRPORTS_AFTER_EDITS_SQL}) a GROUP BY iso_country
+)
+SELECT iso_country, CAST(sum(before) AS BIGINT) AS before, CAST(sum(after) - sum(before) AS BIGINT) AS change,
+  CAST(sum(after) AS BIGINT) AS airports
+FROM n GROUP BY iso_country
+"""
+
 # Reference SQL (DuckDB dialect): the running maximum as one ordered window.
 LATE_EDITS_SQL = """
 WITH e AS (
@@ -206,3 +218,47 @@ def apply_edits(airports: DataFrame, edits: DataFrame) -> DataFrame:
     ``merge_latest_edits``.
     """
     return merge_latest_edits(airports, latest_edits(edits))
+
+
+def country_changes(airports: DataFrame, edits: DataFrame) -> DataFrame:
+    """How the edits change the number of airports in each country: ``iso_country, change``.
+
+    ``airports`` is the raw table as it stood before the edits. Each edited
+    airport takes one from its country before and gives one to its country
+    after; what lies between cancels out, so only its latest edit matters.
+    Airports without edits are not counted, and countries whose number stays
+    the same are left out.
+    """
+    latest = latest_edits(edits)
+    before = airports.select("id", "iso_country").dropDuplicates(["id"])
+    signed = lambda country, sign, counts: F.struct(
+        country.alias("iso_country"), F.when(counts, sign).otherwise(0).cast("long").alias("change")
+    )
+    known = before.withColumn("known", F.lit(True))
+    return (
+        latest.join(known, "id", "left")
+        .select(
+            F.inline(
+                F.array(
+                    signed(F.col("iso_country"), -1, F.col("known")),
+                    signed(F.col("e.iso_country"), 1, F.col("e.change") == "upsert"),
+                )
+            )
+        )
+        .groupBy("iso_country").agg(F.sum("change").alias("change"))
+        .where("change <> 0")
+    )
+
+
+def apply_country_changes(counts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored counts brought up to date: ``iso_country, before, change, airports``.
+
+    ``counts`` has ``iso_country`` and ``airports``, a row for each country. A
+    country that lost all its airports stays, with none.
+    """
+    stored = counts.select("iso_country", F.col("airports").alias("before"), F.lit(0).cast("long").alias("change"))
+    return (
+        stored.unionByName(changes.select("iso_country", F.lit(0).cast("long").alias("before"), "change"))
+        .groupBy("iso_country").agg(F.sum("before").alias("before"), F.sum("change").alias("change"))
+        .withColumn("airports", F.col("before") + F.col("change"))
+    )

@@ -1,10 +1,10 @@
-"""What the edit feed tells about the past: records as they stood, and conflicting edits."""
+"""What the edit feed tells about the past: records as they stood, conflicting edits, and bursts of edits."""
 
 from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airfield_analytics.operators.validate import sql_valid_rows
@@ -44,6 +44,18 @@ FROM e a JOIN r ON r.edit_id = a.edit_id JOIN e b ON b.id = a.id
 WHERE (b.edited_at, b.edit_id) > (a.edited_at, a.edit_id) AND b.edited_at < r.received_at
 """
 
+#: Each edit compared with the one before it (DuckDB dialect).
+EDIT_BURSTS_SQL = """
+WITH e AS (SELECT DISTINCT ON (edit_id) edit_id, id, edited_at FROM airport_edits),
+starts AS (
+  SELECT *, coalesce(edited_at - lag(edited_at) OVER w >= INTERVAL 24 HOURS, true) AS new
+  FROM e WINDOW w AS (PARTITION BY id ORDER BY edited_at, edit_id)
+),
+bursts AS (SELECT *, sum(new::INT) OVER (PARTITION BY id ORDER BY edited_at, edit_id) AS burst FROM starts)
+SELECT id, min(edited_at) AS first_edit, max(edited_at) AS last_edit, count(*) AS edits
+FROM bursts GROUP BY id, burst HAVING count(*) >= 2
+"""
+
 
 def airports_as_of(airports: DataFrame, edits: DataFrame, at: datetime.datetime) -> DataFrame:
     """The raw airports table as it stood at ``at``, with each record's time of validity.
@@ -119,3 +131,30 @@ def edit_conflicts(edits: DataFrame, slot: str = "6 hours") -> DataFrame:
         first.join(second, ["id", "slot"]).where(later & (F.col("overwritten_at") < F.col("received_at")))
         .select("id", "edit_id", "received_at", "overwritten_by", "overwritten_at")
     )
+
+
+def edit_bursts(edits: DataFrame, pause_hours: int = 24, least: int = 2) -> DataFrame:
+    """Runs of edits to one airport without a pause: ``id, first_edit, last_edit, edits``.
+
+    A pause is ``pause_hours`` or more without an edit; runs of fewer than
+    ``least`` edits are left out. Copies of an edit count once.
+
+    Edits are first counted by airport and slot of time. A slot is as long as
+    the shortest pause, so all edits within one belong together, and only one
+    row for each slot has to be put in order. An airport with a large share of
+    all edits is no more than its slots.
+    """
+    pause = pause_hours * 3600 * 1_000_000
+    slots = (
+        edits.where("edited_at is not null").select("edit_id", "id", "edited_at").dropDuplicates(["edit_id"])
+        .groupBy("id", F.floor(F.unix_micros("edited_at") / pause).alias("slot"))
+        .agg(F.min("edited_at").alias("first"), F.max("edited_at").alias("last"), F.count("*").alias("n"))
+    )
+    in_order = Window.partitionBy("id").orderBy("slot")
+    since = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    return (
+        slots.withColumn("start", F.when(F.coalesce(since >= pause, F.lit(True)), F.col("first")))
+        .withColumn("first_edit", F.last("start", ignorenulls=True).over(in_order))
+        .groupBy("id", "first_edit").agg(F.max("last").alias("last_edit"), F.sum("n").alias("edits"))
+        .where(F.col("edits") >= least)
+    )

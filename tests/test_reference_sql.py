@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from airfield_analytics import jobs
-from airfield_analytics.operators import aggregates, edits, history, nearest, quality, topk
+from airfield_analytics.operators import aggregates, edits, history, nearest, quality, search, topk
 from airfield_analytics.sources import loaders
 from airfield_analytics.streaming import edit_feed, runway_counts
 from table_rows import assert_same_rows
@@ -48,6 +48,9 @@ CASES = [
     ("stream_edit_conflicts", jobs.stream_edit_conflicts, edit_feed.STREAM_EDIT_CONFLICTS_SQL),
     ("nearest_airports", jobs.nearest_airports, nearest.NEAREST_AIRPORTS_SQL),
     ("runways_as_of_edit", jobs.runways_as_of_edit, history.RUNWAYS_AS_OF_EDIT_SQL),
+    ("airport_search", jobs.airport_search, search.AIRPORT_SEARCH_SQL),
+    ("counts_kept_by_edits", jobs.counts_kept_by_edits, edits.COUNTS_KEPT_BY_EDITS_SQL),
+    ("edit_bursts", jobs.edit_bursts, history.EDIT_BURSTS_SQL),
 ]
 
 
@@ -61,7 +64,8 @@ def test_job_matches_reference_sql_on_odd_tables(spark, odd, name, job, sql):
     [c for c in CASES if c[0] in ("load_runways", "late_edits", "surfaces_per_country",
                                   "common_runway_idents", "most_airports", "stale_airport_refs",
                                   "airports_after_edits", "stream_edit_conflicts",
-                                  "nearest_airports", "runways_as_of_edit")],
+                                  "nearest_airports", "runways_as_of_edit", "airport_search",
+                                  "counts_kept_by_edits", "edit_bursts")],
     ids=lambda c: c if isinstance(c, str) else "",
 )
 def test_job_matches_reference_sql_at_sf001(spark, sf001, name, job, sql):
