@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from airfield_analytics import functions as fn
 from airfield_analytics import sinks, streaming
-from airfield_analytics.operators import aggregates, edits, history, joins, lookup, nearest, quality, quantiles, search, similar, topk, validate
+from airfield_analytics.operators import aggregates, edits, history, joins, lookup, nearest, quality, quantiles, regions, search, similar, topk, validate
 from airfield_analytics.plans.country_query import country_query as _country_query
 from airfield_analytics.plans.report import report as _report
 from airfield_analytics.schemas import AIRPORTS, COUNTRIES, RUNWAYS
@@ -304,6 +304,11 @@ def surfaces_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*_country_flat(), "surface")
 
 
+def region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports and runways by region, with subtotals by country, continent and in all."""
+    return regions.region_totals(loaders.airports(spark, data_dir), loaders.runways(spark, data_dir))
+
+
 def country_airport_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country row with its airport count (0 when it has none)."""
     rows = joins.country_airport_counts(
@@ -618,3 +623,18 @@ def stream_edit_conflicts(
         f"{run}/checkpoint",
         max_files_per_trigger=files_per_batch,
     )
+
+
+def stream_overdue_edits(
+    spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Edits that had not arrived an hour after they were made."""
+    run = new_run_dir(spark, "stream_overdue_edits")
+    return streaming.run_overdue_edits(
+        spark,
+        table_stream_source(spark, data_dir, "airport_edits"),
+        table_stream_source(spark, data_dir, "edit_receipts"),
+        f"{run}/out",
+        f"{run}/checkpoint",
+        max_files_per_trigger=files_per_batch,
+    )

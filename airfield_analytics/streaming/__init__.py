@@ -10,6 +10,7 @@ from airfield_analytics.streaming.edit_feed import (
     run_edit_dedup,
     run_hourly_edit_counts,
 )
+from airfield_analytics.streaming.overdue import overdue_edit_stream, run_overdue_edits
 from airfield_analytics.streaming.runway_counts import (
     compact_counts,
     publish_counts,
@@ -25,6 +26,7 @@ __all__ = [
     "file_stream",
     "hourly_edit_count_stream",
     "latest_edit_stream",
+    "overdue_edit_stream",
     "run_airports_after_edits",
     "publish_counts",
     "read_current_counts",
@@ -32,6 +34,7 @@ __all__ = [
     "run_edit_conflicts",
     "run_edit_dedup",
     "run_hourly_edit_counts",
+    "run_overdue_edits",
     "run_runway_ident_counts",
     "runway_ident_count_stream",
     "table_stream_source",

@@ -67,7 +67,8 @@ def hourly_edit_count_stream(edits: DataFrame, lateness: str = "2 hours") -> Dat
     )
 
 
-def _append_to_table(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
+def append_to_table(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
+    """Append what ``stream`` makes of all input now present to the Parquet table ``out_dir``."""
     query = (
         stream.writeStream.format("parquet")
         .outputMode("append")
@@ -89,7 +90,7 @@ def run_edit_dedup(
     """Process every edit file now in ``source_dir``; return the output table."""
     edits = file_stream(spark, source_dir, glob, max_files_per_trigger)
     deduped = edit_dedup_stream(edits)
-    _append_to_table(deduped, out_dir, checkpoint_dir)
+    append_to_table(deduped, out_dir, checkpoint_dir)
     return spark.read.schema(deduped.schema).parquet(out_dir)
 
 
@@ -105,7 +106,7 @@ def run_hourly_edit_counts(
     """Process every edit file now in ``source_dir``; return the final hours."""
     edits = file_stream(spark, source_dir, glob, max_files_per_trigger)
     hourly = hourly_edit_count_stream(edits, lateness)
-    _append_to_table(hourly, out_dir, checkpoint_dir)
+    append_to_table(hourly, out_dir, checkpoint_dir)
     return spark.read.schema(hourly.schema).parquet(out_dir)
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from airfield_analytics import jobs
-from airfield_analytics.operators import aggregates, edits, history, nearest, quality, search, topk
+from airfield_analytics.operators import aggregates, edits, history, nearest, quality, regions, search, topk
 from airfield_analytics.sources import loaders
-from airfield_analytics.streaming import edit_feed, runway_counts
+from airfield_analytics.streaming import edit_feed, overdue, runway_counts
 from table_rows import assert_same_rows
 
 CASES = [
@@ -46,6 +46,8 @@ CASES = [
     ("stream_runway_ident_counts", jobs.stream_runway_ident_counts,
      runway_counts.STREAM_RUNWAY_IDENT_COUNTS_SQL),
     ("stream_edit_conflicts", jobs.stream_edit_conflicts, edit_feed.STREAM_EDIT_CONFLICTS_SQL),
+    ("stream_overdue_edits", jobs.stream_overdue_edits, overdue.STREAM_OVERDUE_EDITS_SQL),
+    ("region_totals", jobs.region_totals, regions.REGION_TOTALS_SQL),
     ("nearest_airports", jobs.nearest_airports, nearest.NEAREST_AIRPORTS_SQL),
     ("runways_as_of_edit", jobs.runways_as_of_edit, history.RUNWAYS_AS_OF_EDIT_SQL),
     ("airport_search", jobs.airport_search, search.AIRPORT_SEARCH_SQL),
@@ -65,7 +67,8 @@ def test_job_matches_reference_sql_on_odd_tables(spark, odd, name, job, sql):
                                   "common_runway_idents", "most_airports", "stale_airport_refs",
                                   "airports_after_edits", "stream_edit_conflicts",
                                   "nearest_airports", "runways_as_of_edit", "airport_search",
-                                  "counts_kept_by_edits", "edit_bursts")],
+                                  "counts_kept_by_edits", "edit_bursts",
+                                  "stream_overdue_edits", "region_totals")],
     ids=lambda c: c if isinstance(c, str) else "",
 )
 def test_job_matches_reference_sql_at_sf001(spark, sf001, name, job, sql):
