@@ -43,6 +43,16 @@ def test_few_airports_have_few_neighbours(spark):
     assert nearest_airports(df.where("id = 1")).collect() == [] and nearest_airports(df.limit(0)).collect() == []
 
 
+def test_nearest_airports_broadcast_no_table(spark, monkeypatch):
+    steps, keep = [], nearest.checkpointed
+    monkeypatch.setattr(nearest, "checkpointed", lambda df: steps.append(df) or keep(df))
+    df = spark.createDataFrame([(i, i % 13 * 7.0, i * 1.5) for i in range(100)], "id long, latitude double, longitude double")
+    found = nearest_airports(df)
+    assert len(found.collect()) == 300
+    plans = [step._jdf.queryExecution().executedPlan().toString() for step in [*steps, found]]
+    assert sum("SortMergeJoin" in plan for plan in plans) >= 3 and not any("Broadcast" in plan for plan in plans)
+
+
 def _edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
