@@ -6,8 +6,9 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from airfield_analytics.operators import nearest
+from airfield_analytics.operators import nearest, similar
 from airfield_analytics.operators.nearest import EARTH_RADIUS_KM, nearest_airports
 from airfield_analytics.operators.similar import similar_names
 
@@ -85,3 +86,30 @@ def test_similar_names_equal_all_pairs(spark):
     got = [tuple(r) for r in similar_names(df).collect()]
     assert len(got) == len(set(got)) and set(got) == want and len(want) > 100
     assert similar_names(df.limit(0)).collect() == []
+
+
+def test_similar_long_names_equal_all_pairs(spark):
+    rng = random.Random(3)
+    names = []
+    for length in range(60, 70):  # around the length from which names are compared by their pieces
+        name = "".join(rng.choice("abcdef ") for _ in range(length - 1)) + "x"
+        names += [name, name[1:], name[:30] + "é" + name[30:], name[:20] + "zz" + name[20:], name[:9] + "z" + name[10:-1] + "z", name[3:]]
+    df = spark.createDataFrame([(i, name, "US") for i, name in enumerate(names)], "id long, name string, isoCountry string")
+    want = {(i, j, _edits(a, b)) for i, a in enumerate(names) for j, b in enumerate(names) if i < j and abs(len(a) - len(b)) <= 2 and _edits(a, b) <= 2}
+    assert {(r.id, r.other_id, r.edits) for r in similar_names(df).collect()} == want and len(want) == 60
+
+
+def test_common_parts_bring_no_names_together(spark, monkeypatch):
+    rng = random.Random(4)
+    parts = ["gormo", "tilwe", "lusha", "venka", "ostbi", "drane"]
+    names = sorted({"".join(rng.choice(parts) for _ in range(5)) + " Airport" for _ in range(1500)})
+    df = spark.createDataFrame([(i, name, "US") for i, name in enumerate(names)], "id long, name string, isoCountry string")
+    assert similar_names(df).count() == 0
+    monkeypatch.setattr(similar.F, "levenshtein", lambda *_: F.lit(0))  # keeps every pair that is compared
+    assert similar_names(df).count() < len(names)
+
+
+def test_similar_names_without_country_or_id(spark):
+    rows = [(1, "Abel Field", None), (2, "Abel Fields", None), (3, "Abel Field", "US"), (None, "Abel Fields", "US"), (3, "Abel Fielt", "US"), (4, None, "US")]
+    df = spark.createDataFrame(rows, "id long, name string, isoCountry string")
+    assert similar_names(df).collect() == []
