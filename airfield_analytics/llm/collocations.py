op13_collocations: read the texts twice instead of three times

Symptom: Shuffled data and CPU time grew faster than the corpus. From 0.10 to 0.51 GB, shuffled data grew as the input to the power 1.16 and CPU time to the power 1.07.
Evidence: A third pass indexed all texts again only to tell what the frequent phrases consist of, and every task told each one it held. On 0.51 GB that made 28.9 million rows (833 MB) for 1.7 million phrases.
Fix: Texts fall into parts by hash, and a frequent word or pair is told only by the first part that has it. This happens in the pass that counts phrases of three words, which now carry their pairs along, so the third pass is gone.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1146 -> 798 s, shuffle 2.59 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 1.60 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 8516 -> 5574 s, shuffle 38.75 -> 31.69 GB, spill 0.00 -> 0.00 GB, read 19.99 -> 15.28 GB, longest task 67 -> 46 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 456 -> 393 s, shuffle 0.62 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.47 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -8,13 +8,18 @@ the intervals of phrases extended to the right, and the words before its
 places count the phrases extended to the left. So every phrase of up to three
 words is counted without a list of all phrases. Spark adds up the shards.
 
-Few phrases are frequent, and a phrase is only if its parts are. So three
-passes go over the texts. The first counts words and pairs as hashes, the second
-those phrases of three words whose pairs are frequent, and the third hands over
-the words of what turned out to be frequent. What is frequent goes to all tasks
-as a bit filter of limited size. It may let through rare phrases, which cost a
-little and are dropped by their exact counts, but never holds back a frequent
-one. On a corpus too large for the filter more phrases are counted, not fewer.
+Few phrases are frequent, and a phrase is only if its parts are. So two passes
+go over the texts. The first counts words and pairs as hashes. The second counts
+those phrases of three words whose pairs are frequent, and hands over what the
+frequent words and pairs consist of. Nearly every task holds the most frequent
+ones, but one needs to tell. So texts are dealt into parts by their hash, the
+first ones small, and a word or pair is told by texts of the first part that has
+it. The most frequent ones are told by few texts, and rare ones by what has them.
+Most texts are in the last part, so its number compresses well. What is frequent,
+and in which part it is told, goes to all tasks as a bit filter of limited size.
+It may let through rare phrases, which cost a little and are dropped by their
+exact counts, but never holds back a frequent one. On a corpus too large for the
+filter more phrases are counted, not fewer.
 
 Definitions for odd rows: a null text counts as empty; a null ``lang`` counts as
 ``und``; every row counts, repeated ones too. An empty table gives an empty
@@ -44,7 +49,8 @@ _ROWS_AT_ONCE = 1 << 16  # that a task hands to Spark
 _PAIR = np.uint64(0xD1342543DE82EF95)
 _BITMAP = 1 << 15  # bits that Spark's bitmap functions keep together
 _MOST_BITS = 1 << 29
-_MOST_SEEN = 1 << 22
+_PART_SHARES = (512, 64, 8)  # one text in so many is in this part or an earlier one; the rest are in a last one
+_PART_BITS = 0x0001000100010001  # put a part's number where the bit filter looks
 _SPREAD = 64  # tasks that share the ranking of a language
 
 
@@ -52,6 +58,11 @@ def _pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return ta.mix(first * _PAIR + second)
 
 
+def _in_part(hashes: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """Hashes of phrases together with a part of the texts."""
+    return hashes ^ ((parts.astype(np.uint64) + np.uint64(1)) * np.uint64(_PART_BITS))
+
+
 @dataclass
 class _Words:
     """Words of some blocks of texts, in order."""
@@ -79,7 +90,8 @@ class PhraseIndex:
     """The FM-index of a shard: phrases of one to three words and how often they occur.
 
     ``keys`` has the hash of each distinct word; phrases are given as their
-    places there.
+    places there. ``parts`` and ``pair_parts`` have the first part of the texts
+    that each word and each pair occurs in.
     """
 
     def __init__(self, blocks: list[ta.Block]):
@@ -109,14 +121,23 @@ class PhraseIndex:
         order = np.argsort(pairs, kind="stable")
         self._before = line[places[order] - 1]
         pairs = pairs[order]
+        parts = np.concatenate([b.rows.column("part").to_numpy() for b in blocks]).astype(np.uint8)
+        parts = parts[self._rows_in_shard()][order]
         new = np.ones(len(pairs), bool)
         new[1:] = pairs[1:] != pairs[:-1]
         self._begin = np.flatnonzero(new)
         self._end = np.append(self._begin[1:], len(pairs))[: len(self._begin)]
         first, second = np.divmod(pairs[self._begin], self._size)
+        self.pair_parts = np.minimum.reduceat(parts, self._begin)
+        self.parts = np.minimum.reduceat(self.pair_parts, np.flatnonzero(np.diff(first, prepend=0)))
         whole = second > 0
         self._begin, self._end = self._begin[whole], self._end[whole]
         self._pair = first[whole] - 1, second[whole] - 1
+        self.pair_parts = self.pair_parts[whole]
+
+    def _rows_in_shard(self) -> np.ndarray:
+        """The row of each word, counted from the shard's first."""
+        return self._rows + np.repeat(self._block_rows[:-1], np.diff(self._block_words))
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each pair of neighbouring words and its count."""
@@ -134,9 +155,8 @@ class PhraseIndex:
 
     def totals(self) -> tuple[np.ndarray, np.ndarray]:
         """The key of each language and its number of words."""
-        rows = self._rows + np.repeat(self._block_rows[:-1], np.diff(self._block_words))
         langs, lang = np.unique(self._lang_keys, return_inverse=True)
-        return langs, np.bincount(lang[rows], minlength=len(langs))
+        return langs, np.bincount(lang[self._rows_in_shard()], minlength=len(langs))
 
     def texts(self, words: np.ndarray) -> tuple[pa.Array, pa.Array]:
         """The given words, A-Z lower-cased, and their languages."""
@@ -154,7 +174,7 @@ class PhraseIndex:
 def _indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[PhraseIndex]:
     waiting, size = [], 0
     for block in ta.blocks(batches):
-        waiting.append(ta.Block(block.rows.select(["lang", "lang_key"]), block.data, block.offsets))
+        waiting.append(ta.Block(block.rows.select(["lang", "lang_key", "part"]), block.data, block.offsets))
         size += len(block.data)
         if size >= SHARD_BYTES:
             yield PhraseIndex(waiting)
@@ -163,22 +183,23 @@ def _indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[PhraseIndex]:
         yield PhraseIndex(waiting)
 
 
-def _in_parts(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _in_batches(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (rows.slice(i, _ROWS_AT_ONCE) for i in range(0, len(rows), _ROWS_AT_ONCE))
 
 
-def _counted(hashes: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    columns = [pa.array(hashes.view(np.int64)), pa.array(counts.astype(np.int64))]
-    return _in_parts(pa.RecordBatch.from_arrays(columns, ["phrase", "n"]))
-
-
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Task function: words and pairs of each shard as hashes, and all words under their language's key."""
+
+    def rows(hashes: np.ndarray, counts: np.ndarray, parts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        columns = [pa.array(hashes.view(np.int64)), pa.array(parts.astype(np.int32)), pa.array(counts.astype(np.int64))]
+        return _in_batches(pa.RecordBatch.from_arrays(columns, ["phrase", "part", "n"]))
+
     for index in _indexes(batches):
-        yield from _counted(*index.totals())
-        yield from _counted(index.keys, index.counts)
+        langs, counts = index.totals()
+        yield from rows(langs, counts, np.zeros(len(langs)))
+        yield from rows(index.keys, index.counts, index.parts)
         first, second, counts = index.pairs()
-        yield from _counted(_pair_hash(index.keys[first], index.keys[second]), counts)
+        yield from rows(_pair_hash(index.keys[first], index.keys[second]), counts, index.pair_parts)
 
 
 class _BitFilter:
@@ -194,78 +215,42 @@ class _BitFilter:
         return passed
 
 
-def _frequent_parts(index: PhraseIndex, frequent: _BitFilter) -> tuple[np.ndarray, ...]:
-    """Pairs that pass the filter, as in ``pairs()``, and phrases around them that do: hash, first and last pair, count."""
-    first, second, _ = index.pairs()
-    hashes = _pair_hash(index.keys[first], index.keys[second])
-    pairs = np.flatnonzero(frequent(hashes))
-    before, first, second, counts = index.triples(pairs)
-    head, tail = (_pair_hash(index.keys[x], index.keys[y]) for x, y in ((before, first), (first, second)))
-    kept = frequent(head)
-    head, tail, counts = head[kept], tail[kept], counts[kept]
-    return pairs, hashes[pairs], _pair_hash(head, tail), head, tail, counts
+_FOUND = "phrase long, head long, tail long, word string, lang string, n long"
 
 
 def _count_triples(shared):
-    """Task function: the phrases of three words of each shard that have frequent pairs, as hashes."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = _BitFilter(shared.value)
-        for index in _indexes(batches):
-            _, _, hashes, _, _, counts = _frequent_parts(index, frequent)
-            yield from _counted(hashes, counts)
-
-    return count
-
-
-class _Seen:
-    """Hashes that a task has handed over before; forgotten when they get many."""
+    """Task function: phrases of three words that have frequent pairs, and what frequent words and pairs consist of.
 
-    def __init__(self):
-        self._hashes = np.zeros(1, np.uint64)  # sorted
-
-    def new(self, hashes: np.ndarray) -> np.ndarray:
-        """Positions of the hashes not seen yet, which are seen from now on."""
-        if len(self._hashes) > _MOST_SEEN:
-            self._hashes = self._hashes[:1]
-        at = np.minimum(np.searchsorted(self._hashes, hashes), len(self._hashes) - 1)
-        fresh = np.flatnonzero(self._hashes[at] != hashes)
-        self._hashes = np.sort(np.concatenate([self._hashes, hashes[fresh]]))
-        return fresh
-
-
-_NAMES = "phrase long, size int, head long, tail long, word string, lang string"
-
-
-def _name_phrases(shared):
-    """Task function: what the frequent phrases consist of, once for each task.
-
-    Words have their text and language, longer phrases the hashes of what is
-    left without their last word (``head``) and without their first (``tail``).
+    Words have their text and language, pairs the hashes of their words as
+    ``head`` and ``tail``. Phrases of three words have the hashes of their
+    pairs there, and their count in a shard.
     """
 
-    def rows(size: int, hashes: np.ndarray, *parts: pa.Array) -> Iterator[pa.RecordBatch]:
-        n = len(hashes)
-        texts = [pa.nulls(n, pa.int64())] * 2 + list(parts) if size == 1 else list(parts) + [pa.nulls(n, pa.string())] * 2
-        columns = [pa.array(hashes.view(np.int64)), pa.array(np.full(n, size, np.int32)), *texts]
-        return _in_parts(pa.RecordBatch.from_arrays(columns, ["phrase", "size", "head", "tail", "word", "lang"]))
+    kinds = {"phrase": pa.int64(), "head": pa.int64(), "tail": pa.int64(), "word": pa.string(), "lang": pa.string(), "n": pa.int64()}
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, seen = _BitFilter(shared.value), _Seen()
+    def rows(**columns: np.ndarray | pa.Array) -> Iterator[pa.RecordBatch]:
+        found = {k: pa.array(x.view(np.int64)) if isinstance(x, np.ndarray) else x for k, x in columns.items()}
+        n = len(next(iter(found.values())))
+        return _in_batches(pa.RecordBatch.from_arrays([found.get(k, pa.nulls(n, kind)) for k, kind in kinds.items()], list(kinds)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = _BitFilter(shared.value)
         for index in _indexes(batches):
-            words = np.flatnonzero(frequent(index.keys))
-            words = words[seen.new(index.keys[words])]
-            yield from rows(1, index.keys[words], *index.texts(words))
+            told = np.flatnonzero(frequent(_in_part(index.keys, index.parts)))
+            texts, langs = index.texts(told)
+            yield from rows(phrase=index.keys[told], word=texts, lang=langs)
+
             first, second, _ = index.pairs()
-            pairs, pair, hashes, head, tail, _ = _frequent_parts(index, frequent)
-            new = seen.new(pair)
-            parts = (index.keys[x[pairs[new]]].view(np.int64) for x in (first, second))
-            yield from rows(2, pair[new], *map(pa.array, parts))
-            kept = np.flatnonzero(frequent(hashes))
-            new = kept[seen.new(hashes[kept])]
-            yield from rows(3, hashes[new], *(pa.array(x[new].view(np.int64)) for x in (head, tail)))
+            hashes = _pair_hash(index.keys[first], index.keys[second])
+            told = np.flatnonzero(frequent(_in_part(hashes, index.pair_parts)))
+            yield from rows(phrase=hashes[told], head=index.keys[first[told]], tail=index.keys[second[told]])
 
-    return name
+            before, first, second, counts = index.triples(np.flatnonzero(frequent(hashes)))
+            head, tail = (_pair_hash(index.keys[x], index.keys[y]) for x, y in ((before, first), (first, second)))
+            kept = frequent(head)
+            yield from rows(head=head[kept], tail=tail[kept], n=counts[kept])
+
+    return count
 
 
 def _bit_filter(phrases: DataFrame) -> bytes:
@@ -307,29 +292,34 @@ def find_collocations(documents: DataFrame, least: int = 10, covered: int = 50,
     of its parts), ``n`` (words of the language) and ``score``.
     """
     lang = F.coalesce("lang", F.lit("und"))
-    texts = documents.select("text", lang.alias("lang"), F.xxhash64(lang).alias("lang_key"))
-    spark = documents.sparkSession
-
-    def counted(task) -> DataFrame:
-        # A shard's rows are distinct, so adding up before the shuffle would gain nothing.
-        rows = texts.mapInArrow(task, "phrase long, n long").repartition("phrase")
-        return stored(rows.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-
-    counts = counted(_count_pairs)
-    counts = counts.union(counted(_count_triples(spark.sparkContext.broadcast(_bit_filter(counts)))))
-    shared = spark.sparkContext.broadcast(_bit_filter(counts))
-    named = stored(
-        texts.mapInArrow(_name_phrases(shared), _NAMES).repartition("phrase").distinct().join(counts, "phrase")
+    part = F.coalesce(*(F.when(F.xxhash64("text") % n == 0, k) for k, n in enumerate(_PART_SHARES)), F.lit(len(_PART_SHARES)))
+    texts = documents.select("text", lang.alias("lang"), F.xxhash64(lang).alias("lang_key"), part.alias("part"))
+
+    # A shard's rows are distinct, so adding up before the shuffles would gain nothing.
+    counts = stored(
+        texts.mapInArrow(_count_pairs, "phrase long, part int, n long").repartition("phrase")
+        .groupBy("phrase").agg(F.sum("n").alias("n"), F.min("part").alias("part")).where(F.col("n") >= least)
+    )
+    told = F.col("phrase").bitwiseXOR((F.col("part") + 1) * F.lit(_PART_BITS))  # as _in_part
+    shared = documents.sparkSession.sparkContext.broadcast(
+        _bit_filter(counts.select(F.explode(F.array("phrase", told)).alias("phrase")))
+    )
+    counts = counts.select("phrase", "n")
+    found = stored(
+        texts.mapInArrow(_count_triples(shared), _FOUND).repartition("phrase", "head", "tail")
+        .groupBy("phrase", "head", "tail", "word", "lang").agg(F.sum("n").alias("n"))
+        .where((F.col("n") >= least) | F.col("phrase").isNotNull())
     )
-    words = checkpointed(named.where("size = 1").select("phrase", "word", "lang", "n"))
+    named = stored(found.where("phrase is not null").drop("n").join(counts, "phrase"))
+    words = checkpointed(named.where("word is not null").select("phrase", "word", "lang", "n"))
     words = broadcast_if_small(words, F.length("word") + 64)
     pairs = stored(
-        named.where("size = 2").select("phrase", "head", "tail", F.col("n").alias("a"))
+        named.where("word is null").select("phrase", "head", "tail", F.col("n").alias("a"))
         .join(words.select(F.col("phrase").alias("head"), "lang", F.col("word").alias("word1"), F.col("n").alias("l")), "head")
         .join(words.select(F.col("phrase").alias("tail"), F.col("word").alias("word2"), F.col("n").alias("r")), "tail")
     )
     triples = stored(
-        named.where("size = 3").select("head", "tail", F.col("n").alias("a"))
+        found.where("phrase is null").select("head", "tail", F.col("n").alias("a"))
         .join(pairs.select(F.col("phrase").alias("head"), "lang", "word1", "word2", F.col("l").alias("l1"), F.col("a").alias("l2")), "head")
         .join(pairs.select(F.col("phrase").alias("tail"), F.col("word2").alias("word3"), F.col("a").alias("r1"), F.col("r").alias("r2")), "tail")
     )
