@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airfield_analytics.llm import bucket_pairs, text_arrays
+from airfield_analytics.llm import bucket_pairs, repeated_spans, text_arrays
 from airfield_analytics.llm.chat_snapshots import render_chats
 from airfield_analytics.llm.decontamination import find_benchmark_text
 from airfield_analytics.llm.language_id import identify_languages, language_samples
@@ -96,6 +96,24 @@ def test_repeated_spans_equal_a_count_of_all_strings(documents, prose, length):
     assert {r.doc_id for r in cleaned.collect()} == {i for (i, t), w in zip(rows, want) if w[1] or not t}
 
 
+def test_copied_runs_are_looked_up_only_beside_unsettled_ones(documents, prose, monkeypatch):
+    looked_up = []
+    broadcast = repeated_spans.broadcast_if_small
+
+    def noted(df, *size):
+        if df.columns == ["sample", "mixed"]:
+            looked_up.append(df.count())
+        return broadcast(df, *size)
+
+    monkeypatch.setattr(repeated_spans, "broadcast_if_small", noted)
+    copied, part = prose(30, 20), prose(31, 20)[:30]  # the third text shares less than 40 bytes
+    copied = copied + part + prose(34, 20)
+    rows = [(1, copied), (2, copied), (3, prose(32, 20) + part + prose(33, 20))]
+    got = {r.doc_id: len(r.kept_bytes) for r in remove_repeated_spans(documents(rows), 40).collect()}
+    assert got == {1: 0, 2: 0, 3: len(rows[2][1])}
+    assert looked_up[0] > 0 and sum(looked_up[1:]) <= 1  # two runs of the third text share a sample
+
+
 def test_benchmark_text_equals_a_search_for_every_window(spark, documents, prose):
     item = prose(20, 25)
     items = [(1, item), (2, "only four WORDS here"), (3, None), (4, "..."), (5, item)]
